@@ -47,7 +47,7 @@ def strict_date(text: Column) -> Column:
     """Column form of :func:`parse_date`: the date, or NULL when the trimmed
     text is not a real calendar date written ``YYYY-MM-DD``."""
     s = F.trim(text)
-    return F.when(s.rlike(_ISO_DATE_SQL), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO_DATE_SQL), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def _midnight(d: dt.date) -> Column:
