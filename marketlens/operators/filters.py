@@ -14,7 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import parse_range, session_in_range
+from marketlens.config import check_period
+from marketlens.functions.bars import trade_date
+from marketlens.functions.dates import parse_date, parse_range, session_in_range
 from marketlens.functions.tickers import parse_ticker_list
 
 
@@ -64,3 +66,27 @@ def universe_filter(bars: DataFrame, tickers: str | Iterable[str]) -> DataFrame:
         dict.fromkeys(tickers)
     )
     return bars.where(F.col("quote").isin(universe))
+
+
+def period_slice(bars: DataFrame, period: str, as_of: str | dt.date) -> DataFrame:
+    """Bars a ``max`` or ``1d`` load as of ``as_of`` would deliver.
+
+    ``max`` keeps every bar with session date on or before ``as_of``;
+    ``1d`` keeps, per ticker, all bars of its last session on or before
+    ``as_of`` (a stale ticker gives its last bar). Any other period is an
+    error raised before reading.
+
+    The last session per ticker is a map-side combined aggregate (one row
+    per ticker, so its size is bounded by the directory); the bars then
+    meet it in an equi-join, so a heavily traded ticker is never gathered
+    into one task the way a per-ticker window would.
+    """
+    check_period(period)
+    day = parse_date(as_of)
+    next_midnight = dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)
+    upto = bars.where(F.col("trade_ts") < F.lit(next_midnight).cast("timestamp_ntz"))
+    if period == "max":
+        return upto
+    dated = upto.withColumn("_date", trade_date("trade_ts"))
+    last = dated.groupBy("quote").agg(F.max("_date").alias("_date"))
+    return dated.join(last, ["quote", "_date"], "left_semi").drop("_date")

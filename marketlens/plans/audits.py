@@ -159,30 +159,30 @@ def report_request_drill_job(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 
-def _nan(x: str) -> str:
+def sql_is_nan(x: str) -> str:
     """SQL test for NaN through the value's text form, which also holds for
     NaN payloads that a native NaN test can miss."""
     return f"(CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
 
 
-def _missing(x: str) -> str:
-    return f"({x} IS NULL OR {_nan(x)})"
+def sql_is_missing(x: str) -> str:
+    return f"({x} IS NULL OR {sql_is_nan(x)})"
 
 
-def _no_nan(x: str) -> str:
-    return f"CASE WHEN {_nan(x)} THEN NULL ELSE {x} END"
+def sql_nan_to_null(x: str) -> str:
+    return f"CASE WHEN {sql_is_nan(x)} THEN NULL ELSE {x} END"
 
 
-_PRICE_MISSING = " OR ".join(_missing(c) for c in ("open", "high", "low", "close"))
-_FEED_VALID = f"""NOT ({_PRICE_MISSING})
-  AND (volume IS NULL OR {_nan("volume")} OR volume % 1 = 0)"""
+PRICE_MISSING_SQL = " OR ".join(sql_is_missing(c) for c in ("open", "high", "low", "close"))
+FEED_VALID_SQL = f"""NOT ({PRICE_MISSING_SQL})
+  AND (volume IS NULL OR {sql_is_nan("volume")} OR volume % 1 = 0)"""
 
 # Raw fetched rows that can become bars, with their ticker and session date.
 VALID_FEED_SQL = f"""
 SELECT *, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date,
-       CAST({_no_nan("volume")} AS BIGINT) AS vol
+       CAST({sql_nan_to_null("volume")} AS BIGINT) AS vol
 FROM bar_feed
-WHERE {_FEED_VALID}
+WHERE {FEED_VALID_SQL}
 """
 
 LATEST_BAR_PER_QUOTE_SQL = f"""
@@ -207,9 +207,9 @@ FROM g WHERE versions > 1
 
 FEED_REJECTS_SQL = f"""
 SELECT request_id, fetched_at, quote, trade_ts,
-       CASE WHEN {_PRICE_MISSING} THEN 'missing_price' ELSE 'fractional_volume' END AS reason
+       CASE WHEN {PRICE_MISSING_SQL} THEN 'missing_price' ELSE 'fractional_volume' END AS reason
 FROM bar_feed
-WHERE NOT ({_FEED_VALID})
+WHERE NOT ({FEED_VALID_SQL})
 """
 
 FEED_REPEAT_ROWS_SQL = """
@@ -222,8 +222,8 @@ HAVING count(*) >= 2
 
 CONFORM_SCHEMA_SQL = f"""
 SELECT request_id, fetched_at, quote, trade_ts, open, high, low, close,
-       {_no_nan("adj_close")} AS adj_close, vol AS volume,
-       {_no_nan("dividends")} AS dividends, {_no_nan("stock_splits")} AS stock_splits
+       {sql_nan_to_null("adj_close")} AS adj_close, vol AS volume,
+       {sql_nan_to_null("dividends")} AS dividends, {sql_nan_to_null("stock_splits")} AS stock_splits
 FROM ({VALID_FEED_SQL})
 """
 
@@ -265,13 +265,13 @@ GROUP BY quote, CAST(trade_ts AS DATE)
 
 # Stored rows resolved to one per (key, date): greatest volume, then latest
 # stamp, then greatest remaining values, NULLs lowest.
-_RESOLVED_ORDER = """volume DESC NULLS LAST, trade_ts DESC, close DESC NULLS LAST,
+RESOLVED_ORDER_SQL = """volume DESC NULLS LAST, trade_ts DESC, close DESC NULLS LAST,
     adj_close DESC NULLS LAST, dividends DESC NULLS LAST, stock_splits DESC NULLS LAST,
     sector DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST"""
 
 DAILY_SECTOR_VOLUME_SQL = f"""
 WITH h AS (SELECT *, CAST(trade_ts AS DATE) AS date FROM bar_history),
-r AS (SELECT *, row_number() OVER (PARTITION BY quote, date ORDER BY {_RESOLVED_ORDER}) AS rn FROM h)
+r AS (SELECT *, row_number() OVER (PARTITION BY quote, date ORDER BY {RESOLVED_ORDER_SQL}) AS rn FROM h)
 SELECT sector, date, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS quotes
 FROM r WHERE rn = 1 GROUP BY sector, date
 """
@@ -317,7 +317,7 @@ FROM bar_history h LEFT JOIN securities s ON s.quote = upper(trim(h.quote))
 PANEL_ELEMENTS_SQL = f"""
 SELECT request_id, CAST(row_ts AS DATE) AS date, t.quote AS quote, t.open AS open, t.high AS high,
        t.low AS low, t.close AS close, t.adj_close AS adj_close, t.volume AS volume,
-       {" AND ".join(_missing("t." + c) for c in ("open", "high", "low", "close", "adj_close", "volume"))}
+       {" AND ".join(sql_is_missing("t." + c) for c in ("open", "high", "low", "close", "adj_close", "volume"))}
          AS gap
 FROM (SELECT request_id, row_ts, unnest(tickers) AS t FROM panel_rows)
 """
@@ -330,9 +330,9 @@ FROM ({PANEL_ELEMENTS_SQL}) GROUP BY request_id, quote
 
 PANEL_TO_LONG_SQL = f"""
 SELECT request_id, date, quote,
-       {_no_nan("open")} AS open, {_no_nan("high")} AS high, {_no_nan("low")} AS low,
-       {_no_nan("close")} AS close, {_no_nan("adj_close")} AS adj_close,
-       {_no_nan("volume")} AS volume
+       {sql_nan_to_null("open")} AS open, {sql_nan_to_null("high")} AS high, {sql_nan_to_null("low")} AS low,
+       {sql_nan_to_null("close")} AS close, {sql_nan_to_null("adj_close")} AS adj_close,
+       {sql_nan_to_null("volume")} AS volume
 FROM ({PANEL_ELEMENTS_SQL}) WHERE NOT gap
 """
 

@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.config import ReportSettings
+import os
+
+from pyspark.sql import functions as F
+
+from marketlens.config import AdhocSettings, ReportSettings
+from marketlens.functions.bars import nan_to_null, ticker, trade_date
 from marketlens.functions.dates import parse_range
+from marketlens.functions.measures import MEASURE_COLUMNS
 from marketlens.operators import reports as R
+from marketlens.operators.feed import FETCH_ORDER
 from marketlens.operators.filters import date_range_filter, sector_filter, sector_quote_filter
+from marketlens.operators.latest import pick_by_order
+from marketlens.session import work_dir
+from marketlens.sinks.files import write_table
 from marketlens.sources.tables import BarTables
 
 DEFAULT_REPORT = ReportSettings()
@@ -100,6 +110,111 @@ def sector_quote_filter_job(spark, root, settings: ReportSettings = DEFAULT_REPO
     )
 
 
+# Report tables written by a report run, with the measure(s) each keeps.
+REPORT_TABLES = {
+    "sector_drill": MEASURE_COLUMNS,
+    "sector_avg_split_drill": ["avg_stock_splits"],
+    "sector_max_volume_drill": ["max_volume"],
+    "sector_max_dividends_drill": ["max_dividends"],
+    "sector_max_splits_drill": ["max_stock_split"],
+    "sector_min_volume_drill": ["min_volume"],
+    "sector_min_dividends_drill": ["min_dividends"],
+}
+
+
+def run_report(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    settings: ReportSettings = DEFAULT_REPORT,
+    *,
+    show_summary: bool = True,
+) -> DataFrame:
+    """Report run over one date range.
+
+    The range is scanned once into per-(sector, quote) partial aggregates,
+    written to ``out/_parts``; the per-sector summary (printed) and the nine
+    report tables are small rollups and projections of that table. Each
+    table is replaced whole and holds every requested sector, so no sector
+    overwrites another: ``sector_drill`` and the six single-measure drills
+    (with a sector column), ``sector_quote_summary`` and ``sector_quote_det``
+    for the drill ticker. Returns the sector drill table as written.
+    """
+    parse_range(settings.start, settings.end)
+    bars = report_slice(spark, root, settings)
+    parts_path = os.path.join(out, "_parts")
+    write_table(R.quote_measure_parts(bars), parts_path)
+    parts = spark.read.parquet(parts_path)
+    if show_summary:
+        R.rollup_measures(parts, ["sector"]).orderBy("sector").show(truncate=False)
+    wanted = parts.where(F.col("sector").isin(list(settings.sectors)))
+    drill = R.rollup_measures(wanted, ["sector", "quote"])
+    drill_path = write_table(drill, os.path.join(out, "sector_drill"))
+    drill = spark.read.parquet(drill_path)
+    for table, measures in REPORT_TABLES.items():
+        if table != "sector_drill":
+            write_table(drill.select("sector", "quote", *measures), os.path.join(out, table))
+    one = parts.where(
+        (F.col("sector") == settings.drill_sector) & (F.col("quote") == settings.drill_quote)
+    )
+    write_table(R.rollup_measures(one, ["quote"]), os.path.join(out, "sector_quote_summary"))
+    write_table(
+        R.quote_detail(bars, settings.drill_sector, settings.drill_quote),
+        os.path.join(out, "sector_quote_det"),
+    )
+    return drill.select("sector", "quote", *MEASURE_COLUMNS)
+
+
+def report_run_job(spark, root) -> DataFrame:
+    """Configured report run into a fresh output folder."""
+    return run_report(spark, root, work_dir(spark, "report_run"), show_summary=False)
+
+
+def adhoc_report(
+    feed: DataFrame, securities: DataFrame, settings: AdhocSettings = AdhocSettings()
+) -> DataFrame:
+    """Per-sector summary straight from fetched histories of a sector
+    universe, storing nothing.
+
+    The universe is the directory tickers of the requested sectors, tagged
+    with their sector. Each ticker's history is its fetched rows; per
+    session the latest fetch counts and NaN counts as NULL. Fetched rows are
+    cut to the range and the universe before the per-session choice, so the
+    shuffle carries only rows that can count.
+    """
+    universe = securities.where(F.col("sector").isin(list(settings.sectors))).select(
+        F.col("quote").alias("ticker"), "sector"
+    )
+    rows = date_range_filter(feed, settings.start, settings.end).withColumn(
+        "ticker", ticker("quote")
+    ).withColumn("date", trade_date("trade_ts"))
+    rows = rows.join(universe, "ticker")
+    values = ["volume", "dividends", "stock_splits"]
+    picked = pick_by_order(rows, ["sector", "ticker", "date"], FETCH_ORDER, values)
+    clean = picked.select(
+        "sector",
+        nan_to_null("volume").alias("volume"),
+        nan_to_null("dividends").alias("dividends"),
+        nan_to_null("stock_splits").alias("stock_splits"),
+    )
+    out = R.summarize(clean, ["sector"])
+    return out.select(
+        "sector",
+        "avg_stock_splits",
+        F.col("max_volume").cast("bigint").alias("max_volume"),
+        "max_dividends",
+        "max_stock_split",
+        F.col("min_volume").cast("bigint").alias("min_volume"),
+        "min_dividends",
+    )
+
+
+def adhoc_report_job(spark, root) -> DataFrame:
+    """Ad-hoc sector summary for the configured universe and range."""
+    t = BarTables(spark, root)
+    return adhoc_report(t.feed, t.securities)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _IN_REPORT_RANGE = "CAST(trade_ts AS DATE) BETWEEN DATE '2021-03-03' AND DATE '2021-03-05'"
@@ -209,3 +324,24 @@ SECTOR_QUOTE_FILTER_SQL = f"""
 SELECT * FROM bar_history
 WHERE {_IN_REPORT_RANGE} AND sector = 'Technology' AND quote = 'FYYB'
 """
+
+REPORT_RUN_SQL = ALL_SECTOR_DRILL_SQL
+
+ADHOC_REPORT_SQL = """
+WITH u AS (SELECT quote AS ticker, sector FROM securities WHERE sector IN ('Technology', 'Healthcare')),
+f AS (SELECT f.*, u.sector, upper(trim(f.quote)) AS ticker, CAST(f.trade_ts AS DATE) AS date
+      FROM bar_feed f JOIN u ON u.ticker = upper(trim(f.quote))
+      WHERE CAST(f.trade_ts AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2020-02-01'),
+r AS (SELECT *, row_number() OVER (PARTITION BY sector, ticker, date ORDER BY fetched_at DESC,
+                                   request_id DESC, trade_ts DESC, quote DESC) AS rn FROM f),
+c AS (SELECT sector,
+             CASE WHEN CAST(volume AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE volume END AS volume,
+             CASE WHEN CAST(dividends AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE dividends END AS dividends,
+             CASE WHEN CAST(stock_splits AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE stock_splits END
+               AS stock_splits
+      FROM r WHERE rn = 1)
+SELECT sector, avg(stock_splits) AS avg_stock_splits, CAST(max(volume) AS BIGINT) AS max_volume,
+       max(dividends) AS max_dividends, max(stock_splits) AS max_stock_split,
+       CAST(min(volume) AS BIGINT) AS min_volume, min(dividends) AS min_dividends
+FROM c GROUP BY sector
+"""
