@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.bars import trade_date
 
 # CSV options that keep text exactly: no trimming of surrounding spaces on
-# write or read, NULL written as an empty field and the empty string quoted.
+# write or read, quotes escaped by doubling, and NULL written as ``\N`` so
+# that it stays distinct from the empty string.
 CSV_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
+    "nullValue": "\\N",
 }
 
 
