@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approx, feed, history, panels, requests
+from marketlens.operators import approx, feed, history, panels, requests, sector_guess
 from marketlens.sources.tables import BarTables
 
 
@@ -156,6 +156,12 @@ def report_request_drill_job(spark, root) -> DataFrame:
     return requests.report_request_drill(t.report_requests, t.history)
 
 
+def missing_sector_guess_job(spark, root) -> DataFrame:
+    """Proposed sectors for tickers stored or fetched without one."""
+    t = _t(spark, root)
+    return sector_guess.missing_sector_guess(t.securities, t.history, t.feed)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
