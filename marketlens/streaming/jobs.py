@@ -29,6 +29,10 @@ from marketlens.streaming.merge_table import (
     run_merge_stream,
 )
 
+# Files per micro-batch when not given: bounds the rows one batch persists
+# while a large backlog of landed files is worked through.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 LATEST_BAR_COLUMNS = [
     "quote",
     "date",
@@ -86,7 +90,7 @@ def start_latest_bar_table(
     quarantine: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ):
     """Start the stream that keeps the latest-bar table of landed feed files."""
@@ -175,7 +179,7 @@ def start_session_close(
     table: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ):
     """Start the session-close stream over landed feed files."""
     polls = load_requests.where(F.col("fetch_kind") == "poll").select("request_id")
@@ -234,7 +238,9 @@ def stream_request_audit_job(spark, root) -> DataFrame:
 
     base = work_dir(spark, "stream_request_audit")
     table = os.path.join(base, "audit")
-    stream = read_landed_stream(spark, os.path.join(root, "bar_feed.parquet"), FEED_SCHEMA)
+    stream = read_landed_stream(
+        spark, os.path.join(root, "bar_feed.parquet"), FEED_SCHEMA, DEFAULT_FILES_PER_TRIGGER
+    )
     run_merge_stream(stream, {"audit": (table, request_audit_partial)}, os.path.join(base, "checkpoint")).awaitTermination()
     return merge_request_audit(read_partials(spark, table))
 
@@ -258,7 +264,9 @@ def stream_sector_summary_job(spark, root) -> DataFrame:
 
     base = work_dir(spark, "stream_sector_summary")
     table = os.path.join(base, "sector_parts")
-    stream = read_landed_stream(spark, os.path.join(root, "bar_history.parquet"), HISTORY_SCHEMA)
+    stream = read_landed_stream(
+        spark, os.path.join(root, "bar_history.parquet"), HISTORY_SCHEMA, DEFAULT_FILES_PER_TRIGGER
+    )
     run_merge_stream(stream, {"parts": (table, sector_parts_partial)}, os.path.join(base, "checkpoint")).awaitTermination()
     return merge_sector_summary(read_partials(spark, table))
 
