@@ -211,3 +211,28 @@ def sector_lookup(history: DataFrame, securities: DataFrame) -> DataFrame:
     directory = securities.select(F.col("quote").alias("_key"), F.col("sector").alias("dir_sector"))
     bars = history.withColumn("_key", ticker("quote"))
     return attach_small(bars, directory, "_key").select(*HISTORY_COLUMNS, "dir_sector")
+
+
+def feed_history_reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored bars whose close or volume disagrees (NULL-safe) with the
+    latest valid fetched version of the same ticker-day.
+
+    Both sides are first reduced to one row per (ticker, date); the join
+    then runs on inputs already partitioned by that key.
+    """
+    from marketlens.operators.feed import latest_feed_bars
+
+    fed = latest_feed_bars(feed).select(
+        F.col("quote").alias("ticker"), "date", F.col("close").alias("feed_close"),
+        F.col("volume").alias("feed_volume"),
+    )
+    stored = resolve_stored(history, normalize=True).select(
+        "ticker", "date", F.col("close").alias("hist_close"), F.col("volume").alias("hist_volume")
+    )
+    both = stored.join(fed, ["ticker", "date"])
+    differs = ~F.col("hist_close").eqNullSafe(F.col("feed_close")) | ~F.col(
+        "hist_volume"
+    ).eqNullSafe(F.col("feed_volume"))
+    return both.where(differs).select(
+        F.col("ticker").alias("quote"), "date", "hist_close", "feed_close", "hist_volume", "feed_volume"
+    )

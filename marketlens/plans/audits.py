@@ -88,6 +88,12 @@ def top_volume_days_job(spark, root) -> DataFrame:
     return history.top_volume_days(_t(spark, root).history, 5)
 
 
+def feed_history_reconcile_job(spark, root) -> DataFrame:
+    """Stored bars that disagree with the latest fetched version."""
+    t = _t(spark, root)
+    return history.feed_history_reconcile(t.history, t.feed)
+
+
 def history_key_conflicts_job(spark, root) -> DataFrame:
     """Stored ticker-days held more than once, repeats versus conflicts."""
     return history.history_key_conflicts(_t(spark, root).history)
@@ -156,6 +162,11 @@ def report_request_drill_job(spark, root) -> DataFrame:
     return requests.report_request_drill(t.report_requests, t.history)
 
 
+def report_request_rejects_job(spark, root) -> DataFrame:
+    """Report requests that cannot run, with the reason."""
+    return requests.invalid_report_requests(_t(spark, root).report_requests)
+
+
 def missing_sector_guess_job(spark, root) -> DataFrame:
     """Proposed sectors for tickers stored or fetched without one."""
     t = _t(spark, root)
@@ -425,3 +436,20 @@ FROM p JOIN bar_history h
 WHERE p.status = 'ok'
 GROUP BY p.report_id, p.drill_quote
 """
+
+REPORT_REQUEST_REJECTS_SQL = f"""
+SELECT report_id, status AS reason FROM ({PARSED_REPORT_REQUESTS_SQL}) WHERE status <> 'ok'
+"""
+
+FEED_HISTORY_RECONCILE_SQL = f"""
+WITH f AS ({VALID_FEED_SQL}),
+fl AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC,
+                                    request_id DESC, trade_ts DESC, quote DESC) AS rn FROM f),
+h AS (SELECT *, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date FROM bar_history),
+hl AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {RESOLVED_ORDER_SQL}) AS rn FROM h)
+SELECT hl.ticker AS quote, hl.date, hl.close AS hist_close, fl.close AS feed_close,
+       hl.volume AS hist_volume, fl.vol AS feed_volume
+FROM hl JOIN fl ON fl.ticker = hl.ticker AND fl.date = hl.date
+WHERE hl.rn = 1 AND fl.rn = 1
+  AND (hl.close IS DISTINCT FROM fl.close OR hl.volume IS DISTINCT FROM fl.vol)
+"""

@@ -30,6 +30,8 @@ CASES = [
     (A.report_request_check_job, A.REPORT_REQUEST_CHECK_SQL),
     (A.report_request_batch_job, A.REPORT_REQUEST_BATCH_SQL),
     (A.report_request_drill_job, A.REPORT_REQUEST_DRILL_SQL),
+    (A.report_request_rejects_job, A.REPORT_REQUEST_REJECTS_SQL),
+    (A.feed_history_reconcile_job, A.FEED_HISTORY_RECONCILE_SQL),
 ]
 
 
