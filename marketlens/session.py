@@ -13,14 +13,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the bar workloads at any scale: adaptive execution
-# re-plans joins and coalesces small shuffle partitions at run time and
-# splits skewed join partitions; session stamps are wall-clock values, so
-# the session time zone only affects instants, which are kept in UTC.
+# Settings that suit the bar workloads at any scale:
+# - adaptive execution re-plans joins from measured sizes, coalesces small
+#   shuffle partitions toward the advisory size and splits skewed join
+#   partitions, so one shuffle-partition setting serves every data volume;
+# - scan splits and shuffle partitions of about 256 MB keep tasks few enough
+#   for a large cluster and small enough to sort without heavy spilling;
+# - session stamps are wall-clock values, so the session time zone only
+#   affects instants, which are kept in UTC;
+# - static overwrite replaces a partitioned folder whole, so no stale
+#   partition survives a rewrite.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
