@@ -173,7 +173,7 @@ def missing_sector_guess_job(spark, root) -> DataFrame:
     return sector_guess.missing_sector_guess(t.securities, t.history, t.feed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 
 def sql_is_nan(x: str) -> str:

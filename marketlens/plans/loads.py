@@ -159,7 +159,7 @@ def ingest_load_run_job(spark, root) -> DataFrame:
     return run_ingest_load(spark, root, work_dir(spark, "ingest_load_run"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _LATEST_FETCH = "fetched_at DESC, request_id DESC, trade_ts DESC, quote DESC"
 

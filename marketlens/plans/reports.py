@@ -215,7 +215,7 @@ def adhoc_report_job(spark, root) -> DataFrame:
     return adhoc_report(t.feed, t.securities)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _IN_REPORT_RANGE = "CAST(trade_ts AS DATE) BETWEEN DATE '2021-03-03' AND DATE '2021-03-05'"
 _SIX = """avg(stock_splits) AS avg_stock_splits, max(volume) AS max_volume,

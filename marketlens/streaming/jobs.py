@@ -271,7 +271,7 @@ def stream_sector_summary_job(spark, root) -> DataFrame:
     return merge_sector_summary(read_partials(spark, table))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _LATEST_FETCH = "fetched_at DESC, request_id DESC, trade_ts DESC, quote DESC"
 

@@ -1,4 +1,4 @@
-"""Feed, history and request audits against their reference SQL."""
+"""Feed, history and request audits against the same results stated in SQL."""
 
 import pytest
 from conftest import check_against_sql, tables_dir

@@ -1,4 +1,4 @@
-"""Loader runs against their reference SQL, plus rerun and side-effect checks."""
+"""Loader runs against the same results stated in SQL, plus rerun and side-effect checks."""
 
 import os
 

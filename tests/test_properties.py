@@ -16,6 +16,7 @@ from marketlens.operators.reports import quote_summary, sector_drill, sector_rol
 from marketlens.schema import FEED_SCHEMA, HISTORY_SCHEMA, PANEL_SCHEMA
 from marketlens.sources.tables import BarTables
 
+# Tickers, sectors, stamps and values generated below are made up for the tests.
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 maybe_float = st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 2.0, 0.1]))

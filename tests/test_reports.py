@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, plus the laws between reports."""
+"""Report jobs against the same results stated in SQL, plus the laws between reports."""
 
 import pytest
 from conftest import check_against_sql, tables_dir
@@ -44,6 +44,7 @@ def test_single_measure_drills_equal_the_six_measure_drill(spark):
 
 
 def test_rollup_average_is_not_an_average_of_averages(spark):
+    # Made-up bars for the test: one ticker with three zero-split days, one with a split.
     rows = [
         ("A", "Tech", 0.0), ("A", "Tech", 0.0), ("A", "Tech", 0.0), ("B", "Tech", 2.0),
     ]

@@ -1,4 +1,4 @@
-"""Streaming jobs: final tables against reference SQL, restart, replay and
+"""Streaming jobs: final tables against the same results stated in SQL, restart, replay and
 arrival order."""
 
 import os
