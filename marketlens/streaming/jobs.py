@@ -27,6 +27,7 @@ from marketlens.streaming.merge_table import (
     read_landed_stream,
     read_partials,
     run_merge_stream,
+    write_batch,
 )
 
 # Files per micro-batch when not given: bounds the rows one batch persists
@@ -187,6 +188,46 @@ def start_session_close(
     return run_merge_stream(stream, {"table": (table, session_close_partial(polls))}, checkpoint)
 
 
+def start_session_close_board(
+    spark: SparkSession,
+    source: str,
+    load_requests: DataFrame,
+    table: str,
+    checkpoint: str,
+    *,
+    lateness: str = "1 hour",
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+):
+    """Append each ticker's final poll of a session exactly once, after the
+    session's day has passed in event time.
+
+    Event time is the fetch instant. On-time polls of a session fall in the
+    UTC day of the session, which is the session's one-day event-time
+    window; the watermark trails the latest fetch seen by ``lateness``.
+    When it passes the end of a day, that day's sessions are appended and
+    their state is dropped, so state holds only sessions still open. Polls
+    arriving after their day was closed are dropped.
+    """
+    polls = load_requests.where(F.col("fetch_kind") == "poll").select("request_id")
+    stream = read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
+    bars = on_time_polls(stream, polls)
+    fields = [F.col(c).alias("_o" + c) for c in FETCH_ORDER]
+    fields += [F.col(c).alias("_" + c) for c in _CLOSE_PAYLOAD]
+    closed = (
+        bars.withWatermark("fetched_at", lateness)
+        .groupBy(F.window("fetched_at", "1 day"), F.col("ticker").alias("quote"), "date")
+        .agg(F.max(F.struct(*fields)).alias("p"), F.count(F.lit(1)).alias("polls"))
+        .select("quote", "date", *[F.col("p._" + c).alias(c) for c in _CLOSE_PAYLOAD], "polls")
+    )
+    return (
+        closed.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_session_close_job(spark, root) -> DataFrame:
     """Session-close table of the deployment's polls, streamed afresh."""
     from marketlens.session import work_dir
@@ -204,6 +245,24 @@ def stream_session_close_job(spark, root) -> DataFrame:
     return read_session_close(spark, os.path.join(base, "session_close"))
 
 
+def session_close_board_job(spark, root) -> DataFrame:
+    """Closed sessions of the deployment's polls, appended once each by a
+    watermarked stream started afresh."""
+    from marketlens.session import work_dir
+    from marketlens.sources.tables import BarTables
+
+    base = work_dir(spark, "session_close_board")
+    query = start_session_close_board(
+        spark,
+        os.path.join(root, "bar_feed.parquet"),
+        BarTables(spark, root).load_requests,
+        os.path.join(base, "board"),
+        os.path.join(base, "checkpoint"),
+    )
+    query.awaitTermination()
+    return read_partials(spark, os.path.join(base, "board"))
+
+
 # ---------------------------------------------------------------- request audit
 
 
@@ -306,3 +365,16 @@ SELECT sector, avg(stock_splits) AS avg_stock_splits, max(volume) AS max_volume,
        min(volume) AS min_volume, min(dividends) AS min_dividends
 FROM bar_history GROUP BY sector
 """
+
+SESSION_CLOSE_BOARD_SQL = f"""
+WITH f AS (SELECT * FROM ({VALID_FEED_SQL})
+           WHERE request_id IN (SELECT request_id FROM load_requests WHERE fetch_kind = 'poll')
+             AND CAST(timezone('UTC', fetched_at) AS DATE) = date),
+l AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {_LATEST_FETCH}) AS rn,
+             count(*) OVER (PARTITION BY ticker, date) AS polls
+      FROM f)
+SELECT ticker AS quote, date, open, high, low, close, vol AS volume, polls FROM l
+WHERE rn = 1
+  AND CAST(date + INTERVAL 1 DAY AS TIMESTAMP)
+      <= (SELECT max(timezone('UTC', fetched_at)) FROM f) - INTERVAL 1 HOUR
+"""

@@ -16,6 +16,7 @@ CASES = [
     (J.stream_session_close_job, J.STREAM_SESSION_CLOSE_SQL),
     (J.stream_request_audit_job, J.STREAM_REQUEST_AUDIT_SQL),
     (J.stream_sector_summary_job, J.STREAM_SECTOR_SUMMARY_SQL),
+    (J.session_close_board_job, J.SESSION_CLOSE_BOARD_SQL),
 ]
 
 
@@ -88,3 +89,26 @@ def test_arrival_order_does_not_matter(spark, scratch_dir, landed_feed):
         results.append(J.merge_request_audit(J.read_partials(spark, table)))
     a, b = results
     assert_same_rows(a.columns, _rows(a), b.columns, _rows(b))
+
+
+def test_board_appends_each_closed_session_once(spark, scratch_dir):
+    root = tables_dir("odd")
+    from marketlens.sources.tables import BarTables
+
+    # Files land in fetch order, as a live feed arrives.
+    src = os.path.join(scratch_dir, "src")
+    feed = spark.read.parquet(os.path.join(root, "bar_feed.parquet"))
+    feed.repartitionByRange(6, "fetched_at").sortWithinPartitions("fetched_at").write.parquet(src)
+    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    landing = os.path.join(scratch_dir, "polls")
+    _land(src, files, landing)
+    board = os.path.join(scratch_dir, "board")
+    J.start_session_close_board(
+        spark, landing, BarTables(spark, root).load_requests, board, os.path.join(scratch_dir, "cp"),
+        max_files_per_trigger=1,
+    ).awaitTermination()
+    rows = J.read_partials(spark, board)
+    assert rows.count() == rows.select("quote", "date").distinct().count() > 0
+    final = {(r["quote"], r["date"]): tuple(r) for r in J.stream_session_close_job(spark, root).collect()}
+    for r in rows.collect():
+        assert tuple(r) == final[(r["quote"], r["date"])]
