@@ -69,16 +69,32 @@ def append_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_history_by_year(history: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> str:
+def write_history_by_year(
+    history: DataFrame,
+    path: str,
+    *,
+    num_partitions: int | None = None,
+    max_records_per_file: int = 5_000_000,
+) -> str:
     """Store bars partitioned by ``year`` of the session date, replacing
     any earlier copy of the folder whole (no stale year survives).
 
-    Rows are clustered by year and ticker within each task so each task
-    writes few files and readers can skip row groups by ticker.
+    Rows are range-partitioned on (year, quote, stamp) first, so each task
+    writes one contiguous slice of one or two years instead of a small file
+    in every year folder, files are clustered by ticker for row-group
+    skipping, and a heavily traded ticker is split across tasks by date.
+    ``num_partitions`` sets the number of slices (the session's shuffle
+    partitions by default).
     """
     with_year = history.withColumn("year", F.year(trade_date("trade_ts")).cast("int"))
+    keys = ["year", "quote", "trade_ts"]
+    ranged = (
+        with_year.repartitionByRange(num_partitions, *keys)
+        if num_partitions
+        else with_year.repartitionByRange(*keys)
+    )
     (
-        with_year.sortWithinPartitions("year", "quote", "trade_ts")
+        ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year")
