@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,26 @@ from marketlens.sinks.files import append_table, write_csv_snapshot, write_table
 from marketlens.sources.tables import BarTables
 
 
+HistoryAppender = Callable[[DataFrame], None]
+
+
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return spark.read.parquet(path)
 
 
-def run_full_history_load(spark: SparkSession, root: str, out: str) -> DataFrame:
+def _appender(out: str, store: HistoryAppender | None) -> HistoryAppender:
+    """Where loaded bars are appended: ``out/bar_history`` as Parquet by
+    default, or e.g. a relational table through
+    :func:`marketlens.sinks.jdbc.append_rows`."""
+    if store is not None:
+        return store
+    return lambda df: append_table(df, os.path.join(out, "bar_history"))
+
+
+def run_full_history_load(
+    spark: SparkSession, root: str, out: str, store: HistoryAppender | None = None
+) -> DataFrame:
     """Load every valid ``max`` history fetch into ``out/bar_history``.
 
     Rejected fetched rows go to ``out/quarantine`` with their reason.
@@ -49,7 +64,7 @@ def run_full_history_load(spark: SparkSession, root: str, out: str) -> DataFrame
     rows = L.fetched_rows(t.feed, L.requests_of(t.load_requests, "history", "max"))
     append_table(conform(rows)[1], os.path.join(out, "quarantine"))
     batch = _stage(spark, L.full_history_bars(rows, t.securities), os.path.join(out, "batch"))
-    append_table(L.as_history_rows(batch), os.path.join(out, "bar_history"))
+    _appender(out, store)(L.as_history_rows(batch))
     return batch.select(*LOADED_BAR_COLUMNS)
 
 
@@ -59,7 +74,11 @@ def full_history_load_job(spark, root) -> DataFrame:
 
 
 def run_incremental_daily_load(
-    spark: SparkSession, root: str, out: str, history: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    history: DataFrame | None = None,
+    store: HistoryAppender | None = None,
 ) -> DataFrame:
     """Append the latest-session bars of valid ``1d`` history fetches that
     are not yet stored to ``out/bar_history`` and return them.
@@ -73,7 +92,7 @@ def run_incremental_daily_load(
     stored = t.history if history is None else history
     bars = L.incremental_bars(rows, requests, stored, t.securities)
     batch = _stage(spark, bars, os.path.join(out, "batch"))
-    append_table(L.as_history_rows(batch), os.path.join(out, "bar_history"))
+    _appender(out, store)(L.as_history_rows(batch))
     return batch.select("request_id", *LOADED_BAR_COLUMNS)
 
 
@@ -116,7 +135,11 @@ def history_dedup_job(spark, root) -> DataFrame:
 
 
 def run_ingest_load(
-    spark: SparkSession, root: str, out: str, run_time: float | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    run_time: float | None = None,
+    store: HistoryAppender | None = None,
 ) -> DataFrame:
     """Loader run over wide downloads.
 
@@ -133,7 +156,7 @@ def run_ingest_load(
     )
     accepted, rejects = L.panel_bars(t.panels, requests, t.securities)
     batch = _stage(spark, accepted, os.path.join(out, "batch"))
-    append_table(L.as_history_rows(batch, ts=None), os.path.join(out, "bar_history"))
+    _appender(out, store)(L.as_history_rows(batch, ts=None))
     append_table(rejects, os.path.join(out, "quarantine"))
     prefixes = [
         r[0]

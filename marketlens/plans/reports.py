@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
@@ -122,46 +123,57 @@ REPORT_TABLES = {
 }
 
 
+TableWriter = Callable[[DataFrame, str], None]
+
+
+def parquet_tables(folder: str) -> TableWriter:
+    """A report-table writer that replaces ``folder/<table>`` as Parquet."""
+
+    def publish(df: DataFrame, table: str) -> None:
+        write_table(df, os.path.join(folder, table))
+
+    return publish
+
+
 def run_report(
     spark: SparkSession,
     root: str,
     out: str,
     settings: ReportSettings = DEFAULT_REPORT,
     *,
+    publish: TableWriter | None = None,
     show_summary: bool = True,
 ) -> DataFrame:
     """Report run over one date range.
 
     The range is scanned once into per-(sector, quote) partial aggregates,
-    written to ``out/_parts``; the per-sector summary (printed) and the nine
-    report tables are small rollups and projections of that table. Each
-    table is replaced whole and holds every requested sector, so no sector
-    overwrites another: ``sector_drill`` and the six single-measure drills
-    (with a sector column), ``sector_quote_summary`` and ``sector_quote_det``
-    for the drill ticker. Returns the sector drill table as written.
+    staged under ``out/_parts``; the per-sector summary (printed) and the
+    nine report tables are small rollups and projections of that table.
+    ``publish(df, table)`` replaces each table whole: Parquet folders under
+    ``out`` by default, or e.g. relational tables through
+    :func:`marketlens.sinks.jdbc.replace_table`. Every table holds all
+    requested sectors, so no sector overwrites another: ``sector_drill`` and
+    the six single-measure drills (with a sector column),
+    ``sector_quote_summary`` and ``sector_quote_det`` for the drill ticker.
+    Returns the sector drill table as staged.
     """
     parse_range(settings.start, settings.end)
+    publish = publish or parquet_tables(out)
     bars = report_slice(spark, root, settings)
-    parts_path = os.path.join(out, "_parts")
-    write_table(R.quote_measure_parts(bars), parts_path)
+    parts_path = write_table(R.quote_measure_parts(bars), os.path.join(out, "_parts"))
     parts = spark.read.parquet(parts_path)
     if show_summary:
         R.rollup_measures(parts, ["sector"]).orderBy("sector").show(truncate=False)
     wanted = parts.where(F.col("sector").isin(list(settings.sectors)))
-    drill = R.rollup_measures(wanted, ["sector", "quote"])
-    drill_path = write_table(drill, os.path.join(out, "sector_drill"))
+    drill_path = write_table(R.rollup_measures(wanted, ["sector", "quote"]), os.path.join(out, "_drill"))
     drill = spark.read.parquet(drill_path)
     for table, measures in REPORT_TABLES.items():
-        if table != "sector_drill":
-            write_table(drill.select("sector", "quote", *measures), os.path.join(out, table))
+        publish(drill.select("sector", "quote", *measures), table)
     one = parts.where(
         (F.col("sector") == settings.drill_sector) & (F.col("quote") == settings.drill_quote)
     )
-    write_table(R.rollup_measures(one, ["quote"]), os.path.join(out, "sector_quote_summary"))
-    write_table(
-        R.quote_detail(bars, settings.drill_sector, settings.drill_quote),
-        os.path.join(out, "sector_quote_det"),
-    )
+    publish(R.rollup_measures(one, ["quote"]), "sector_quote_summary")
+    publish(R.quote_detail(bars, settings.drill_sector, settings.drill_quote), "sector_quote_det")
     return drill.select("sector", "quote", *MEASURE_COLUMNS)
 
 

@@ -87,3 +87,16 @@ def test_report_run_writes_nine_tables_each_with_all_sectors(spark, scratch_dir)
     check_against_sql(
         spark.read.parquet(os.path.join(scratch_dir, "sector_quote_det")), R.QUOTE_DETAIL_SQL, root
     )
+
+
+def test_report_tables_and_history_go_to_the_given_writers(spark, scratch_dir):
+    root = tables_dir("odd")
+    published = {}
+    R.run_report(
+        spark, root, scratch_dir, publish=lambda df, name: published.setdefault(name, df.count()),
+        show_summary=False,
+    )
+    assert set(published) == set(R.REPORT_TABLES) | {"sector_quote_summary", "sector_quote_det"}
+    stored = []
+    loaded = P.run_full_history_load(spark, root, os.path.join(scratch_dir, "l"), store=lambda df: stored.append(df.count()))
+    assert stored == [loaded.count()]
