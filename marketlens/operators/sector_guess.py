@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.bars import ticker
+from marketlens.operators.feed import latest_feed_bars
 from marketlens.operators.history import resolve_stored
 
 FEATURES = ["log_volume", "volatility", "dividend_frequency", "log_price"]
@@ -52,14 +53,26 @@ def _labelled(df: DataFrame, labels: DataFrame, column: str = "sector") -> DataF
     return df.join(F.broadcast(mapping), df[column] == mapping["_spelling"], "left").drop("_spelling")
 
 
-def trading_features(history: DataFrame) -> DataFrame:
-    """Per-ticker trading profile from resolved daily rows.
+def trading_features(history: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Per-ticker trading profile from one row per ticker and session.
 
-    The return window runs per ticker over at most one row per session.
+    Stored rows are resolved per session; sessions known only from the feed
+    (tickers fetched but never stored) use the latest valid fetch. The
+    return window runs per ticker over at most one row per session.
     """
-    days = resolve_stored(history, normalize=True).select(
-        "ticker", "date", "adj_close", "close", "volume", "dividends"
+    cols = ["adj_close", "close", "volume", "dividends"]
+    stored = resolve_stored(history, normalize=True).select(
+        "ticker", "date", F.lit(1).alias("_prio"), *cols
     )
+    days = stored
+    if feed is not None:
+        fetched = latest_feed_bars(feed).select(
+            F.col("quote").alias("ticker"), "date", F.lit(0).alias("_prio"), *cols
+        )
+        merged = stored.unionByName(fetched).groupBy("ticker", "date").agg(
+            F.max(F.struct("_prio", *cols)).alias("d")
+        )
+        days = merged.select("ticker", "date", *[F.col("d." + c).alias(c) for c in cols])
     w = Window.partitionBy("ticker").orderBy("date")
     ret = F.log(F.col("adj_close") / F.lag("adj_close").over(w))
     with_ret = days.withColumn("ret", ret)
@@ -102,12 +115,13 @@ def _nearest_centroid(features: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per ticker stored or fetched without a sector: the proposed
-    sector, the evidence used and a confidence in [0, 1]."""
+    """One row per ticker stored or fetched without a sector: its directory
+    quote type (funds carry no provider sector), the proposed sector, the
+    evidence used and a confidence in [0, 1]."""
     labels = sector_labels(securities, history)
     directory = _labelled(
-        securities.select(ticker("quote").alias("ticker"), "sector", "industry"), labels
-    ).select("ticker", F.col("label").alias("dir_label"), "industry")
+        securities.select(ticker("quote").alias("ticker"), "sector", "industry", "quote_type"), labels
+    ).select("ticker", F.col("label").alias("dir_label"), "industry", "quote_type")
 
     stored = history.select(ticker("quote").alias("ticker"), "sector")
     stored_null = stored.where(F.col("sector").isNull()).select("ticker").distinct()
@@ -135,7 +149,7 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
         .select("industry", F.col("b.dir_label").alias("ind_label"), (F.col("b.n") / F.col("total")).alias("ind_conf"))
     )
     profile = _nearest_centroid(
-        trading_features(history).join(candidates, "ticker", "left_semi"),
+        trading_features(history, feed),
         known.select("ticker", F.col("dir_label").alias("label")),
     ).select("ticker", F.col("label").alias("prof_label"), F.col("confidence").alias("prof_conf"))
 
@@ -160,6 +174,7 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
     )
     return joined.select(
         F.col("ticker").alias("quote"),
+        "quote_type",
         proposed.alias("proposed_sector"),
         method.alias("method"),
         confidence.cast("double").alias("confidence"),
