@@ -5,10 +5,12 @@
 * session close: each ticker's final intraday poll per session, late polls
   dropped;
 * request audit: rows landed and rejected per load request;
-* sector summary: the six sector measures over a history stream.
+* sector summary: the six sector measures over a history stream;
+* session-close board: a watermarked event-time aggregation in append mode
+  that emits each closed session once.
 
-Each job is a :func:`~marketlens.streaming.merge_table.run_merge_stream`
-with a partial reducer per output table and a merge that reads it back.
+The first four are :func:`~marketlens.streaming.merge_table.run_merge_stream`
+jobs with a partial reducer per output table and a merge that reads it back.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from marketlens.functions.measures import measure_parts, measures_from_parts, me
 from marketlens.operators.feed import FETCH_ORDER, conform, valid_bars, with_reject_reason
 from marketlens.plans.audits import FEED_VALID_SQL, VALID_FEED_SQL, sql_nan_to_null
 from marketlens.schema import FEED_SCHEMA, HISTORY_SCHEMA
+from marketlens.session import work_dir
+from marketlens.sources.tables import BarTables
 from marketlens.streaming.merge_table import (
     read_landed_stream,
     read_partials,
@@ -49,8 +53,6 @@ LATEST_BAR_COLUMNS = [
     "stock_splits",
 ]
 _BAR_PAYLOAD = LATEST_BAR_COLUMNS[2:]
-
-
 _TIE_ORDER = ["fetched_at", "request_id", "trade_ts", "typed"]
 
 
@@ -111,8 +113,6 @@ def read_latest_bar_table(spark: SparkSession, table: str) -> DataFrame:
 
 def feed_stream_ingest_job(spark, root) -> DataFrame:
     """Stream the deployment's feed into a fresh latest-bar table."""
-    from marketlens.session import work_dir
-
     base = work_dir(spark, "feed_stream_ingest")
     query = start_latest_bar_table(
         spark,
@@ -230,9 +230,6 @@ def start_session_close_board(
 
 def stream_session_close_job(spark, root) -> DataFrame:
     """Session-close table of the deployment's polls, streamed afresh."""
-    from marketlens.session import work_dir
-    from marketlens.sources.tables import BarTables
-
     base = work_dir(spark, "stream_session_close")
     query = start_session_close(
         spark,
@@ -248,9 +245,6 @@ def stream_session_close_job(spark, root) -> DataFrame:
 def session_close_board_job(spark, root) -> DataFrame:
     """Closed sessions of the deployment's polls, appended once each by a
     watermarked stream started afresh."""
-    from marketlens.session import work_dir
-    from marketlens.sources.tables import BarTables
-
     base = work_dir(spark, "session_close_board")
     query = start_session_close_board(
         spark,
@@ -293,8 +287,6 @@ def merge_request_audit(parts: DataFrame) -> DataFrame:
 
 def stream_request_audit_job(spark, root) -> DataFrame:
     """Request audit of the deployment's feed, streamed afresh."""
-    from marketlens.session import work_dir
-
     base = work_dir(spark, "stream_request_audit")
     table = os.path.join(base, "audit")
     stream = read_landed_stream(
@@ -319,8 +311,6 @@ def merge_sector_summary(parts: DataFrame) -> DataFrame:
 
 def stream_sector_summary_job(spark, root) -> DataFrame:
     """Sector summary of the deployment's history read as a stream."""
-    from marketlens.session import work_dir
-
     base = work_dir(spark, "stream_sector_summary")
     table = os.path.join(base, "sector_parts")
     stream = read_landed_stream(

@@ -42,9 +42,14 @@ def landed_feed(spark, scratch_dir):
 
 
 def _land(src, files, landing):
+    """Copy files into a landing folder with strictly increasing modification
+    times, so the file source picks them up in the given order."""
     os.makedirs(landing, exist_ok=True)
-    for f in files:
-        shutil.copy(os.path.join(src, f), os.path.join(landing, f))
+    start = 1_600_000_000 + len(os.listdir(landing))
+    for i, f in enumerate(files):
+        target = os.path.join(landing, f)
+        shutil.copy(os.path.join(src, f), target)
+        os.utime(target, (start + i, start + i))
 
 
 def test_restart_loses_and_doubles_nothing(spark, scratch_dir, landed_feed):
@@ -78,9 +83,7 @@ def test_arrival_order_does_not_matter(spark, scratch_dir, landed_feed):
     results = []
     for name, order in [("fwd", files), ("rev", list(reversed(files)))]:
         landing = os.path.join(scratch_dir, name)
-        for i, f in enumerate(order):
-            _land(src, [f], landing)
-            os.utime(os.path.join(landing, f), (1_600_000_000 + i, 1_600_000_000 + i))
+        _land(src, order, landing)
         table = os.path.join(scratch_dir, name + "_audit")
         stream = J.read_landed_stream(spark, landing, J.FEED_SCHEMA, 1)
         J.run_merge_stream(
