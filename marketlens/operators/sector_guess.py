@@ -13,9 +13,10 @@ strength, each step learned from tickers whose sector is known:
    features (volume level, return volatility, dividend frequency, price
    level) learned from labelled tickers; a weak signal, flagged by method.
 
-Every step is an aggregation or an equi-join. Tables broadcast here hold
-one row per sector spelling or per sector, bounded by the directory's
-vocabulary rather than by data volume.
+Every step is an aggregation or an equi-join. The label tables hold one row
+per sector spelling; Spark's size checks decide whether to broadcast them.
+Only the sector centroids (one row per directory sector) are collected, to
+build the distance expressions.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ def sector_labels(securities: DataFrame, history: DataFrame) -> DataFrame:
     keyed = counted.withColumn("key", F.lower(F.trim("sector")))
     best = keyed.groupBy("key").agg(F.max(F.struct(clean.alias("c"), "n", "sector")).alias("b"))
     labels = best.select("key", F.col("b.sector").alias("label"))
-    return keyed.join(F.broadcast(labels), "key").select("sector", "label")
+    return keyed.join(labels, "key").select("sector", "label")
 
 
 def _labelled(df: DataFrame, labels: DataFrame, column: str = "sector") -> DataFrame:
     mapping = labels.select(F.col("sector").alias("_spelling"), "label")
-    return df.join(F.broadcast(mapping), df[column] == mapping["_spelling"], "left").drop("_spelling")
+    return df.join(mapping, df[column] == mapping["_spelling"], "left").drop("_spelling")
 
 
 def trading_features(history: DataFrame, feed: DataFrame | None = None) -> DataFrame:

@@ -169,8 +169,10 @@ def read_session_close(spark: SparkSession, table: str, *, closed_only: bool = F
     merged = merge_session_close(read_partials(spark, table))
     if not closed_only:
         return merged
-    latest = merged.agg(F.max("date").alias("_last"))
-    return merged.join(F.broadcast(latest), F.col("date") < F.col("_last")).drop("_last")
+    (last,) = merged.agg(F.max("date")).first()
+    if last is None:
+        return merged
+    return merged.where(F.col("date") < F.lit(last))
 
 
 def start_session_close(

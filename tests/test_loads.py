@@ -100,3 +100,19 @@ def test_report_tables_and_history_go_to_the_given_writers(spark, scratch_dir):
     stored = []
     loaded = P.run_full_history_load(spark, root, os.path.join(scratch_dir, "l"), store=lambda df: stored.append(df.count()))
     assert stored == [loaded.count()]
+
+
+def test_ingest_snapshots_read_back_as_the_accepted_bars(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from marketlens.schema import LOADED_BAR_COLUMNS
+    from marketlens.sources.files import read_csv_snapshot
+
+    root = tables_dir("odd")
+    accepted = P.run_ingest_load(spark, root, scratch_dir, run_time=1614902400)
+    schema = T.StructType(
+        [accepted.schema[c] for c in LOADED_BAR_COLUMNS] + [T.StructField("request_id", T.LongType())]
+    )
+    back = read_csv_snapshot(spark, os.path.join(scratch_dir, "landing/daily/bars_1614902400"), schema)
+    want = accepted.select(*LOADED_BAR_COLUMNS, "request_id")
+    assert_same_rows(back.columns, _rows(back), want.columns, _rows(want))

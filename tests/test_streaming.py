@@ -115,3 +115,20 @@ def test_board_appends_each_closed_session_once(spark, scratch_dir):
     final = {(r["quote"], r["date"]): tuple(r) for r in J.stream_session_close_job(spark, root).collect()}
     for r in rows.collect():
         assert tuple(r) == final[(r["quote"], r["date"])]
+
+
+def test_closed_only_keeps_sessions_before_the_last_one(spark):
+    root = tables_dir("odd")
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="marketlens-close-")
+    from marketlens.sources.tables import BarTables
+
+    J.start_session_close(
+        spark, os.path.join(root, "bar_feed.parquet"), BarTables(spark, root).load_requests,
+        os.path.join(base, "t"), os.path.join(base, "cp"),
+    ).awaitTermination()
+    every = J.read_session_close(spark, os.path.join(base, "t"))
+    closed = J.read_session_close(spark, os.path.join(base, "t"), closed_only=True)
+    last = max(r["date"] for r in every.collect())
+    assert closed.count() == every.where(every["date"] < last).count() > 0
