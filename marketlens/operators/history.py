@@ -236,3 +236,27 @@ def feed_history_reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     return both.where(differs).select(
         F.col("ticker").alias("quote"), "date", "hist_close", "feed_close", "hist_volume", "feed_volume"
     )
+
+
+def split_adjusted_history(history: DataFrame) -> DataFrame:
+    """Each ticker's resolved daily bars back-adjusted for later splits.
+
+    The split factor of a session is the product of the split ratios of all
+    later sessions (a 2-for-1 split halves earlier prices and doubles
+    earlier volumes; a reverse split does the opposite). The product is a
+    running sum of logarithms over the ticker's sessions, a window over at
+    most one row per calendar day.
+    """
+    days = resolve_stored(history, normalize=True).select("ticker", "date", "close", "volume", "stock_splits")
+    log_ratio = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
+    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    factor = F.exp(F.coalesce(F.sum(log_ratio).over(later), F.lit(0.0)))
+    adjusted = days.withColumn("split_factor", factor)
+    return adjusted.select(
+        F.col("ticker").alias("quote"),
+        "date",
+        "close",
+        "split_factor",
+        (F.col("close") / F.col("split_factor")).alias("split_adjusted_close"),
+        (F.col("volume") * F.col("split_factor")).alias("split_adjusted_volume"),
+    )

@@ -167,6 +167,11 @@ def report_request_rejects_job(spark, root) -> DataFrame:
     return requests.invalid_report_requests(_t(spark, root).report_requests)
 
 
+def split_adjusted_history_job(spark, root) -> DataFrame:
+    """Resolved daily closes and volumes back-adjusted for later splits."""
+    return history.split_adjusted_history(_t(spark, root).history)
+
+
 def missing_sector_guess_job(spark, root) -> DataFrame:
     """Proposed sectors for tickers stored or fetched without one."""
     t = _t(spark, root)
@@ -453,3 +458,16 @@ FROM hl JOIN fl ON fl.ticker = hl.ticker AND fl.date = hl.date
 WHERE hl.rn = 1 AND fl.rn = 1
   AND (hl.close IS DISTINCT FROM fl.close OR hl.volume IS DISTINCT FROM fl.vol)
 """
+
+SPLIT_ADJUSTED_HISTORY_SQL = f"""
+WITH h AS (SELECT *, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date FROM bar_history),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {RESOLVED_ORDER_SQL}) AS rn FROM h),
+f AS (SELECT ticker, date, close, volume,
+             exp(coalesce(sum(CASE WHEN stock_splits > 0 THEN ln(stock_splits) END)
+                   OVER (PARTITION BY ticker ORDER BY date
+                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)) AS split_factor
+      FROM r WHERE rn = 1)
+SELECT ticker AS quote, date, close, split_factor, close / split_factor AS split_adjusted_close,
+       volume * split_factor AS split_adjusted_volume
+FROM f
+"""

@@ -88,6 +88,14 @@ def sector_rollup_job(spark, root, settings: ReportSettings = DEFAULT_REPORT) ->
     return R.sector_rollup(report_slice(spark, root, settings))
 
 
+def sector_daily_summary_job(spark, root, start: str = "2021-01-01", end: str = "2021-12-31") -> DataFrame:
+    """Six measures per sector and session date over a range: the flagship
+    report as a daily time series."""
+    parse_range(start, end)
+    bars = date_range_filter(BarTables(spark, root).history, start, end)
+    return R.summarize(bars.withColumn("date", trade_date("trade_ts")), ["sector", "date"])
+
+
 def sector_quote_measures_job(spark, root) -> DataFrame:
     """Lifetime per-(sector, quote) partial aggregate of the whole history."""
     return R.quote_measure_parts(BarTables(spark, root).history)
@@ -357,3 +365,10 @@ SELECT sector, avg(stock_splits) AS avg_stock_splits, CAST(max(volume) AS BIGINT
        CAST(min(volume) AS BIGINT) AS min_volume, min(dividends) AS min_dividends
 FROM c GROUP BY sector
 """
+
+SECTOR_DAILY_SUMMARY_SQL = f"""
+SELECT sector, CAST(trade_ts AS DATE) AS date, {_SIX}
+FROM bar_history
+WHERE CAST(trade_ts AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+GROUP BY sector, CAST(trade_ts AS DATE)
+"""

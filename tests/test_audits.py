@@ -32,6 +32,7 @@ CASES = [
     (A.report_request_drill_job, A.REPORT_REQUEST_DRILL_SQL),
     (A.report_request_rejects_job, A.REPORT_REQUEST_REJECTS_SQL),
     (A.feed_history_reconcile_job, A.FEED_HISTORY_RECONCILE_SQL),
+    (A.split_adjusted_history_job, A.SPLIT_ADJUSTED_HISTORY_SQL),
 ]
 
 

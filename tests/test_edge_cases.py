@@ -207,3 +207,19 @@ def test_late_polls_are_those_fetched_on_a_later_utc_day(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r["s"] for r in kept] == [int(dt.datetime(2024, 1, 2, 23, 59, tzinfo=UTC).timestamp())]
+
+
+def test_split_factors_multiply_later_splits_only(spark):
+    rows = [
+        _bar("A", dt.datetime(2021, 3, 1), volume=100, close=40.0),
+        _bar("A", dt.datetime(2021, 3, 2), volume=100, close=40.0, splits=2.0),
+        _bar("A", dt.datetime(2021, 3, 3), volume=200, close=20.0, splits=0.0),
+        _bar("A", dt.datetime(2021, 3, 4), volume=200, close=20.0, splits=0.5),
+        _bar("A", dt.datetime(2021, 3, 5), volume=100, close=40.0),
+    ]
+    got = {r["date"].day: (r["split_factor"], r["split_adjusted_close"], r["split_adjusted_volume"])
+           for r in H.split_adjusted_history(_history(spark, rows)).collect()}
+    assert got[1] == pytest.approx((1.0, 40.0, 100.0))
+    assert got[2] == pytest.approx((0.5, 80.0, 50.0))
+    assert got[3] == pytest.approx((0.5, 40.0, 100.0))
+    assert got[5] == pytest.approx((1.0, 40.0, 100.0))

@@ -24,6 +24,7 @@ CASES = [
     (P.date_range_filter_job, P.DATE_RANGE_FILTER_SQL),
     (P.sector_filter_job, P.SECTOR_FILTER_SQL),
     (P.sector_quote_filter_job, P.SECTOR_QUOTE_FILTER_SQL),
+    (P.sector_daily_summary_job, P.SECTOR_DAILY_SUMMARY_SQL),
 ]
 
 
