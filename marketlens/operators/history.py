@@ -245,11 +245,13 @@ def split_adjusted_history(history: DataFrame) -> DataFrame:
     later sessions (a 2-for-1 split halves earlier prices and doubles
     earlier volumes; a reverse split does the opposite). The product is a
     running sum of logarithms over the ticker's sessions, a window over at
-    most one row per calendar day.
+    most one row per calendar day. The window runs newest first with a frame
+    that ends one row before the current one, so Spark extends one running
+    sum instead of summing the whole tail again for every row.
     """
     days = resolve_stored(history, normalize=True).select("ticker", "date", "close", "volume", "stock_splits")
     log_ratio = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
-    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.exp(F.coalesce(F.sum(log_ratio).over(later), F.lit(0.0)))
     adjusted = days.withColumn("split_factor", factor)
     return adjusted.select(
