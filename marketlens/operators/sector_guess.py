@@ -16,7 +16,9 @@ strength, each step learned from tickers whose sector is known:
 Every step is an aggregation or an equi-join. The label tables hold one row
 per sector spelling; Spark's size checks decide whether to broadcast them.
 Only the sector centroids (one row per directory sector) are collected, to
-build the distance expressions.
+build the distance expressions. The per-ticker feature table is checkpointed
+to the session's shared checkpoint folder, so its scan of history and feed
+runs once.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.bars import ticker
 from marketlens.operators.feed import latest_feed_bars
 from marketlens.operators.history import resolve_stored
+from marketlens.session import checkpoint_root
 
 FEATURES = ["log_volume", "volatility", "dividend_frequency", "log_price"]
 
@@ -149,8 +152,12 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
         .agg(F.max(F.struct("n", "dir_label")).alias("b"), F.sum("n").alias("total"))
         .select("industry", F.col("b.dir_label").alias("ind_label"), (F.col("b.n") / F.col("total")).alias("ind_conf"))
     )
+    # One row per ticker, read by three jobs (scaling statistics, centroids
+    # and the result): written once under the shared checkpoint folder.
+    checkpoint_root(history.sparkSession)
+    features = trading_features(history, feed).checkpoint()
     profile = _nearest_centroid(
-        trading_features(history, feed),
+        features,
         known.select("ticker", F.col("dir_label").alias("label")),
     ).select("ticker", F.col("label").alias("prof_label"), F.col("confidence").alias("prof_conf"))
 
