@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approx, feed, history, panels, requests, sector_guess
+from marketlens.operators import approx, feed, history, load_audit, panels, requests, sector_guess
 from marketlens.sources.tables import BarTables
 
 
@@ -172,6 +172,12 @@ def split_adjusted_history_job(spark, root) -> DataFrame:
     return history.split_adjusted_history(_t(spark, root).history)
 
 
+def load_run_audit_job(spark, root) -> DataFrame:
+    """Per loader run: rows delivered, accepted and rejected, and new sessions."""
+    t = _t(spark, root)
+    return load_audit.load_run_audit(t.load_requests, t.feed, t.panels, t.history)
+
+
 def missing_sector_guess_job(spark, root) -> DataFrame:
     """Proposed sectors for tickers stored or fetched without one."""
     t = _t(spark, root)
@@ -471,3 +477,29 @@ SELECT ticker AS quote, date, close, split_factor, close / split_factor AS split
        volume * split_factor AS split_adjusted_volume
 FROM f
 """
+
+LOAD_RUN_AUDIT_SQL = f"""
+WITH d AS (SELECT request_id, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date,
+                  {FEED_VALID_SQL} AS ok
+           FROM bar_feed
+           UNION ALL
+           SELECT request_id, upper(trim(quote)), date, {FEED_VALID_SQL}
+           FROM ({PANEL_ELEMENTS_SQL}) WHERE NOT gap),
+s AS (SELECT DISTINCT upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date FROM bar_history),
+k AS (SELECT request_id, ticker, date, count(*) AS received, count(*) FILTER (WHERE ok) AS accepted
+      FROM d GROUP BY request_id, ticker, date),
+r AS (SELECT k.request_id, sum(received) AS received, sum(accepted) AS accepted,
+             count(*) FILTER (WHERE accepted > 0) AS sessions,
+             count(*) FILTER (WHERE accepted > 0 AND s.ticker IS NULL) AS new_sessions,
+             min(k.date) FILTER (WHERE accepted > 0) AS first_date,
+             max(k.date) FILTER (WHERE accepted > 0) AS last_date
+      FROM k LEFT JOIN s ON s.ticker = k.ticker AND s.date = k.date
+      GROUP BY k.request_id)
+SELECT l.request_id, l.fetch_kind, coalesce(l.period IN ('max', '1d'), false) AS period_ok,
+       CAST(coalesce(r.received, 0) AS BIGINT) AS rows_received,
+       CAST(coalesce(r.accepted, 0) AS BIGINT) AS rows_accepted,
+       CAST(coalesce(r.received, 0) - coalesce(r.accepted, 0) AS BIGINT) AS rows_rejected,
+       coalesce(r.sessions, 0) AS sessions, coalesce(r.new_sessions, 0) AS new_sessions,
+       r.first_date, r.last_date
+FROM load_requests l LEFT JOIN r ON r.request_id = l.request_id
+"""

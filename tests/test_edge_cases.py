@@ -223,3 +223,52 @@ def test_split_factors_multiply_later_splits_only(spark):
     assert got[2] == pytest.approx((0.5, 80.0, 50.0))
     assert got[3] == pytest.approx((0.5, 40.0, 100.0))
     assert got[5] == pytest.approx((1.0, 40.0, 100.0))
+
+
+def test_load_run_audit_counts_deliveries_rejects_and_new_sessions(spark):
+    from marketlens.operators.load_audit import load_run_audit
+    from marketlens.schema import PANEL_SCHEMA
+
+    at = dt.datetime(2024, 1, 5, 12, tzinfo=UTC)
+    d1, d2, d3 = (dt.datetime(2024, 1, d) for d in (2, 3, 4))
+    requests = spark.createDataFrame(
+        [
+            (1, at, "history", "AA, bb", "max", None),
+            (2, at, "panel", "AA,CC", "1d", "snap_"),
+            (3, at, "poll", "AA", "1d", None),
+            (4, at, "history", "AA", "5d", None),
+        ],
+        "request_id bigint, requested_at timestamp, fetch_kind string, tickers_text string, "
+        "period string, snapshot_prefix string",
+    )
+    feed = spark.createDataFrame(
+        [
+            _fetch(1, at, " aa", d1),
+            _fetch(1, at, "AA", d1),
+            _fetch(1, at, "AA", d2),
+            _fetch(1, at, "AA", d3, price=NAN),
+            _fetch(1, at, "bb", d2, volume=12.5),
+        ],
+        FEED_SCHEMA,
+    )
+    panels = spark.createDataFrame(
+        [
+            (2, d2, [("AA", 1.0, 1.0, 1.0, 1.0, 1.0, 10.0), ("CC", NAN, NAN, NAN, NAN, NAN, NAN)]),
+            (2, d3, [("AA", 1.0, 1.0, 1.0, 1.0, 1.0, 10.0), ("CC", None, 1.0, 1.0, 1.0, 1.0, 5.0)]),
+        ],
+        PANEL_SCHEMA,
+    )
+    history = _history(spark, [_bar("aa ", dt.datetime(2024, 1, 2, 5, 0))])
+    got = {r["request_id"]: r.asDict() for r in load_run_audit(requests, feed, panels, history).collect()}
+    assert {k: (v["rows_received"], v["rows_accepted"], v["rows_rejected"]) for k, v in got.items()} == {
+        1: (5, 3, 2),
+        2: (3, 2, 1),
+        3: (0, 0, 0),
+        4: (0, 0, 0),
+    }
+    assert (got[1]["sessions"], got[1]["new_sessions"]) == (2, 1)
+    assert (got[1]["first_date"], got[1]["last_date"]) == (d1.date(), d2.date())
+    assert (got[2]["sessions"], got[2]["new_sessions"]) == (2, 2)
+    assert (got[2]["first_date"], got[2]["last_date"]) == (d2.date(), d3.date())
+    assert got[3]["first_date"] is None and got[3]["period_ok"] is True
+    assert got[4]["period_ok"] is False
