@@ -28,6 +28,7 @@ from marketlens.schema import FEED_SCHEMA, HISTORY_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.tables import BarTables
 from marketlens.streaming.merge_table import (
+    DEFAULT_COMPACT_EVERY,
     read_landed_stream,
     read_partials,
     run_merge_stream,
@@ -95,14 +96,21 @@ def start_latest_bar_table(
     *,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ):
-    """Start the stream that keeps the latest-bar table of landed feed files."""
+    """Start the stream that keeps the latest-bar table of landed feed files.
+    The table is layered (see :mod:`marketlens.streaming.merge_table`); the
+    quarantine keeps every batch's rejects."""
     stream = read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
     return run_merge_stream(
         stream,
-        {"table": (table, latest_bar_partial), "quarantine": (quarantine, rejects_partial)},
+        {
+            "table": (table, latest_bar_partial, merge_latest_bars),
+            "quarantine": (quarantine, rejects_partial),
+        },
         checkpoint,
         available_now=available_now,
+        compact_every=compact_every,
     )
 
 
@@ -152,11 +160,14 @@ def session_close_partial(poll_requests: DataFrame):
     return reduce
 
 
+def combine_session_close(parts: DataFrame) -> DataFrame:
+    """Fold session-close partials into one partial of the same shape."""
+    return parts.groupBy("quote", "date").agg(F.max("p").alias("p"), F.sum("polls").alias("polls"))
+
+
 def merge_session_close(parts: DataFrame) -> DataFrame:
     """Merge session-close partials: latest poll per session, polls summed."""
-    agg = parts.groupBy("quote", "date").agg(
-        F.max("p").alias("p"), F.sum("polls").alias("polls")
-    )
+    agg = combine_session_close(parts)
     return agg.select(
         "quote", "date", *[F.col("p._" + c).alias(c) for c in _CLOSE_PAYLOAD], "polls"
     )
@@ -183,11 +194,17 @@ def start_session_close(
     checkpoint: str,
     *,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ):
     """Start the session-close stream over landed feed files."""
     polls = load_requests.where(F.col("fetch_kind") == "poll").select("request_id")
     stream = read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    return run_merge_stream(stream, {"table": (table, session_close_partial(polls))}, checkpoint)
+    return run_merge_stream(
+        stream,
+        {"table": (table, session_close_partial(polls), combine_session_close)},
+        checkpoint,
+        compact_every=compact_every,
+    )
 
 
 def start_session_close_board(
@@ -272,13 +289,18 @@ def request_audit_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_request_audit(parts: DataFrame) -> DataFrame:
-    """Merge request-audit partials into one row per request."""
-    per_ticker = parts.groupBy("request_id", "ticker").agg(
+def combine_request_audit(parts: DataFrame) -> DataFrame:
+    """Fold request-audit partials into one partial of the same shape."""
+    return parts.groupBy("request_id", "ticker").agg(
         F.sum("rows").alias("rows"),
         F.sum("rejected").alias("rejected"),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
+
+
+def merge_request_audit(parts: DataFrame) -> DataFrame:
+    """Merge request-audit partials into one row per request."""
+    per_ticker = combine_request_audit(parts)
     return per_ticker.groupBy("request_id").agg(
         F.sum("rows").alias("rows"),
         F.sum("rejected").alias("rejected"),
@@ -294,7 +316,9 @@ def stream_request_audit_job(spark, root) -> DataFrame:
     stream = read_landed_stream(
         spark, os.path.join(root, "bar_feed.parquet"), FEED_SCHEMA, DEFAULT_FILES_PER_TRIGGER
     )
-    run_merge_stream(stream, {"audit": (table, request_audit_partial)}, os.path.join(base, "checkpoint")).awaitTermination()
+    run_merge_stream(
+        stream, {"audit": (table, request_audit_partial, combine_request_audit)}, os.path.join(base, "checkpoint")
+    ).awaitTermination()
     return merge_request_audit(read_partials(spark, table))
 
 
@@ -306,9 +330,14 @@ def sector_parts_partial(batch: DataFrame) -> DataFrame:
     return batch.groupBy("sector").agg(*measure_parts())
 
 
+def combine_sector_parts(parts: DataFrame) -> DataFrame:
+    """Fold sector-summary partials into one partial of the same shape."""
+    return parts.groupBy("sector").agg(*merged_parts())
+
+
 def merge_sector_summary(parts: DataFrame) -> DataFrame:
     """Six measures per sector from any number of batch partials."""
-    return parts.groupBy("sector").agg(*merged_parts()).select("sector", *measures_from_parts())
+    return combine_sector_parts(parts).select("sector", *measures_from_parts())
 
 
 def stream_sector_summary_job(spark, root) -> DataFrame:
@@ -318,7 +347,9 @@ def stream_sector_summary_job(spark, root) -> DataFrame:
     stream = read_landed_stream(
         spark, os.path.join(root, "bar_history.parquet"), HISTORY_SCHEMA, DEFAULT_FILES_PER_TRIGGER
     )
-    run_merge_stream(stream, {"parts": (table, sector_parts_partial)}, os.path.join(base, "checkpoint")).awaitTermination()
+    run_merge_stream(
+        stream, {"parts": (table, sector_parts_partial, combine_sector_parts)}, os.path.join(base, "checkpoint")
+    ).awaitTermination()
     return merge_sector_summary(read_partials(spark, table))
 
 

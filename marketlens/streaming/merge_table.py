@@ -18,6 +18,18 @@ Why this shape:
   shared store, not a state store in executor memory; a history that
   revises rows 25 years after their session needs no watermark to stay
   bounded in memory.
+
+Tables given a *combine* step (partials to one partial of the same shape)
+are kept in layers so that reads stay bounded on a stream that runs for
+years. Batch ``n`` belongs to layer ``b = n - n % every`` and is written to
+``<table>/base=<b>/batch_id=<n>``. The first batch of a layer (``n == b``,
+``b > 0``) folds every partial of the previous layer into its own before
+writing, so the newest layer holds the whole table in at most ``every``
+partials, and readers read only that layer. Layer membership depends only
+on the batch id, so a replayed batch rewrites exactly the folder it wrote
+before, and the layer it folds in was complete before it started (batches
+commit in order). ``every`` must stay the same for the life of a table.
+Older layers are left in place for the store's retention policy.
 """
 
 from __future__ import annotations
@@ -33,9 +45,7 @@ Reducer = Callable[[DataFrame], DataFrame]
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
@@ -57,31 +67,97 @@ def read_landed_stream(
     return reader.parquet(path)
 
 
+# Batches per layer of a layered merge table, when not given.
+DEFAULT_COMPACT_EVERY = 100
+
+_SUCCESS_MARKER = "_SUCCESS"
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch's partial result, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
 
+def layer_of(batch_id: int, every: int) -> int:
+    """The layer a batch belongs to: its id rounded down to ``every``."""
+    return batch_id - batch_id % every
+
+
+def _layer_path(table: str, layer: int) -> str:
+    return os.path.join(table, f"base={layer}")
+
+
+def write_layered_batch(
+    part: DataFrame, table: str, batch_id: int, combine: Reducer, every: int
+) -> None:
+    """Write one batch's partial to its layer, replacing an earlier attempt.
+
+    The first batch of a layer first folds the previous layer's partials
+    into its own with ``combine``.
+    """
+    layer = layer_of(batch_id, every)
+    if batch_id == layer and layer > 0:
+        earlier = part.sparkSession.read.parquet(_layer_path(table, layer - every)).drop("batch_id")
+        part = combine(earlier.unionByName(part))
+    part.write.mode("overwrite").parquet(os.path.join(_layer_path(table, layer), f"batch_id={batch_id}"))
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_layer(spark: SparkSession, table: str) -> int | None:
+    """The newest complete layer of a layered table, or None for a table
+    written batch by batch without layers. A layer counts once the write
+    of its first batch has committed (its success marker exists); before
+    any has, the first layer is read."""
+    hpath, fs = _hadoop_fs(spark, table)
+    if not fs.exists(hpath):
+        return None
+    layers = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("base=") and name[5:].isdigit():
+            layers.append(int(name[5:]))
+    for layer in sorted(layers, reverse=True):
+        marker = os.path.join(_layer_path(table, layer), f"batch_id={layer}", _SUCCESS_MARKER)
+        if fs.exists(_hadoop_fs(spark, marker)[0]):
+            return layer
+    return min(layers) if layers else None
+
+
 def run_merge_stream(
     stream: DataFrame,
-    outputs: dict[str, tuple[str, Reducer]],
+    outputs: dict[str, tuple],
     checkpoint: str,
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start a stream whose micro-batches feed one or more merge tables.
 
-    ``outputs`` maps a name to ``(table path, partial reducer)``. The batch
-    is persisted while its partials are written so the source files are
-    read once per batch.
+    ``outputs`` maps a name to ``(table path, partial reducer)`` or
+    ``(table path, partial reducer, combine)``. Tables with a combine step
+    are layered, folding ``compact_every`` batches at a time; the others
+    keep one partial per batch. The batch is persisted while its partials
+    are written so the source files are read once per batch.
     """
+    if compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for path, reduce in outputs.values():
-                write_batch(reduce(batch), path, batch_id)
+            for spec in outputs.values():
+                path, reduce = spec[0], spec[1]
+                combine = spec[2] if len(spec) > 2 else None
+                if combine is None:
+                    write_batch(reduce(batch), path, batch_id)
+                else:
+                    write_layered_batch(reduce(batch), path, batch_id, combine, compact_every)
         finally:
             batch.unpersist()
 
@@ -94,5 +170,9 @@ def run_merge_stream(
 
 
 def read_partials(spark: SparkSession, table: str) -> DataFrame:
-    """All batch partials of a merge table (without the batch id)."""
-    return spark.read.parquet(table).drop("batch_id")
+    """The batch partials that make up a merge table (without the batch
+    id): those of its newest layer when layered, else all of them."""
+    layer = latest_layer(spark, table)
+    if layer is None:
+        return spark.read.parquet(table).drop("batch_id")
+    return spark.read.parquet(_layer_path(table, layer)).drop("batch_id")

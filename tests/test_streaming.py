@@ -132,3 +132,38 @@ def test_closed_only_keeps_sessions_before_the_last_one(spark):
     closed = J.read_session_close(spark, os.path.join(base, "t"), closed_only=True)
     last = max(r["date"] for r in every.collect())
     assert closed.count() == every.where(every["date"] < last).count() > 0
+
+
+def test_layered_table_reads_the_same_and_stays_bounded(spark, scratch_dir, landed_feed):
+    from marketlens.streaming.merge_table import latest_layer
+
+    feed, src, files = landed_feed
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    quarantine, cp = os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "cp")
+    for chunk in (files[:3], files[3:]):
+        _land(src, chunk, landing)
+        J.start_latest_bar_table(
+            spark, landing, table, quarantine, cp, max_files_per_trigger=1, compact_every=2
+        ).awaitTermination()
+    assert latest_layer(spark, table) == 4
+    assert sorted(os.listdir(os.path.join(table, "base=4"))) == ["batch_id=4", "batch_id=5"]
+    got = J.read_latest_bar_table(spark, table)
+    want = latest_feed_bars(feed)
+    assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
+
+
+def test_layered_counts_are_not_doubled(spark, scratch_dir, landed_feed):
+    feed, src, files = landed_feed
+    landing = os.path.join(scratch_dir, "landing")
+    _land(src, files, landing)
+    table = os.path.join(scratch_dir, "audit")
+    stream = J.read_landed_stream(spark, landing, J.FEED_SCHEMA, 1)
+    J.run_merge_stream(
+        stream,
+        {"audit": (table, J.request_audit_partial, J.combine_request_audit)},
+        os.path.join(scratch_dir, "cp"),
+        compact_every=3,
+    ).awaitTermination()
+    got = J.merge_request_audit(J.read_partials(spark, table))
+    want = J.merge_request_audit(J.request_audit_partial(feed))
+    assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
