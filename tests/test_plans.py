@@ -1,5 +1,7 @@
 """Plan properties that matter at scale, checked on the executed plans."""
 
+import re
+
 import pytest
 from conftest import tables_dir
 
@@ -50,3 +52,18 @@ def test_directory_lookup_is_broadcast(spark):
 def test_history_scan_pushes_the_ticker(spark):
     plan = plan_of(scans.history_scan_job(spark, tables_dir()))
     assert "PushedFilters: [IsNotNull(quote), EqualTo(quote,FYYB)]" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [audits.report_request_batch_job, audits.report_request_drill_job],
+    ids=["batch", "drill"],
+)
+def test_request_reports_reduce_bars_before_the_join(spark, job):
+    plan = plan_of(job(spark, tables_dir("sf0.01")))
+    join = re.search(r"\w*Join \[", plan)
+    assert join is not None
+    below = plan[join.start():]
+    # Bars reach the join as partial measures per key and session date.
+    assert "partial_count(stock_splits" in below
+    assert "partial_avg(" not in plan
