@@ -15,14 +15,16 @@ strength, each step learned from tickers whose sector is known:
 
 Every step is an aggregation or an equi-join. The label tables hold one row
 per sector spelling; Spark's size checks decide whether to broadcast them.
-Only the sector centroids (one row per directory sector) are collected, to
-build the distance expressions. The per-ticker feature table is checkpointed
+Only per-sector sums (one row per directory sector) are collected, to
+build the scaling and distance expressions. The per-ticker feature table is checkpointed
 to the session's shared checkpoint folder, so its scan of history and feed
 runs once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,27 +93,49 @@ def trading_features(history: DataFrame, feed: DataFrame | None = None) -> DataF
 def _nearest_centroid(features: DataFrame, known: DataFrame) -> DataFrame:
     """Nearest standardised sector centroid for every ticker in ``features``.
 
-    Centroids (one row per sector) are collected to build the distance
-    expressions; their number is bounded by the sector vocabulary.
+    One aggregation per sector (row count, and per feature the count, sum
+    and sum of squares of its values) is collected: one row per directory
+    sector, bounded by the sector vocabulary. The global mean and sample
+    standard deviation used for scaling, and every centroid, follow from
+    those sums on the driver, so the training set is read by a single job.
+    A missing feature value counts as the mean, that is as zero once scaled.
     """
     train = features.join(known, "ticker")
-    stats = train.agg(
-        *[F.avg(f).alias("m_" + f) for f in FEATURES], *[F.stddev(f).alias("s_" + f) for f in FEATURES]
-    ).first()
-    if stats is None or stats["m_" + FEATURES[0]] is None:
+    per_label = train.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(f).alias("c_" + f) for f in FEATURES],
+        *[F.sum(f).alias("s_" + f) for f in FEATURES],
+        *[F.sum(F.col(f) * F.col(f)).alias("q_" + f) for f in FEATURES],
+    ).collect()
+    count = {f: sum(r["c_" + f] for r in per_label) for f in FEATURES}
+    if not per_label or count[FEATURES[0]] == 0:
         return features.select("ticker", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("confidence"))
+    mean, sd = {}, {}
+    for f in FEATURES:
+        c = count[f]
+        total = sum(r["s_" + f] or 0.0 for r in per_label)
+        mean[f] = total / c if c else 0.0
+        if c > 1:
+            squares = sum(r["q_" + f] or 0.0 for r in per_label)
+            var = max(squares - c * mean[f] ** 2, 0.0) / (c - 1)
+            sd[f] = math.sqrt(var) or 1.0
+        else:
+            sd[f] = 1.0
+
+    def z(f):
+        if not count[f]:
+            return F.lit(0.0)
+        return (F.coalesce(F.col(f), F.lit(mean[f])) - F.lit(mean[f])) / F.lit(sd[f])
+
+    def centroid(r, f):
+        filled = ((r["s_" + f] or 0.0) + mean[f] * (r["n"] - r["c_" + f])) / r["n"]
+        return (filled - mean[f]) / sd[f]
 
-    def z(c):
-        sd = stats["s_" + c] or 1.0
-        return (F.coalesce(F.col(c), F.lit(stats["m_" + c])) - F.lit(stats["m_" + c])) / F.lit(sd)
-
-    scaled_train = train.select("label", *[z(f).alias(f) for f in FEATURES])
-    centroids = scaled_train.groupBy("label").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
     scaled = features.select("ticker", *[z(f).alias(f) for f in FEATURES])
     dists = []
-    for c in centroids:
-        d = sum((F.col(f) - F.lit(c[f])) ** 2 for f in FEATURES)
-        dists.append(F.struct(d.alias("d"), F.lit(c["label"]).alias("label")))
+    for r in per_label:
+        d = sum((F.col(f) - F.lit(centroid(r, f))) ** 2 for f in FEATURES)
+        dists.append(F.struct(d.alias("d"), F.lit(r["label"]).alias("label")))
     ranked = F.array_sort(F.array(*dists))
     best, second = ranked[0], ranked[1] if len(dists) > 1 else ranked[0]
     margin = F.when(second["d"] > 0, 1 - best["d"] / second["d"]).otherwise(F.lit(0.0))
