@@ -262,3 +262,48 @@ def split_adjusted_history(history: DataFrame) -> DataFrame:
         (F.col("close") / F.col("split_factor")).alias("split_adjusted_close"),
         (F.col("volume") * F.col("split_factor")).alias("split_adjusted_volume"),
     )
+
+
+def monthly_bars(history: DataFrame) -> DataFrame:
+    """Each ticker's resolved daily bars resampled to calendar months.
+
+    Per (ticker, month): the first and last session, the number of
+    sessions, the open of the first session, the highest high, the lowest
+    low, the close of the last session, total volume and dividends, and the
+    month's split factor (the product of its split ratios, 1 without one).
+
+    Days are resolved first (one row per ticker and session), so repeated
+    appends count once. The first open and last close are ``min_by`` and
+    ``max_by`` on the session date (dates are distinct within a month once
+    resolved): fixed-width buffers that, like the sums, combine map-side in
+    a hash aggregate, so a ticker holding most rows shuffles a handful of
+    partial rows per month and no window runs over its history.
+    """
+    days = resolve_stored(history, normalize=True)
+    log_ratio = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
+    months = days.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.min_by("open", "date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("dividends").alias("dividends"),
+        F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("split_factor"),
+    )
+    return months.select(
+        F.col("ticker").alias("quote"),
+        "month",
+        "first_date",
+        "last_date",
+        "sessions",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        "dividends",
+        "split_factor",
+    )

@@ -172,6 +172,11 @@ def split_adjusted_history_job(spark, root) -> DataFrame:
     return history.split_adjusted_history(_t(spark, root).history)
 
 
+def monthly_bars_job(spark, root) -> DataFrame:
+    """Resolved daily bars of every ticker resampled to calendar months."""
+    return history.monthly_bars(_t(spark, root).history)
+
+
 def load_run_audit_job(spark, root) -> DataFrame:
     """Per loader run: rows delivered, accepted and rejected, and new sessions."""
     t = _t(spark, root)
@@ -478,6 +483,18 @@ SELECT ticker AS quote, date, close, split_factor, close / split_factor AS split
 FROM f
 """
 
+MONTHLY_BARS_SQL = f"""
+WITH h AS (SELECT *, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date FROM bar_history),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {RESOLVED_ORDER_SQL}) AS rn FROM h)
+SELECT ticker AS quote, CAST(date_trunc('month', date) AS DATE) AS month,
+       min(date) AS first_date, max(date) AS last_date, count(*) AS sessions,
+       arg_min(open, date) AS open, max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, sum(dividends) AS dividends,
+       exp(coalesce(sum(CASE WHEN stock_splits > 0 THEN ln(stock_splits) END), 0)) AS split_factor
+FROM r WHERE rn = 1
+GROUP BY ticker, date_trunc('month', date)
+"""
+
 LOAD_RUN_AUDIT_SQL = f"""
 WITH d AS (SELECT request_id, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date,
                   {FEED_VALID_SQL} AS ok

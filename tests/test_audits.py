@@ -33,6 +33,7 @@ CASES = [
     (A.report_request_rejects_job, A.REPORT_REQUEST_REJECTS_SQL),
     (A.feed_history_reconcile_job, A.FEED_HISTORY_RECONCILE_SQL),
     (A.split_adjusted_history_job, A.SPLIT_ADJUSTED_HISTORY_SQL),
+    (A.monthly_bars_job, A.MONTHLY_BARS_SQL),
     (A.load_run_audit_job, A.LOAD_RUN_AUDIT_SQL),
 ]
 

@@ -272,3 +272,36 @@ def test_load_run_audit_counts_deliveries_rejects_and_new_sessions(spark):
     assert (got[2]["first_date"], got[2]["last_date"]) == (d2.date(), d3.date())
     assert got[3]["first_date"] is None and got[3]["period_ok"] is True
     assert got[4]["period_ok"] is False
+
+
+def test_monthly_bars_resample_resolved_days(spark):
+    def day(quote, ts, o, h, lo, c, v, div=0.0, split=0.0):
+        return (quote, ts, "Technology", o, h, lo, c, c, v, div, split)
+
+    rows = [
+        day("A", dt.datetime(2021, 1, 29), 10.0, 12.0, 9.0, 11.0, 100),
+        # A revised copy of the same session with a lower volume loses.
+        day("A", dt.datetime(2021, 1, 29), 10.0, 50.0, 1.0, 99.0, 90),
+        day("A", dt.datetime(2021, 1, 28), 8.0, 9.0, 7.0, 8.5, 50, div=0.5, split=2.0),
+        day("A", dt.datetime(2021, 1, 28), 8.0, 9.0, 7.0, 8.5, 50, div=0.5, split=2.0),
+        day("A", dt.datetime(2021, 2, 1), 11.0, 13.0, 10.0, 12.0, None),
+        day("A", dt.datetime(2021, 2, 2), 12.0, 12.5, 11.0, 12.2, 70, split=0.5),
+        day(" a ", dt.datetime(2021, 2, 3), 12.2, 14.0, 12.0, 13.0, 30),
+    ]
+    got = {
+        r["month"]: r
+        for r in H.monthly_bars(_history(spark, rows)).collect()
+    }
+    assert set(got) == {dt.date(2021, 1, 1), dt.date(2021, 2, 1)}
+    jan, feb = got[dt.date(2021, 1, 1)], got[dt.date(2021, 2, 1)]
+    assert (jan["quote"], jan["first_date"], jan["last_date"], jan["sessions"]) == (
+        "A", dt.date(2021, 1, 28), dt.date(2021, 1, 29), 2
+    )
+    assert (jan["open"], jan["high"], jan["low"], jan["close"], jan["volume"]) == (8.0, 12.0, 7.0, 11.0, 150)
+    assert jan["dividends"] == pytest.approx(0.5)
+    assert jan["split_factor"] == pytest.approx(2.0)
+    assert (feb["first_date"], feb["last_date"], feb["sessions"]) == (
+        dt.date(2021, 2, 1), dt.date(2021, 2, 3), 3
+    )
+    assert (feb["open"], feb["high"], feb["low"], feb["close"], feb["volume"]) == (11.0, 14.0, 10.0, 13.0, 100)
+    assert feb["split_factor"] == pytest.approx(0.5)
