@@ -1,5 +1,6 @@
 """Properties checked against plain-Python brute force on generated rows."""
 
+import datetime as dt
 import math
 import random
 from collections import defaultdict
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.operators.feed import conform, latest_feed_bars
+from marketlens.operators.history import monthly_bars
 from marketlens.operators.latest import pick_by_order
 from marketlens.operators.panels import panel_to_long
 from marketlens.operators.reports import quote_summary, sector_drill, sector_rollup, sector_summary
@@ -165,3 +167,51 @@ def test_reshaping_undoes_pivoting(spark):
     )
     back = panel_to_long(wide)
     assert_same_rows(bars.columns, [tuple(r) for r in bars.collect()], back.columns, [tuple(r) for r in back.collect()])
+
+
+price = st.sampled_from([1.0, 2.5, 10.0, 10.25, 99.0])
+day_row = st.tuples(
+    st.sampled_from(["AA", "BB"]),
+    st.integers(min_value=0, max_value=70),
+    price,
+    price,
+    price,
+    price,
+    maybe_long,
+    maybe_float,
+    maybe_float,
+)
+
+
+@SETTINGS
+@given(
+    st.lists(day_row, max_size=25, unique_by=lambda r: (r[0], r[1])),
+    st.lists(st.integers(min_value=0, max_value=24), max_size=6),
+)
+def test_monthly_bars_equal_brute_force(spark, days, copies):
+    start = dt.date(2021, 1, 20)
+    data = [
+        (q, dt.datetime.combine(start + dt.timedelta(days=d), dt.time(16)), "Technology",
+         o, h, lo, c, c, v, div, split)
+        for q, d, o, h, lo, c, v, div, split in days
+    ]
+    data += [data[i] for i in copies if i < len(data)]
+    groups = defaultdict(list)
+    for q, d, *values in days:
+        day = start + dt.timedelta(days=d)
+        groups[(q, day.replace(day=1))].append((day, *values))
+    want = []
+    for (q, month), rows in groups.items():
+        rows.sort()
+        vols = [r[5] for r in rows if r[5] is not None]
+        divs = [r[6] for r in rows if r[6] is not None]
+        factor = math.prod(r[7] for r in rows if r[7] is not None and r[7] > 0)
+        want.append((
+            q, month, rows[0][0], rows[-1][0], len(rows), rows[0][1],
+            max(r[2] for r in rows), min(r[3] for r in rows), rows[-1][4],
+            sum(vols) if vols else None, sum(divs) if divs else None, float(factor),
+        ))
+    got = monthly_bars(spark.createDataFrame(data, HISTORY_SCHEMA))
+    cols = ["quote", "month", "first_date", "last_date", "sessions", "open", "high", "low",
+            "close", "volume", "dividends", "split_factor"]
+    assert_same_rows(got.columns, [tuple(r) for r in got.collect()], cols, want)
