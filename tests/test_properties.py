@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.feed import conform, latest_feed_bars
 from marketlens.operators.history import monthly_bars
+from marketlens.operators.requests import report_request_batch, report_request_drill
 from marketlens.operators.latest import pick_by_order
 from marketlens.operators.panels import panel_to_long
 from marketlens.operators.reports import quote_summary, sector_drill, sector_rollup, sector_summary
@@ -215,3 +216,66 @@ def test_monthly_bars_equal_brute_force(spark, days, copies):
     cols = ["quote", "month", "first_date", "last_date", "sessions", "open", "high", "low",
             "close", "volume", "dividends", "split_factor"]
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], cols, want)
+
+
+request_bar = st.tuples(
+    st.sampled_from(["AA", "BB"]),
+    st.sampled_from(["Tech", "Energy", None]),
+    st.integers(min_value=0, max_value=9),
+    maybe_long,
+    maybe_float,
+    maybe_float,
+)
+report_request = st.tuples(
+    st.integers(min_value=0, max_value=9),
+    st.integers(min_value=0, max_value=9),
+    st.lists(st.sampled_from(["Tech", "Energy", "Mining", None]), max_size=4),
+    st.sampled_from(["Tech", "Energy", None]),
+    st.sampled_from(["AA", "BB", None]),
+)
+
+
+@SETTINGS
+@given(st.lists(request_bar, max_size=25), st.lists(report_request, min_size=1, max_size=5))
+def test_request_reports_equal_brute_force(spark, bars, reqs):
+    start = dt.date(2021, 3, 1)
+    history = spark.createDataFrame(
+        [
+            (q, dt.datetime.combine(start + dt.timedelta(days=d), dt.time(12)), s,
+             1.0, 1.0, 1.0, 1.0, None, v, div, split)
+            for q, s, d, v, div, split in bars
+        ],
+        HISTORY_SCHEMA,
+    )
+    requests = spark.createDataFrame(
+        [
+            (i, str(start + dt.timedelta(days=a)), str(start + dt.timedelta(days=b)), sectors, ds, dq)
+            for i, (a, b, sectors, ds, dq) in enumerate(reqs)
+        ],
+        "report_id bigint, start_text string, end_text string, sectors array<string>, "
+        "drill_sector string, drill_quote string",
+    )
+    # Rows in the shape _six reads: (quote, sector, volume, dividends, splits).
+    def matching(a, b, sector, quote=None):
+        return [
+            (q, s, v, div, split)
+            for q, s, d, v, div, split in bars
+            if s == sector and a <= d <= b and (quote is None or q == quote)
+        ]
+
+    want_batch, want_drill = [], []
+    for i, (a, b, sectors, ds, dq) in enumerate(reqs):
+        if a > b:
+            continue
+        for sector in {x for x in sectors if x is not None}:
+            rows = matching(a, b, sector)
+            if rows:
+                want_batch.append((i, sector, *_six(rows)))
+        if ds is not None and dq is not None:
+            rows = matching(a, b, ds, dq)
+            if rows:
+                want_drill.append((i, dq, *_six(rows)))
+    got = report_request_batch(requests, history)
+    assert_same_rows(got.columns, [tuple(r) for r in got.collect()], got.columns, want_batch)
+    got = report_request_drill(requests, history)
+    assert_same_rows(got.columns, [tuple(r) for r in got.collect()], got.columns, want_drill)
