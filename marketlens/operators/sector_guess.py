@@ -16,9 +16,9 @@ strength, each step learned from tickers whose sector is known:
 Every step is an aggregation or an equi-join. The label tables hold one row
 per sector spelling; Spark's size checks decide whether to broadcast them.
 Only per-sector sums (one row per directory sector) are collected, to
-build the scaling and distance expressions. The per-ticker feature table is checkpointed
-to the session's shared checkpoint folder, so its scan of history and feed
-runs once.
+build the scaling and distance expressions. The per-ticker feature table is
+checkpointed to the session's shared checkpoint folder, so its scan of
+history and feed runs once.
 """
 
 from __future__ import annotations
