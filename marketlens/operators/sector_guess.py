@@ -16,9 +16,10 @@ strength, each step learned from tickers whose sector is known:
 Every step is an aggregation or an equi-join. The label tables hold one row
 per sector spelling; Spark's size checks decide whether to broadcast them.
 Only per-sector sums (one row per directory sector) are collected, to
-build the scaling and distance expressions. The per-ticker feature table is
-checkpointed to the session's shared checkpoint folder, so its scan of
-history and feed runs once.
+build the scaling and distance expressions. Two small tables are
+checkpointed to the session's shared checkpoint folder: stored rows per
+(ticker, sector spelling) and the per-ticker trading features, so the bars
+are scanned twice in all rather than once per step.
 """
 
 from __future__ import annotations
@@ -36,6 +37,18 @@ from marketlens.session import checkpoint_root
 FEATURES = ["log_volume", "volatility", "dividend_frequency", "log_price"]
 
 
+def stored_sector_counts(history: DataFrame) -> DataFrame:
+    """Stored rows per (ticker, sector spelling), NULL sector included.
+
+    One scan of the history combined map-side; the result has one row per
+    ticker and spelling, so every later step reads this small table instead
+    of the bars.
+    """
+    return history.groupBy(ticker("quote").alias("ticker"), "sector").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def sector_labels(securities: DataFrame, history: DataFrame) -> DataFrame:
     """Map every seen sector spelling to one canonical label.
 
@@ -43,10 +56,14 @@ def sector_labels(securities: DataFrame, history: DataFrame) -> DataFrame:
     the label is the most common clean spelling (no surrounding spaces,
     not all lower case).
     """
-    seen = securities.select("sector").unionByName(history.select("sector")).where(
-        F.col("sector").isNotNull()
-    )
-    counted = seen.groupBy("sector").agg(F.count(F.lit(1)).alias("n"))
+    return _labels_from_counts(securities, stored_sector_counts(history))
+
+
+def _labels_from_counts(securities: DataFrame, stored: DataFrame) -> DataFrame:
+    seen = securities.select("sector", F.lit(1).cast("bigint").alias("n")).unionByName(
+        stored.select("sector", "n")
+    ).where(F.col("sector").isNotNull())
+    counted = seen.groupBy("sector").agg(F.sum("n").alias("n"))
     clean = (F.col("sector") == F.trim("sector")) & (F.col("sector") != F.lower("sector"))
     keyed = counted.withColumn("key", F.lower(F.trim("sector")))
     best = keyed.groupBy("key").agg(F.max(F.struct(clean.alias("c"), "n", "sector")).alias("b"))
@@ -146,12 +163,16 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
     """One row per ticker stored or fetched without a sector: its directory
     quote type (funds carry no provider sector), the proposed sector, the
     evidence used and a confidence in [0, 1]."""
-    labels = sector_labels(securities, history)
+    # Sector spellings per stored ticker, read by the label, candidate and
+    # history steps: written once under the shared checkpoint folder, so the
+    # bars are scanned once for all of them.
+    checkpoint_root(history.sparkSession)
+    stored = stored_sector_counts(history).checkpoint()
+    labels = _labels_from_counts(securities, stored)
     directory = _labelled(
         securities.select(ticker("quote").alias("ticker"), "sector", "industry", "quote_type"), labels
     ).select("ticker", F.col("label").alias("dir_label"), "industry", "quote_type")
 
-    stored = history.select(ticker("quote").alias("ticker"), "sector")
     stored_null = stored.where(F.col("sector").isNull()).select("ticker").distinct()
     fetched = feed.select(ticker("quote").alias("ticker")).distinct()
     fetched_unlabelled = fetched.join(
@@ -162,7 +183,7 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
     hist_label = (
         _labelled(stored.where(F.col("sector").isNotNull()), labels)
         .groupBy("ticker", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("ticker")
         .agg(F.max(F.struct("n", "label")).alias("b"), F.sum("n").alias("total"))
         .select("ticker", F.col("b.label").alias("hist_label"), (F.col("b.n") / F.col("total")).alias("hist_conf"))
@@ -176,9 +197,7 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
         .agg(F.max(F.struct("n", "dir_label")).alias("b"), F.sum("n").alias("total"))
         .select("industry", F.col("b.dir_label").alias("ind_label"), (F.col("b.n") / F.col("total")).alias("ind_conf"))
     )
-    # One row per ticker, read by three jobs (scaling statistics, centroids
-    # and the result): written once under the shared checkpoint folder.
-    checkpoint_root(history.sparkSession)
+    # One row per ticker, read by the centroid job and the result.
     features = trading_features(history, feed).checkpoint()
     profile = _nearest_centroid(
         features,
