@@ -26,6 +26,7 @@ from marketlens.functions.bars import (
 )
 from marketlens.operators.latest import pick_by_order
 from marketlens.schema import FEED_COLUMNS
+from marketlens.session import checkpoint_root
 
 # Order that decides which fetch of a (ticker, session) is the latest.
 FETCH_ORDER = ["fetched_at", "request_id", "trade_ts", "quote"]
@@ -187,10 +188,15 @@ def stale_tickers(feed: DataFrame, securities: DataFrame) -> DataFrame:
 
     Sessions are numbered on the calendar of valid feed dates (one row per
     day at most), so "sessions behind" is a difference of indexes.
+
+    The distinct valid (ticker, day) keys, bounded by tickers times days,
+    are checkpointed to the session's shared checkpoint folder and read for
+    both the last dates and the calendar, so the feed is scanned once.
     """
     from marketlens.operators.history import market_calendar
 
-    keys = valid_bars(feed).select("ticker", "date")
+    checkpoint_root(feed.sparkSession)
+    keys = valid_bars(feed).select("ticker", "date").distinct().checkpoint()
     last = keys.groupBy("ticker").agg(F.max("date").alias("last_date"))
     calendar = market_calendar(keys).withColumn(
         "n_sessions", F.max("idx").over(Window.partitionBy())
