@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import pieces, sharding, token_counts, warc
+from marketlens.llm import mixing, pieces, quality, sharding, token_counts, warc
 from marketlens.llm.staging import whole_text
 from marketlens.sources.tables import read_table, table_path
 
@@ -20,6 +20,25 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a mix of its sources, weighted by the root of their sizes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(docs).drop("text")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document's label is kept from learning: about one in five."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    scored = quality.with_scores(docs, quality.fit(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2048."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
