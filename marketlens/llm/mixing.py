@@ -69,7 +69,7 @@ def cycles(shares: dict, blocks: dict) -> list[tuple[int, int, int, dict]]:
 
 def mix_sources(
     docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
-    block_bytes: int = 1 << 20, cycle: int = 1000, part_rows: int = 50_000, seed: int = 0,
+    block_bytes: int = 1 << 20, cycle: int = 1000, part_rows: int = 2_000, seed: int = 0,
 ) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``, ``source``) in one mixed order.
 

@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from marketlens.llm.staging import whole_text, without
 
 MARK = "▁"
-UNIT = re.compile(f"{MARK}+[^{MARK}]*")
+RUNS = re.compile(f"{MARK}+[^{MARK}]*")
 BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -53,39 +53,42 @@ class Transducer:
                 self.spelled.append(piece.replace(MARK, " ").encode())
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("pieces of this model continue over spaces")
-        self.longest = max(map(len, self.ids))
+        self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p))}
         self.apart: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
 
-    def keeps_apart(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` ends with just these two pieces."""
-        found = self.apart.get((left, right))
-        if found is None:
-            parts, scores = [*left, *right], self.scores
-            while len(parts) > 1:
-                joined = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-                best = max(joined)
-                if best == -np.inf:
-                    break
-                at = joined.index(best)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            found = self.apart[left, right] = parts == [left, right]
-        return found
+    def keeps_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the joined pair ends with just these two pieces."""
+        parts, scores = [*"".join(pair)], self.scores
+        met = len(pair[0])  # characters before the seam
+        apart = "".join(pair) not in scores
+        while apart and len(parts) > 1:
+            joined = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(joined)
+            if best == -np.inf:
+                break
+            at = joined.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            before = sum(map(len, parts[:at]))
+            apart = not before < met < before + len(parts[at])
+        self.apart[pair] = apart = apart and len(parts) == 2
+        return apart
 
     def compose(self, unit: str) -> list[int]:
         """Ids on the shortest path through one unit."""
-        ids, n = self.ids, len(unit)
+        ids, prefixes, apart, n = self.ids, self.prefixes, self.apart, len(unit)
         ended: list[str | None] = [""] + [None] * n  # the piece that ends at each position
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                before = ended[start]
-                if before is None:
-                    continue
+        for start, before in enumerate(ended):
+            if before is None:
+                continue
+            for end in range(start + 1, n + 1):
                 piece = unit[start:end]
-                if piece not in ids and end - start > 1:
-                    continue
-                if not before or self.keeps_apart(before, piece):
-                    ended[end] = piece
+                if ended[end] is None and (piece in ids or end == start + 1):
+                    pair = before, piece
+                    fits = apart.get(pair)
+                    if fits or fits is None and (not before or self.keeps_apart(pair)):
+                        ended[end] = piece
+                if piece not in prefixes:
                     break
         path: list[int] = []
         while n:
@@ -98,9 +101,13 @@ class Transducer:
         """Ids of a whole text."""
         if not text:
             return np.empty(0, dtype=np.int32)
-        known, parts = self.units, UNIT.findall(MARK + text.replace(" ", MARK))
+        known = self.units  # by what follows the first mark
+        if "  " in text or MARK in text or text[0] == " ":
+            parts = [unit[1:] for unit in RUNS.findall(MARK + text.replace(" ", MARK))]
+        else:
+            parts = text.split(" ")
         for unit in set(parts).difference(known):
-            known[unit] = np.array(self.compose(unit), dtype=np.int32).tobytes()
+            known[unit] = np.array(self.compose(MARK + unit), dtype=np.int32).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
         if len(known) > held_units:
             known.clear()
