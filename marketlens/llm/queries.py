@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, pieces, quality, sharding, token_counts, warc
+from marketlens.llm import mixing, pieces, private_data, quality, sharding, token_counts, warc
 from marketlens.llm.staging import whole_text
 from marketlens.sources.tables import read_table, table_path
 
@@ -26,6 +26,18 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs).drop("text")
 
 
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, and the places of all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = private_data.find_private_data(docs, keep_text=False)
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, private_data.KINDS),
+        F.sha2(private_data.listed(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+        private_data.listed(F.col("spans")).alias("spans"),
+    )
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document's label is kept from learning: about one in five."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
