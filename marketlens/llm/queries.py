@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, pieces, private_data, quality, sharding, token_counts, warc
+from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality, sharding, token_counts, vectors, warc
 from marketlens.llm.staging import whole_text
 from marketlens.sources.tables import read_table, table_path
 
@@ -69,6 +69,11 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back through their index."""
     index = warc.write_archives(read_table(spark, folder, "pages"))
@@ -90,3 +95,9 @@ def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vectors.nearest_neighbours(table, table.where("vec_id % 20 = 0"))
