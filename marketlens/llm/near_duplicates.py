@@ -8,10 +8,12 @@ agree in a whole band of registers share a bucket and are then compared by their
 true shingle sets.
 
 Equal texts count as one. In a bucket everything is first compared with a leader
-and, where that fails, with a second one. Distances obey the triangle inequality,
-so of the remaining pairs only those whose distances to the leaders differ by
-little can still be similar; these are compared too. No link that a bucket
-offers is lost, and a group of many copies costs one comparison for each.
+and, where that fails, with a second one. The leader is the text that shares most
+places in buckets, which in a group of edited copies is the original. Pairs that
+these links already connect need no comparison. Distances obey the triangle
+inequality, so of the other pairs only those whose distances to the leaders
+differ by little can still be similar; those of them whose signatures agree well
+are compared too. Many copies cost one comparison each.
 """
 
 from __future__ import annotations
@@ -73,23 +75,26 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _bands(width: int, bands: int, rows: int):
-    @F.pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        out = []
+def _signed(width: int, bands: int, rows: int):
+    """Bucket keys of a text, and a byte of each register to estimate similarities."""
+    @F.pandas_udf("keys array<long>, marks array<tinyint>")
+    def signed(texts: pd.Series) -> pd.DataFrame:
+        keys, marks = [], []
         for words in texts:
             items, counts = np.unique(shingles(words, width), return_counts=True)
             if not len(items):
-                out.append(np.empty(0, np.int64))
+                keys.append(np.empty(0, np.int64))
+                marks.append(np.empty(0, np.int8))
                 continue
-            kept = signature(items, 1 + np.log(counts), bands * rows).reshape(bands, rows)
+            kept = signature(items, 1 + np.log(counts), bands * rows)
             key = np.arange(bands, dtype=np.uint64)
-            for r in range(rows):
-                key = mix(key + STEP + kept[:, r])
-            out.append(key.view(np.int64))
-        return pd.Series(out)
+            for row in kept.reshape(bands, rows).T:
+                key = mix(key + STEP + row)
+            keys.append(key.view(np.int64))
+            marks.append((kept & np.uint64(255)).astype(np.uint8).view(np.int8))
+        return pd.DataFrame({"keys": keys, "marks": marks})
 
-    return keys
+    return signed
 
 
 def _sets(width: int):
@@ -117,7 +122,11 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between the texts that share a bucket of ``members``."""
+    """Links ``a``, ``b`` between the texts that share a bucket of ``members``.
+
+    ``members`` has ``bucket``, ``node`` and ``shared``, the places that a node's
+    buckets have in all; ``sets`` has the ``marks`` and the distinct ``items`` of each node.
+    """
     def distances(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
         other = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
@@ -128,23 +137,25 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
 
     most, open_, found = 1 - threshold + 1e-9, members, []
     for turn in ("d1", "d2"):
-        leaders = open_.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+        first = F.max_by("node", F.struct("shared", "node")).alias("leader")
+        leaders = open_.groupBy("bucket").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
         led = open_.join(leaders, "bucket")
         compared = distances(led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")))
         found.append(compared.where(F.col("d") <= most).select("a", "b"))
         led = staged(
             led.join(compared, (led.node == compared.a) & (led.leader == compared.b), "left")
-            .select("bucket", "node", F.coalesce("d", F.lit(0.0)).alias(turn)), "led")
-        members = members.join(led, ["bucket", "node"], "left")
-        open_ = led.where(F.col(turn) > most).select("bucket", "node")
-    members = staged(members, "led-twice")
+            .select("bucket", "node", "shared", F.coalesce("d", F.lit(0.0)).alias(turn)), "led")
+        members = members.join(led.drop("shared"), ["bucket", "node"], "left")
+        open_ = led.where(F.col(turn) > most).drop(turn)
+    groups = connected(reduce(DataFrame.union, found))
+    members = staged(members.join(groups, "node", "left").join(sets.select("node", "marks"), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
 
     rest = members.where((F.col("d1") > most)).alias("x")
     fits = lambda d: F.coalesce(F.abs(F.col(f"x.{d}") - F.col(f"y.{d}")) <= most, F.lit(True))
-    settled = F.coalesce((F.col("x.d2") <= most) & (F.col("y.d2") <= most) | (F.col("x.d2") == 0) & F.col("y.d2").isNotNull()
-                         | (F.col("y.d2") == 0), F.lit(False)) | (F.col("y.d1") == 0)
-    pairs = rest.join(members.alias("y"), F.col("x.bucket") == F.col("y.bucket")).where(
-        (F.col("x.node") != F.col("y.node")) & fits("d1") & fits("d2") & ~settled)
+    agreeing = F.aggregate(F.zip_with("x.marks", "y.marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, i: n + i)
+    pairs = rest.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
+                      & (F.col("y.d1") > 0) & fits("d1") & fits("d2")
+                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")))
     compared = distances(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     found.append(compared.where(F.col("d") <= most).select("a", "b"))
     return reduce(DataFrame.union, found)
@@ -164,18 +175,20 @@ def near_duplicate_classes(
     """
     text = whole_text()
     signed = staged(
-        docs.select("doc_id", F.md5(text.cast("binary")).alias("node"), _bands(width, bands, rows)(word_hashes(text)).alias("keys")),
-        "signatures")
+        docs.select("doc_id", F.md5(text.cast("binary")).alias("node"), _signed(width, bands, rows)(word_hashes(text)).alias("_s"))
+        .select("doc_id", "node", "_s.keys", "_s.marks"), "signatures")
     buckets = signed.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = staged(buckets.join(shared, "bucket").select("bucket", "node"), "buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    full = staged(buckets.join(sizes, "bucket"), "buckets")
+    members = full.select("bucket", "node").join(full.groupBy("node").agg(F.sum("n").alias("shared")), "node")
 
-    wanted = members.select("node").distinct()
-    kept = signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = full.select("node").distinct()
+    kept = signed.join(wanted, "node").groupBy("node").agg(
+        F.min("doc_id").alias("_kept"), F.first("marks").alias("marks")).withColumnRenamed("node", "_node")
     texts = docs.select("doc_id", text.alias("text")).withColumn("node", F.md5(F.col("text").cast("binary")))
-    alike = texts.doc_id.eqNullSafe(kept.doc_id) & (texts.node == kept.node)
+    alike = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("node") == F.col("_node"))
     sets = staged(
-        texts.join(kept, alike, "left_semi").select("node", _sets(width)(word_hashes(F.col("text"))).alias("items"))
+        texts.join(kept, alike).select("node", "marks", _sets(width)(word_hashes(F.col("text"))).alias("items"))
         .dropDuplicates(["node"]), "shingle-sets")
 
     labels = connected(similar_pairs(members, sets, threshold))

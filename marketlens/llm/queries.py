@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality, sharding, token_counts, vectors, warc
+from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality, search, sharding, token_counts, vectors, warc
 from marketlens.llm.staging import whole_text
 from marketlens.sources.tables import read_table, table_path
 
@@ -101,3 +101,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return vectors.nearest_neighbours(table, table.where("vec_id % 20 = 0"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best BM25 matches of every document whose id is divisible by 100."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search.bm25_top_k(docs, docs.where("doc_id % 100 = 0"))
