@@ -1,7 +1,7 @@
 """Approximate statistics against exact brute-force answers."""
 
 import pytest
-from conftest import tables_dir, duck
+from table_checks import tables_dir, duck
 
 from marketlens.plans import audits as A
 

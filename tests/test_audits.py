@@ -1,7 +1,7 @@
 """Feed, history and request audits against the same results stated in SQL."""
 
 import pytest
-from conftest import check_against_sql, tables_dir
+from table_checks import check_against_sql, tables_dir
 
 from marketlens.plans import audits as A
 

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import check_against_sql, tables_dir
+from table_checks import check_against_sql, tables_dir
 
 from marketlens.cli import available_jobs, main
 from marketlens.plans.reports import SECTOR_SUMMARY_SQL

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import assert_same_rows, check_against_sql, tables_dir
+from table_checks import assert_same_rows, check_against_sql, tables_dir
 
 from marketlens.plans import loads as P
 from marketlens.plans import reports as R

@@ -5,7 +5,7 @@ import math
 import random
 from collections import defaultdict
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

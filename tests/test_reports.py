@@ -1,7 +1,7 @@
 """Report jobs against the same results stated in SQL, plus the laws between reports."""
 
 import pytest
-from conftest import check_against_sql, tables_dir
+from table_checks import check_against_sql, tables_dir
 
 from marketlens.functions.measures import MEASURE_COLUMNS
 from marketlens.operators import reports as R

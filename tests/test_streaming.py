@@ -5,7 +5,7 @@ import os
 import shutil
 
 import pytest
-from conftest import assert_same_rows, check_against_sql, tables_dir
+from table_checks import assert_same_rows, check_against_sql, tables_dir
 
 from marketlens.operators.feed import latest_feed_bars
 from marketlens.streaming import jobs as J
