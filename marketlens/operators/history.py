@@ -239,28 +239,27 @@ def feed_history_reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def split_adjusted_history(history: DataFrame) -> DataFrame:
-    """Each ticker's resolved daily bars back-adjusted for later splits.
+    """Each ticker's resolved daily closes, as adjusted for splits and as traded.
 
-    The split factor of a session is the product of the split ratios of all
-    later sessions (a 2-for-1 split halves earlier prices and doubles
-    earlier volumes; a reverse split does the opposite). The product is a
-    running sum of logarithms over the ticker's sessions, a window over at
-    most one row per calendar day. The window runs newest first with a frame
+    Stored closes and volumes are already adjusted for later splits. The split
+    factor of a session is the product of the split ratios of all later
+    sessions; it gives the price and volume of the day itself back. The window
+    holds at most one row per calendar day and runs newest first with a frame
     that ends one row before the current one, so Spark extends one running
-    sum instead of summing the whole tail again for every row.
+    product instead of multiplying the whole tail again for every row.
     """
     days = resolve_stored(history, normalize=True).select("ticker", "date", "close", "volume", "stock_splits")
-    log_ratio = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
+    ratio = F.when(F.col("stock_splits") > 0, F.col("stock_splits"))
     later = Window.partitionBy("ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.exp(F.coalesce(F.sum(log_ratio).over(later), F.lit(0.0)))
+    factor = F.coalesce(F.product(ratio).over(later), F.lit(1.0))
     adjusted = days.withColumn("split_factor", factor)
     return adjusted.select(
         F.col("ticker").alias("quote"),
         "date",
         "close",
         "split_factor",
-        (F.col("close") / F.col("split_factor")).alias("split_adjusted_close"),
-        (F.col("volume") * F.col("split_factor")).alias("split_adjusted_volume"),
+        (F.col("close") * F.col("split_factor")).alias("traded_close"),
+        (F.col("volume") / F.col("split_factor")).alias("traded_volume"),
     )
 
 
@@ -280,7 +279,7 @@ def monthly_bars(history: DataFrame) -> DataFrame:
     partial rows per month and no window runs over its history.
     """
     days = resolve_stored(history, normalize=True)
-    log_ratio = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
+    ratio = F.when(F.col("stock_splits") > 0, F.col("stock_splits"))
     months = days.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -291,7 +290,7 @@ def monthly_bars(history: DataFrame) -> DataFrame:
         F.max_by("close", "date").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("dividends").alias("dividends"),
-        F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("split_factor"),
+        F.coalesce(F.product(ratio), F.lit(1.0)).alias("split_factor"),
     )
     return months.select(
         F.col("ticker").alias("quote"),

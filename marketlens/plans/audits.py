@@ -7,9 +7,13 @@ like the deployment's; the test suite checks the jobs against them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import approx, feed, history, load_audit, panels, requests, sector_guess
+from marketlens.session import work_dir
+from marketlens.sinks.files import append_table
 from marketlens.sources.tables import BarTables
 
 
@@ -38,8 +42,14 @@ def feed_repeat_rows_job(spark, root) -> DataFrame:
 
 
 def conform_schema_job(spark, root) -> DataFrame:
-    """Raw fetched rows bound to the conformed bar schema; rejects dropped."""
-    return feed.conform(_t(spark, root).feed)[0]
+    """Raw fetched rows bound to the conformed bar schema.
+
+    Rejected rows are stored with their reason under ``conform_schema`` in the
+    shared checkpoint folder.
+    """
+    valid, rejects = feed.conform(_t(spark, root).feed)
+    append_table(rejects, os.path.join(work_dir(spark, "conform_schema"), "quarantine"))
+    return valid
 
 
 def trade_date_job(spark, root) -> DataFrame:
@@ -474,12 +484,12 @@ SPLIT_ADJUSTED_HISTORY_SQL = f"""
 WITH h AS (SELECT *, upper(trim(quote)) AS ticker, CAST(trade_ts AS DATE) AS date FROM bar_history),
 r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {RESOLVED_ORDER_SQL}) AS rn FROM h),
 f AS (SELECT ticker, date, close, volume,
-             exp(coalesce(sum(CASE WHEN stock_splits > 0 THEN ln(stock_splits) END)
+             coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END)
                    OVER (PARTITION BY ticker ORDER BY date
-                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)) AS split_factor
+                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS split_factor
       FROM r WHERE rn = 1)
-SELECT ticker AS quote, date, close, split_factor, close / split_factor AS split_adjusted_close,
-       volume * split_factor AS split_adjusted_volume
+SELECT ticker AS quote, date, close, split_factor, close * split_factor AS traded_close,
+       volume / split_factor AS traded_volume
 FROM f
 """
 
@@ -490,7 +500,7 @@ SELECT ticker AS quote, CAST(date_trunc('month', date) AS DATE) AS month,
        min(date) AS first_date, max(date) AS last_date, count(*) AS sessions,
        arg_min(open, date) AS open, max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
        CAST(sum(volume) AS BIGINT) AS volume, sum(dividends) AS dividends,
-       exp(coalesce(sum(CASE WHEN stock_splits > 0 THEN ln(stock_splits) END), 0)) AS split_factor
+       coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END), 1) AS split_factor
 FROM r WHERE rn = 1
 GROUP BY ticker, date_trunc('month', date)
 """

@@ -31,7 +31,7 @@ from marketlens.plans.audits import (
 )
 from marketlens.schema import LOADED_BAR_COLUMNS
 from marketlens.session import work_dir
-from marketlens.sinks.files import append_table, write_csv_snapshot, write_table
+from marketlens.sinks.files import append_table, folder_exists, snapshot_path, write_csv_snapshot, write_table
 from marketlens.sources.tables import BarTables
 
 
@@ -84,12 +84,16 @@ def run_incremental_daily_load(
     are not yet stored to ``out/bar_history`` and return them.
 
     ``history`` is the stored history to check against (the deployment's
-    by default); a rerun against the updated history appends nothing.
+    by default). What earlier runs appended to ``out`` counts as stored too,
+    so a rerun appends nothing.
     """
     t = BarTables(spark, root)
     requests = L.requests_of(t.load_requests, "history", "1d")
     rows = L.fetched_rows(t.feed, requests)
-    stored = t.history if history is None else history
+    stored = (t.history if history is None else history).select("quote", "trade_ts")
+    appended = os.path.join(out, "bar_history")
+    if folder_exists(spark, appended):
+        stored = stored.unionByName(spark.read.parquet(appended).select("quote", "trade_ts"))
     bars = L.incremental_bars(rows, requests, stored, t.securities)
     batch = _stage(spark, bars, os.path.join(out, "batch"))
     _appender(out, store)(L.as_history_rows(batch))
@@ -154,10 +158,6 @@ def run_ingest_load(
     requests = t.load_requests.where(
         (F.col("fetch_kind") == "panel") & F.col("period").isin(list(VALID_PERIODS))
     )
-    accepted, rejects = L.panel_bars(t.panels, requests, t.securities)
-    batch = _stage(spark, accepted, os.path.join(out, "batch"))
-    _appender(out, store)(L.as_history_rows(batch, ts=None))
-    append_table(rejects, os.path.join(out, "quarantine"))
     prefixes = [
         r[0]
         for r in requests.where(F.col("snapshot_prefix").isNotNull())
@@ -165,6 +165,13 @@ def run_ingest_load(
         .distinct()
         .collect()
     ]
+    taken = [p for p in prefixes if folder_exists(spark, snapshot_path(os.path.join(out, p), run_time))]
+    if taken:  # before anything is written, so that a refused run changes nothing
+        raise FileExistsError(f"snapshots of this run time exist already: {', '.join(sorted(taken))}")
+    accepted, rejects = L.panel_bars(t.panels, requests, t.securities)
+    batch = _stage(spark, accepted, os.path.join(out, "batch"))
+    _appender(out, store)(L.as_history_rows(batch, ts=None))
+    append_table(rejects, os.path.join(out, "quarantine"))
     for prefix in prefixes:
         ids = requests.where(F.col("snapshot_prefix") == prefix).select("request_id")
         rows = batch.join(ids, "request_id", "left_semi")

@@ -187,7 +187,7 @@ def run_report(
 
 def report_run_job(spark, root) -> DataFrame:
     """Configured report run into a fresh output folder."""
-    return run_report(spark, root, work_dir(spark, "report_run"), show_summary=False)
+    return run_report(spark, root, work_dir(spark, "report_run"))
 
 
 def adhoc_report(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.bars import trade_date
@@ -32,6 +33,15 @@ def snapshot_path(prefix: str, run_time: float | None = None) -> str:
     return f"{prefix}{seconds}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, in any store that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_csv_snapshot(
     bars: DataFrame,
     prefix: str,
@@ -97,6 +107,7 @@ def write_history_by_year(
         ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("year")
         .parquet(path)
     )

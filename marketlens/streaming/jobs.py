@@ -32,7 +32,6 @@ from marketlens.streaming.merge_table import (
     read_landed_stream,
     read_partials,
     run_merge_stream,
-    write_batch,
 )
 
 # Files per micro-batch when not given: bounds the rows one batch persists
@@ -207,44 +206,15 @@ def start_session_close(
     )
 
 
-def start_session_close_board(
-    spark: SparkSession,
-    source: str,
-    load_requests: DataFrame,
-    table: str,
-    checkpoint: str,
-    *,
-    lateness: str = "1 hour",
-    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
-):
-    """Append each ticker's final poll of a session exactly once, after the
-    session's day has passed in event time.
-
-    Event time is the fetch instant. On-time polls of a session fall in the
-    UTC day of the session, which is the session's one-day event-time
-    window; the watermark trails the latest fetch seen by ``lateness``.
-    When it passes the end of a day, that day's sessions are appended and
-    their state is dropped, so state holds only sessions still open. Polls
-    arriving after their day was closed are dropped.
-    """
-    polls = load_requests.where(F.col("fetch_kind") == "poll").select("request_id")
-    stream = read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    bars = on_time_polls(stream, polls)
-    fields = [F.col(c).alias("_o" + c) for c in FETCH_ORDER]
-    fields += [F.col(c).alias("_" + c) for c in _CLOSE_PAYLOAD]
-    closed = (
-        bars.withWatermark("fetched_at", lateness)
-        .groupBy(F.window("fetched_at", "1 day"), F.col("ticker").alias("quote"), "date")
-        .agg(F.max(F.struct(*fields)).alias("p"), F.count(F.lit(1)).alias("polls"))
-        .select("quote", "date", *[F.col("p._" + c).alias(c) for c in _CLOSE_PAYLOAD], "polls")
-    )
-    return (
-        closed.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def read_closed_sessions(spark: SparkSession, table: str, lateness_hours: int = 1) -> DataFrame:
+    """Final bars of the sessions whose day ended ``lateness_hours`` before the
+    latest fetch seen. How files were split into batches, and in which order they
+    arrived, makes no difference."""
+    parts = combine_session_close(read_partials(spark, table))
+    latest = F.max("p._ofetched_at") - F.make_interval(hours=F.lit(lateness_hours))
+    (day,) = parts.agg(utc_date(latest)).first()
+    closed = merge_session_close(parts)
+    return closed.where(F.col("date") < F.lit(day)) if day else closed.limit(0)
 
 
 def stream_session_close_job(spark, root) -> DataFrame:
@@ -262,18 +232,17 @@ def stream_session_close_job(spark, root) -> DataFrame:
 
 
 def session_close_board_job(spark, root) -> DataFrame:
-    """Closed sessions of the deployment's polls, appended once each by a
-    watermarked stream started afresh."""
+    """Closed sessions of the deployment's polls, one row for each ticker and day."""
     base = work_dir(spark, "session_close_board")
-    query = start_session_close_board(
+    query = start_session_close(
         spark,
         os.path.join(root, "bar_feed.parquet"),
         BarTables(spark, root).load_requests,
-        os.path.join(base, "board"),
+        os.path.join(base, "session_close"),
         os.path.join(base, "checkpoint"),
     )
     query.awaitTermination()
-    return read_partials(spark, os.path.join(base, "board"))
+    return read_closed_sessions(spark, os.path.join(base, "session_close"))
 
 
 # ---------------------------------------------------------------- request audit

@@ -217,11 +217,11 @@ def test_split_factors_multiply_later_splits_only(spark):
         _bar("A", dt.datetime(2021, 3, 4), volume=200, close=20.0, splits=0.5),
         _bar("A", dt.datetime(2021, 3, 5), volume=100, close=40.0),
     ]
-    got = {r["date"].day: (r["split_factor"], r["split_adjusted_close"], r["split_adjusted_volume"])
+    got = {r["date"].day: (r["split_factor"], r["traded_close"], r["traded_volume"])
            for r in H.split_adjusted_history(_history(spark, rows)).collect()}
     assert got[1] == pytest.approx((1.0, 40.0, 100.0))
-    assert got[2] == pytest.approx((0.5, 80.0, 50.0))
-    assert got[3] == pytest.approx((0.5, 40.0, 100.0))
+    assert got[2] == pytest.approx((0.5, 20.0, 200.0))
+    assert got[3] == pytest.approx((0.5, 10.0, 400.0))
     assert got[5] == pytest.approx((1.0, 40.0, 100.0))
 
 

@@ -116,3 +116,21 @@ def test_ingest_snapshots_read_back_as_the_accepted_bars(spark, scratch_dir):
     back = read_csv_snapshot(spark, os.path.join(scratch_dir, "landing/daily/bars_1614902400"), schema)
     want = accepted.select(*LOADED_BAR_COLUMNS, "request_id")
     assert_same_rows(back.columns, _rows(back), want.columns, _rows(want))
+
+
+def test_second_daily_load_into_the_same_folder_adds_nothing(spark, scratch_dir):
+    root = tables_dir("odd")
+    first = P.run_incremental_daily_load(spark, root, scratch_dir).count()
+    stored = spark.read.parquet(os.path.join(scratch_dir, "bar_history"))
+    assert first == stored.count() > 0
+    assert P.run_incremental_daily_load(spark, root, scratch_dir).count() == 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "bar_history")).count() == first
+
+
+def test_refused_snapshot_changes_nothing(spark, scratch_dir):
+    root = tables_dir("odd")
+    P.run_ingest_load(spark, root, scratch_dir, run_time=1000)
+    before = spark.read.parquet(os.path.join(scratch_dir, "bar_history")).count()
+    with pytest.raises(FileExistsError):
+        P.run_ingest_load(spark, root, scratch_dir, run_time=1000)
+    assert spark.read.parquet(os.path.join(scratch_dir, "bar_history")).count() == before > 0

@@ -94,27 +94,27 @@ def test_arrival_order_does_not_matter(spark, scratch_dir, landed_feed):
     assert_same_rows(a.columns, _rows(a), b.columns, _rows(b))
 
 
-def test_board_appends_each_closed_session_once(spark, scratch_dir):
+def test_board_is_the_same_for_any_batches_and_order(spark, scratch_dir):
     root = tables_dir("odd")
     from marketlens.sources.tables import BarTables
 
-    # Files land in fetch order, as a live feed arrives.
     src = os.path.join(scratch_dir, "src")
     feed = spark.read.parquet(os.path.join(root, "bar_feed.parquet"))
     feed.repartitionByRange(6, "fetched_at").sortWithinPartitions("fetched_at").write.parquet(src)
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    newest_first = sorted((f for f in os.listdir(src) if f.endswith(".parquet")), reverse=True)
     landing = os.path.join(scratch_dir, "polls")
-    _land(src, files, landing)
-    board = os.path.join(scratch_dir, "board")
-    J.start_session_close_board(
-        spark, landing, BarTables(spark, root).load_requests, board, os.path.join(scratch_dir, "cp"),
-        max_files_per_trigger=1,
-    ).awaitTermination()
-    rows = J.read_partials(spark, board)
-    assert rows.count() == rows.select("quote", "date").distinct().count() > 0
-    final = {(r["quote"], r["date"]): tuple(r) for r in J.stream_session_close_job(spark, root).collect()}
-    for r in rows.collect():
-        assert tuple(r) == final[(r["quote"], r["date"])]
+    _land(src, newest_first, landing)
+    boards = []
+    for files in (1, 1000):
+        table = os.path.join(scratch_dir, f"board{files}")
+        J.start_session_close(
+            spark, landing, BarTables(spark, root).load_requests, table, os.path.join(scratch_dir, f"cp{files}"),
+            max_files_per_trigger=files,
+        ).awaitTermination()
+        boards.append(J.read_closed_sessions(spark, table))
+    assert boards[0].count() > 0
+    assert_same_rows(boards[0].columns, _rows(boards[0]), boards[1].columns, _rows(boards[1]))
+    check_against_sql(boards[0], J.SESSION_CLOSE_BOARD_SQL, root)
 
 
 def test_closed_only_keeps_sessions_before_the_last_one(spark):
