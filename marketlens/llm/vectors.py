@@ -129,7 +129,9 @@ def nearest_neighbours(
     Equal vectors are one entry with their ``k + 1`` smallest ids, which is all
     that a result can hold, so copies make no list long. A long list is cut into
     parts of ``part_rows`` entries and as many queries. Centroids are fitted on at
-    most ``sample_rows`` vectors and every vector is indexed.
+    most ``sample_rows`` vectors and every vector is indexed. ``width`` is how many
+    lists a search keeps in view; indexing needs fewer, since it takes only lists
+    almost as near as the nearest.
     """
     spark = vectors.sparkSession
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -150,7 +152,7 @@ def nearest_neighbours(
     centroids = balanced_centroids(points, min(count // list_rows, len(points) // 8) or 1, seed)
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids, seed=seed))
 
-    posted = staged(entries.withColumn("list", F.explode(_lists(graph, longest, replica_ratio, width, False)("embedding"))), "posting-lists")
+    posted = staged(entries.withColumn("list", F.explode(_lists(graph, longest, replica_ratio, min(width, 16), False)("embedding"))), "posting-lists")
     sought = staged(asked.withColumn("list", F.explode(_lists(graph, longest, query_ratio, width, True)("embedding"))), "sought-lists")
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
     grid = F.broadcast(staged(parts(posted, "_v").join(parts(sought, "_q"), "list"), "list-parts"))  # a row for each list
