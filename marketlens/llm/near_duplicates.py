@@ -12,8 +12,9 @@ and, where that fails, with a second one. The leader is the text that shares mos
 places in buckets, which in a group of edited copies is the original. Pairs that
 these links already connect need no comparison. Distances obey the triangle
 inequality, so of the other pairs only those whose distances to the leaders
-differ by little can still be similar; those of them whose signatures agree well
-are compared too. Many copies cost one comparison each.
+differ by little can still be similar, and only if enough of their shingles occur in
+other texts at all; those of them whose signatures agree well are compared too. Many
+copies cost one comparison each, and so do copies edited too much to be similar.
 """
 
 from __future__ import annotations
@@ -125,7 +126,8 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
     """Links ``a``, ``b`` between the texts that share a bucket of ``members``.
 
     ``members`` has ``bucket``, ``node`` and ``shared``, the places that a node's
-    buckets have in all; ``sets`` has the ``marks`` and the distinct ``items`` of each node.
+    buckets have in all; ``sets`` has the ``marks``, bucket ``keys`` and distinct ``items``
+    of each node.
     """
     def distances(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
@@ -148,14 +150,28 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
         members = members.join(led.drop("shared"), ["bucket", "node"], "left")
         open_ = led.where(F.col(turn) > most).drop(turn)
     groups = connected(reduce(DataFrame.union, found))
-    members = staged(members.join(groups, "node", "left").join(sets.select("node", "marks"), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
-
-    rest = members.where((F.col("d1") > most)).alias("x")
+    members = staged(members.join(groups, "node", "left").join(sets.select("node", "marks", "keys", F.size("items").alias("size")), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
+
+    # Shingles that a text shares with none of the others bound its similarity to all of them.
+    members = members.join(members.where(F.col("d1") > most).select("bucket").distinct(), "bucket", "left_semi")
+    alone = (
+        sets.join(members.select("node").distinct(), "node").select("node", F.explode("items").alias("item"))
+        .groupBy("item").agg(F.first("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+        .groupBy("node").agg(F.count("*").alias("alone")))
+    members = staged(
+        members.join(alone, "node", "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"),
+        "open-buckets")
+
+    rest = members.where(F.col("d1") > most).alias("x")
     fits = lambda d: F.coalesce(F.abs(F.col(f"x.{d}") - F.col(f"y.{d}")) <= most, F.lit(True))
     agreeing = F.aggregate(F.zip_with("x.marks", "y.marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, i: n + i)
+    needed = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6  # shingles in both
+    # A pair is taken once: from one side, and in the first of the buckets that it shares.
+    one_side = (F.col("y.d1") <= most) | (F.col("x.node") < F.col("y.node"))
+    first = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.bucket")
     pairs = rest.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
-                      & (F.col("y.d1") > 0) & fits("d1") & fits("d2")
-                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")))
+                      & (F.col("y.d1") > 0) & one_side & (F.least("x.common", "y.common") >= needed) & fits("d1") & fits("d2")
+                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")) & first)
     compared = distances(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     found.append(compared.where(F.col("d") <= most).select("a", "b"))
     return reduce(DataFrame.union, found)
@@ -184,11 +200,11 @@ def near_duplicate_classes(
 
     wanted = full.select("node").distinct()
     kept = signed.join(wanted, "node").groupBy("node").agg(
-        F.min("doc_id").alias("_kept"), F.first("marks").alias("marks")).withColumnRenamed("node", "_node")
+        F.min("doc_id").alias("_kept"), F.first("marks").alias("marks"), F.first("keys").alias("keys")).withColumnRenamed("node", "_node")
     texts = docs.select("doc_id", text.alias("text")).withColumn("node", F.md5(F.col("text").cast("binary")))
     alike = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("node") == F.col("_node"))
     sets = staged(
-        texts.join(kept, alike).select("node", "marks", _sets(width)(word_hashes(F.col("text"))).alias("items"))
+        texts.join(kept, alike).select("node", "marks", "keys", _sets(width)(word_hashes(F.col("text"))).alias("items"))
         .dropDuplicates(["node"]), "shingle-sets")
 
     labels = connected(similar_pairs(members, sets, threshold))
