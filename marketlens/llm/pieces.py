@@ -54,7 +54,9 @@ class Transducer:
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("pieces of this model continue over spaces")
         self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p))}
+        self.beside = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.units: dict[str, bytes] = {}
 
     def keeps_apart(self, pair: tuple[str, str]) -> bool:
@@ -75,27 +77,53 @@ class Transducer:
         return apart
 
     def compose(self, unit: str) -> list[int]:
-        """Ids on the shortest path through one unit."""
-        ids, prefixes, apart, n = self.ids, self.prefixes, self.apart, len(unit)
+        """Ids of one unit, part by part.
+
+        Where two characters stand side by side in no piece, nothing can merge
+        across, so the unit is cut there. Words then share their parts whatever
+        punctuation follows them.
+        """
+        beside, known, start, path = self.beside, self.parts, 0, []
+        for end in range(1, len(unit) + 1):
+            if unit[end - 1 : end + 1] not in beside:
+                part, start = unit[start:end], end
+                if part not in known:
+                    known[part] = self.shortest_path(part)
+                path += known[part]
+        return path
+
+    def shortest_path(self, part: str) -> tuple[int, ...]:
+        """Ids on the path of weight 0 through one part.
+
+        Arcs with the longest pieces are followed first. At most one piece ends at
+        each position on paths of weight 0, so a position is entered only once.
+        """
+        ids, prefixes, apart, n = self.ids, self.prefixes, self.apart, len(part)
         ended: list[str | None] = [""] + [None] * n  # the piece that ends at each position
-        for start, before in enumerate(ended):
-            if before is None:
-                continue
-            for end in range(start + 1, n + 1):
-                piece = unit[start:end]
-                if ended[end] is None and (piece in ids or end == start + 1):
-                    pair = before, piece
-                    fits = apart.get(pair)
-                    if fits or fits is None and (not before or self.keeps_apart(pair)):
-                        ended[end] = piece
+        arcs, at = [], 0
+        while at < n:
+            for end in range(at + 1, n + 1):
+                piece = part[at:end]
+                if piece in ids or end == at + 1:
+                    arcs.append((at, piece))
                 if piece not in prefixes:
                     break
+            fits = False
+            while not fits:
+                start, piece = arcs.pop()
+                at = start + len(piece)
+                if ended[at] is None:
+                    pair = ended[start], piece
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = not start or self.keeps_apart(pair)
+            ended[at] = piece
         path: list[int] = []
         while n:
             piece = ended[n]
             n -= len(piece)
             path += [ids[piece]] if piece in ids else [self.bytes[b] for b in reversed(piece.encode())]
-        return path[::-1]
+        return tuple(path[::-1])
 
     def encode(self, text: str, held_units: int = 500_000) -> np.ndarray:
         """Ids of a whole text."""
@@ -111,8 +139,9 @@ class Transducer:
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
         if len(known) > held_units:
             known.clear()
-        if len(self.apart) > held_units:
-            self.apart.clear()
+        for held in (self.apart, self.parts):
+            if len(held) > held_units:
+                held.clear()
         return ids
 
     def decode(self, ids: list[int]) -> str:
