@@ -8,34 +8,24 @@ strength, each step learned from tickers whose sector is known:
    normalised: ``technology`` and ``Technology `` become ``Technology``);
 2. ``history``: the ticker's own stored rows carry a sector;
 3. ``industry``: the directory names the ticker's industry, and labelled
-   tickers of that industry agree on a sector (confidence = their share);
-4. ``trading_profile``: nearest sector centroid of standardised trading
-   features (volume level, return volatility, dividend frequency, price
-   level) learned from labelled tickers; a weak signal, flagged by method.
+   tickers of that industry agree on a sector (confidence = their share).
+
+A ticker without any of these gets no proposal: funds, for one, have no sector.
 
 Every step is an aggregation or an equi-join. The label tables hold one row
 per sector spelling; Spark's size checks decide whether to broadcast them.
-Only per-sector sums (one row per directory sector) are collected, to
-build the scaling and distance expressions. Two small tables are
-checkpointed to the session's shared checkpoint folder: stored rows per
-(ticker, sector spelling) and the per-ticker trading features, so the bars
-are scanned twice in all rather than once per step.
+Stored rows per (ticker, sector spelling), a small table, are checkpointed to
+the session's shared checkpoint folder, so the stored bars are scanned once.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.bars import ticker
-from marketlens.operators.feed import latest_feed_bars
-from marketlens.operators.history import resolve_stored
 from marketlens.session import checkpoint_root
 
-FEATURES = ["log_volume", "volatility", "dividend_frequency", "log_price"]
-
 
 def stored_sector_counts(history: DataFrame) -> DataFrame:
     """Stored rows per (ticker, sector spelling), NULL sector included.
@@ -76,93 +66,10 @@ def _labelled(df: DataFrame, labels: DataFrame, column: str = "sector") -> DataF
     return df.join(mapping, df[column] == mapping["_spelling"], "left").drop("_spelling")
 
 
-def trading_features(history: DataFrame, feed: DataFrame | None = None) -> DataFrame:
-    """Per-ticker trading profile from one row per ticker and session.
-
-    Stored rows are resolved per session; sessions known only from the feed
-    (tickers fetched but never stored) use the latest valid fetch. The
-    return window runs per ticker over at most one row per session.
-    """
-    cols = ["adj_close", "close", "volume", "dividends"]
-    stored = resolve_stored(history, normalize=True).select(
-        "ticker", "date", F.lit(1).alias("_prio"), *cols
-    )
-    days = stored
-    if feed is not None:
-        fetched = latest_feed_bars(feed).select(
-            F.col("quote").alias("ticker"), "date", F.lit(0).alias("_prio"), *cols
-        )
-        merged = stored.unionByName(fetched).groupBy("ticker", "date").agg(
-            F.max(F.struct("_prio", *cols)).alias("d")
-        )
-        days = merged.select("ticker", "date", *[F.col("d." + c).alias(c) for c in cols])
-    w = Window.partitionBy("ticker").orderBy("date")
-    ret = F.log(F.col("adj_close") / F.lag("adj_close").over(w))
-    with_ret = days.withColumn("ret", ret)
-    return with_ret.groupBy("ticker").agg(
-        F.log1p(F.avg("volume")).alias("log_volume"),
-        F.stddev("ret").alias("volatility"),
-        F.avg((F.col("dividends") > 0).cast("double")).alias("dividend_frequency"),
-        F.log(F.percentile_approx("close", 0.5, 1000)).alias("log_price"),
-    )
-
-
-def _nearest_centroid(features: DataFrame, known: DataFrame) -> DataFrame:
-    """Nearest standardised sector centroid for every ticker in ``features``.
-
-    One aggregation per sector (row count, and per feature the count, sum
-    and sum of squares of its values) is collected: one row per directory
-    sector, bounded by the sector vocabulary. The global mean and sample
-    standard deviation used for scaling, and every centroid, follow from
-    those sums on the driver, so the training set is read by a single job.
-    A missing feature value counts as the mean, that is as zero once scaled.
-    """
-    train = features.join(known, "ticker")
-    per_label = train.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count(f).alias("c_" + f) for f in FEATURES],
-        *[F.sum(f).alias("s_" + f) for f in FEATURES],
-        *[F.sum(F.col(f) * F.col(f)).alias("q_" + f) for f in FEATURES],
-    ).collect()
-    count = {f: sum(r["c_" + f] for r in per_label) for f in FEATURES}
-    if not per_label or count[FEATURES[0]] == 0:
-        return features.select("ticker", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("confidence"))
-    mean, sd = {}, {}
-    for f in FEATURES:
-        c = count[f]
-        total = sum(r["s_" + f] or 0.0 for r in per_label)
-        mean[f] = total / c if c else 0.0
-        if c > 1:
-            squares = sum(r["q_" + f] or 0.0 for r in per_label)
-            var = max(squares - c * mean[f] ** 2, 0.0) / (c - 1)
-            sd[f] = math.sqrt(var) or 1.0
-        else:
-            sd[f] = 1.0
-
-    def z(f):
-        if not count[f]:
-            return F.lit(0.0)
-        return (F.coalesce(F.col(f), F.lit(mean[f])) - F.lit(mean[f])) / F.lit(sd[f])
-
-    def centroid(r, f):
-        filled = ((r["s_" + f] or 0.0) + mean[f] * (r["n"] - r["c_" + f])) / r["n"]
-        return (filled - mean[f]) / sd[f]
-
-    scaled = features.select("ticker", *[z(f).alias(f) for f in FEATURES])
-    dists = []
-    for r in per_label:
-        d = sum((F.col(f) - F.lit(centroid(r, f))) ** 2 for f in FEATURES)
-        dists.append(F.struct(d.alias("d"), F.lit(r["label"]).alias("label")))
-    ranked = F.array_sort(F.array(*dists))
-    best, second = ranked[0], ranked[1] if len(dists) > 1 else ranked[0]
-    margin = F.when(second["d"] > 0, 1 - best["d"] / second["d"]).otherwise(F.lit(0.0))
-    return scaled.select("ticker", best["label"].alias("label"), margin.alias("confidence"))
-
-
 def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per ticker stored or fetched without a sector: its directory
     quote type (funds carry no provider sector), the proposed sector, the
-    evidence used and a confidence in [0, 1]."""
+    evidence used and a confidence in [0, 1]; all three are null without evidence."""
     # Sector spellings per stored ticker, read by the label, candidate and
     # history steps: written once under the shared checkpoint folder, so the
     # bars are scanned once for all of them.
@@ -197,31 +104,21 @@ def missing_sector_guess(securities: DataFrame, history: DataFrame, feed: DataFr
         .agg(F.max(F.struct("n", "dir_label")).alias("b"), F.sum("n").alias("total"))
         .select("industry", F.col("b.dir_label").alias("ind_label"), (F.col("b.n") / F.col("total")).alias("ind_conf"))
     )
-    # One row per ticker, read by the centroid job and the result.
-    features = trading_features(history, feed).checkpoint()
-    profile = _nearest_centroid(
-        features,
-        known.select("ticker", F.col("dir_label").alias("label")),
-    ).select("ticker", F.col("label").alias("prof_label"), F.col("confidence").alias("prof_conf"))
-
     joined = (
         candidates.join(directory, "ticker", "left")
         .join(hist_label, "ticker", "left")
         .join(by_industry, "industry", "left")
-        .join(profile, "ticker", "left")
     )
     method = (
         F.when(F.col("dir_label").isNotNull(), F.lit("directory"))
         .when(F.col("hist_label").isNotNull(), F.lit("history"))
         .when(F.col("ind_label").isNotNull(), F.lit("industry"))
-        .when(F.col("prof_label").isNotNull(), F.lit("trading_profile"))
     )
-    proposed = F.coalesce("dir_label", "hist_label", "ind_label", "prof_label")
+    proposed = F.coalesce("dir_label", "hist_label", "ind_label")
     confidence = F.coalesce(
         F.when(F.col("dir_label").isNotNull(), F.lit(1.0)),
         F.col("hist_conf"),
         F.col("ind_conf"),
-        F.col("prof_conf"),
     )
     return joined.select(
         F.col("ticker").alias("quote"),

@@ -161,8 +161,14 @@ def report_request_check_job(spark, root) -> DataFrame:
 
 
 def report_request_batch_job(spark, root) -> DataFrame:
-    """Six measures per valid report request and requested sector."""
+    """Six measures per valid report request and requested sector.
+
+    Invalid requests are stored with their reason under ``report_request_batch``
+    in the shared checkpoint folder.
+    """
     t = _t(spark, root)
+    invalid = requests.invalid_report_requests(t.report_requests)
+    append_table(invalid, os.path.join(work_dir(spark, "report_request_batch"), "invalid_requests"))
     return requests.report_request_batch(t.report_requests, t.history)
 
 

@@ -1,5 +1,7 @@
 """Feed, history and request audits against the same results stated in SQL."""
 
+import os
+
 import pytest
 from table_checks import check_against_sql, tables_dir
 
@@ -43,3 +45,11 @@ CASES = [
 def test_audit_matches_sql(spark, folder, job, sql):
     root = tables_dir(folder)
     check_against_sql(job(spark, root), sql, root)
+
+
+def test_report_batch_stores_invalid_requests_with_their_reason(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(A, "work_dir", lambda spark, purpose: scratch_dir)
+    root = tables_dir("odd")
+    A.report_request_batch_job(spark, root)
+    stored = {tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "invalid_requests")).collect()}
+    assert stored == {tuple(r) for r in A.report_request_rejects_job(spark, root).collect()} != set()

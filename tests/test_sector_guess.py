@@ -45,3 +45,14 @@ def test_every_candidate_gets_one_row(spark):
     assert out.count() == out.select("quote").distinct().count()
     nulls = t.history.where(F.col("sector").isNull()).select(F.upper(F.trim("quote"))).distinct().count()
     assert out.count() >= nulls
+
+
+def test_no_evidence_gives_no_proposal(spark):
+    # Made-up fund for the test: it has neither sector nor industry anywhere.
+    sec = spark.createDataFrame(
+        [("FUND", None, None, "ETF"), ("A", "Energy", "Oil", "EQUITY")],
+        "quote string, sector string, industry string, quote_type string",
+    )
+    hist = spark.createDataFrame([("FUND", None), ("A", "Energy")], "quote string, sector string")
+    rows = missing_sector_guess(sec, hist, hist.select("quote")).collect()
+    assert [tuple(r) for r in rows] == [("FUND", "ETF", None, None, None)]
