@@ -28,7 +28,9 @@ writing, so the newest layer holds the whole table in at most ``every``
 partials, and readers read only that layer. Layer membership depends only
 on the batch id, so a replayed batch rewrites exactly the folder it wrote
 before, and the layer it folds in was complete before it started (batches
-commit in order). ``every`` must stay the same for the life of a table.
+commit in order). The table itself records ``every`` and each complete layer
+as empty files in ``<table>/_layers``: a later run with another ``every``
+keeps the first one, and readers depend on no committer's success markers.
 Older layers are left in place for the store's retention policy.
 """
 
@@ -70,7 +72,7 @@ def read_landed_stream(
 # Batches per layer of a layered merge table, when not given.
 DEFAULT_COMPACT_EVERY = 100
 
-_SUCCESS_MARKER = "_SUCCESS"
+_RECORDS = "_layers"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -100,6 +102,8 @@ def write_layered_batch(
         earlier = part.sparkSession.read.parquet(_layer_path(table, layer - every)).drop("batch_id")
         part = combine(earlier.unionByName(part))
     part.write.mode("overwrite").parquet(os.path.join(_layer_path(table, layer), f"batch_id={batch_id}"))
+    if batch_id == layer:
+        _record(part.sparkSession, table, "base", layer)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -108,24 +112,34 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _record(spark: SparkSession, table: str, name: str, value: int) -> None:
+    """Record ``name=value`` in the table as an empty file."""
+    path, fs = _hadoop_fs(spark, os.path.join(table, _RECORDS, f"{name}={value}"))
+    fs.create(path, True).close()
+
+
+def _recorded(spark: SparkSession, table: str, name: str) -> list[int]:
+    """Values recorded in the table under ``name``."""
+    path, fs = _hadoop_fs(spark, os.path.join(table, _RECORDS))
+    if not fs.exists(path):
+        return []
+    records = [status.getPath().getName().split("=") for status in fs.listStatus(path)]
+    return [int(value) for key, value in records if key == name]
+
+
+def settled_every(spark: SparkSession, table: str, every: int) -> int:
+    """Batches per layer of a table: as recorded, or ``every`` for a new table."""
+    known = _recorded(spark, table, "every")
+    if not known:
+        _record(spark, table, "every", every)
+    return min(known, default=every)
+
+
 def latest_layer(spark: SparkSession, table: str) -> int | None:
     """The newest complete layer of a layered table, or None for a table
-    written batch by batch without layers. A layer counts once the write
-    of its first batch has committed (its success marker exists); before
-    any has, the first layer is read."""
-    hpath, fs = _hadoop_fs(spark, table)
-    if not fs.exists(hpath):
-        return None
-    layers = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("base=") and name[5:].isdigit():
-            layers.append(int(name[5:]))
-    for layer in sorted(layers, reverse=True):
-        marker = os.path.join(_layer_path(table, layer), f"batch_id={layer}", _SUCCESS_MARKER)
-        if fs.exists(_hadoop_fs(spark, marker)[0]):
-            return layer
-    return min(layers) if layers else None
+    written batch by batch without layers. A layer counts once its first
+    batch, which folds in the layer before, is written."""
+    return max(_recorded(spark, table, "base"), default=None)
 
 
 def run_merge_stream(
@@ -141,12 +155,17 @@ def run_merge_stream(
 
     ``outputs`` maps a name to ``(table path, partial reducer)`` or
     ``(table path, partial reducer, combine)``. Tables with a combine step
-    are layered, folding ``compact_every`` batches at a time; the others
-    keep one partial per batch. The batch is persisted while its partials
+    are layered, folding ``compact_every`` batches at a time (an existing
+    table keeps the number it was begun with); the others keep one partial
+    per batch. The batch is persisted while its partials
     are written so the source files are read once per batch.
     """
     if compact_every < 1:
         raise ValueError("compact_every must be at least 1")
+    every = {
+        spec[0]: settled_every(stream.sparkSession, spec[0], compact_every)
+        for spec in outputs.values() if len(spec) > 2
+    }
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -157,7 +176,7 @@ def run_merge_stream(
                 if combine is None:
                     write_batch(reduce(batch), path, batch_id)
                 else:
-                    write_layered_batch(reduce(batch), path, batch_id, combine, compact_every)
+                    write_layered_batch(reduce(batch), path, batch_id, combine, every[path])
         finally:
             batch.unpersist()
 

@@ -167,3 +167,23 @@ def test_layered_counts_are_not_doubled(spark, scratch_dir, landed_feed):
     got = J.merge_request_audit(J.read_partials(spark, table))
     want = J.merge_request_audit(J.request_audit_partial(feed))
     assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
+
+
+def test_table_keeps_its_layers_without_success_markers(spark, scratch_dir, landed_feed):
+    feed, src, files = landed_feed
+    landing, table, cp = (os.path.join(scratch_dir, n) for n in ("landing", "audit", "cp"))
+    marks = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(marks, "false")
+    try:
+        for chunk, every in ((files[:3], 2), (files[3:], 5)):
+            _land(src, chunk, landing)
+            J.run_merge_stream(
+                J.read_landed_stream(spark, landing, J.FEED_SCHEMA, 1),
+                {"audit": (table, J.request_audit_partial, J.combine_request_audit)}, cp, compact_every=every,
+            ).awaitTermination()
+    finally:
+        spark.conf.unset(marks)
+    assert not [f for _, _, names in os.walk(table) for f in names if f == "_SUCCESS"]
+    got = J.merge_request_audit(J.read_partials(spark, table))
+    want = J.merge_request_audit(J.request_audit_partial(feed))
+    assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
