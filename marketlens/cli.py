@@ -3,11 +3,13 @@
     python -m marketlens list
     python -m marketlens run sector_summary /data/markets --show 20
     python -m marketlens run report_run /data/markets --config stock.properties
+    python -m marketlens run configured_cycle /data/markets --config stock.properties
     python -m marketlens run history_dedup /data/markets --out /data/out/compacted
 
 Jobs are the ``*_job`` functions of :mod:`marketlens.plans` and
 :mod:`marketlens.streaming.jobs`. ``--config`` reads report settings from a
-properties file (``[report]`` section) for the jobs that take them; ``--out``
+properties file (``[report]`` section) for the jobs that take them, and is an error
+for the others; ``configured_cycle`` uses the whole file. ``--out``
 writes the result as Parquet, replacing the folder; otherwise the first rows
 are shown.
 """
@@ -19,10 +21,11 @@ import inspect
 import sys
 
 from marketlens.config import ReportSettings, read_properties
-from marketlens.plans import audits, loads, reports, scans
+from marketlens.plans import audits, cycle, loads, reports, research, scans
 from marketlens.streaming import jobs as streaming
+from marketlens.streaming import volume_alert
 
-_MODULES = (reports, audits, loads, scans, streaming)
+_MODULES = (reports, audits, loads, scans, research, cycle, streaming, volume_alert)
 
 
 def available_jobs() -> dict[str, object]:
@@ -60,17 +63,23 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
+    fn = jobs[args.job]
+    kwargs = {}
+    takes = inspect.signature(fn).parameters
+    if "config" in takes:
+        if not args.config:
+            parser.error(f"{args.job} needs --config")
+        kwargs["config"] = args.config
+    elif args.config:
+        if "settings" not in takes or not isinstance(takes["settings"].default, ReportSettings):
+            parser.error(f"{args.job} takes no --config")
+        kwargs["settings"] = read_properties(args.config)[1]
+
     from pyspark.sql import SparkSession
 
     from marketlens.session import configure
 
     spark = configure(SparkSession.builder.appName(f"marketlens {args.job}").getOrCreate())
-    fn = jobs[args.job]
-    kwargs = {}
-    if args.config and "settings" in inspect.signature(fn).parameters:
-        default = inspect.signature(fn).parameters["settings"].default
-        if isinstance(default, ReportSettings):
-            kwargs["settings"] = read_properties(args.config)[1]
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

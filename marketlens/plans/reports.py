@@ -185,9 +185,9 @@ def run_report(
     return drill.select("sector", "quote", *MEASURE_COLUMNS)
 
 
-def report_run_job(spark, root) -> DataFrame:
+def report_run_job(spark, root, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Configured report run into a fresh output folder."""
-    return run_report(spark, root, work_dir(spark, "report_run"))
+    return run_report(spark, root, work_dir(spark, "report_run"), settings)
 
 
 def adhoc_report(

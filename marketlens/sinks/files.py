@@ -85,9 +85,11 @@ def write_history_by_year(
     *,
     num_partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
+    mode: str = "overwrite",
 ) -> str:
     """Store bars partitioned by ``year`` of the session date, replacing
-    any earlier copy of the folder whole (no stale year survives).
+    any earlier copy of the folder whole (no stale year survives), or adding
+    to it with ``mode="append"``.
 
     Rows are range-partitioned on (year, quote, stamp) first, so each task
     writes one contiguous slice of one or two years instead of a small file
@@ -105,7 +107,7 @@ def write_history_by_year(
     )
     (
         ranged.sortWithinPartitions(*keys)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "static")
         .partitionBy("year")
