@@ -12,9 +12,9 @@ and, where that fails, with a second one. The leader is the text that shares mos
 places in buckets, which in a group of edited copies is the original. Pairs that
 these links already connect need no comparison. Distances obey the triangle
 inequality, so of the other pairs only those whose distances to the leaders
-differ by little can still be similar, and only if enough of their shingles occur in
-other texts at all; those of them whose signatures agree well are compared too. Many
-copies cost one comparison each, and so do copies edited too much to be similar.
+differ by little can still be similar, and only if counts of their shingles by class
+leave room for enough in common; those of them whose signatures agree well are compared
+too. Many copies cost one comparison each, and so do copies edited too much to be similar.
 """
 
 from __future__ import annotations
@@ -106,6 +106,16 @@ def _sets(width: int):
     return sets
 
 
+def _profiles(classes: int = 256):
+    """How many of a text's shingles, less those that it has alone, fall into each class."""
+    @F.pandas_udf("array<int>")
+    def profiles(items: pd.Series, alone: pd.Series) -> pd.Series:
+        count = lambda found: np.bincount(np.asarray(found, np.int64) % classes, minlength=classes)
+        return pd.Series([count(i) - (0 if a is None else count(a)) for i, a in zip(items, alone)])
+
+    return profiles
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` (the smallest node reached) for links ``a``, ``b``."""
     both = staged(links.union(links.select("b", "a")).distinct(), "links")
@@ -152,26 +162,31 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
     groups = connected(reduce(DataFrame.union, found))
     members = staged(members.join(groups, "node", "left").join(sets.select("node", "marks", "keys", F.size("items").alias("size")), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
 
-    # Shingles that a text shares with none of the others bound its similarity to all of them.
+    # A text is open if some leader was not similar to it. Shingles that it shares with no
+    # other open text count for no pair. The rest are counted in classes: what two texts have
+    # in common is at most the sum of the smaller counts.
     members = members.join(members.where(F.col("d1") > most).select("bucket").distinct(), "bucket", "left_semi")
+    open_sets = sets.join(members.select("node").distinct(), "node").select("node", "items")
     alone = (
-        sets.join(members.select("node").distinct(), "node").select("node", F.explode("items").alias("item"))
+        open_sets.select("node", F.explode("items").alias("item"))
         .groupBy("item").agg(F.first("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-        .groupBy("node").agg(F.count("*").alias("alone")))
+        .groupBy("node").agg(F.collect_list("item").alias("alone")))
+    profiles = open_sets.join(alone, "node", "left").select("node", _profiles()("items", "alone").alias("profile"))
     members = staged(
-        members.join(alone, "node", "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"),
+        members.join(profiles, "node").withColumn("common", F.aggregate("profile", F.lit(0), lambda n, i: n + i)),
         "open-buckets")
 
     rest = members.where(F.col("d1") > most).alias("x")
     fits = lambda d: F.coalesce(F.abs(F.col(f"x.{d}") - F.col(f"y.{d}")) <= most, F.lit(True))
     agreeing = F.aggregate(F.zip_with("x.marks", "y.marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, i: n + i)
     needed = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6  # shingles in both
+    shared = F.aggregate(F.zip_with("x.profile", "y.profile", lambda a, b: F.least(a, b)), F.lit(0), lambda n, i: n + i)
     # A pair is taken once: from one side, and in the first of the buckets that it shares.
     one_side = (F.col("y.d1") <= most) | (F.col("x.node") < F.col("y.node"))
     first = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.bucket")
     pairs = rest.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
                       & (F.col("y.d1") > 0) & one_side & (F.least("x.common", "y.common") >= needed) & fits("d1") & fits("d2")
-                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")) & first)
+                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")) & (shared >= needed) & first)
     compared = distances(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     found.append(compared.where(F.col("d") <= most).select("a", "b"))
     return reduce(DataFrame.union, found)
