@@ -13,8 +13,8 @@ places in buckets, which in a group of edited copies is the original. Pairs that
 these links already connect need no comparison. Distances obey the triangle
 inequality, so of the other pairs only those whose distances to the leaders
 differ by little can still be similar, and only if counts of their shingles by class
-leave room for enough in common; those of them whose signatures agree well are compared
-too. Many copies cost one comparison each, and so do copies edited too much to be similar.
+leave room for enough in common; those are compared too. No pair that shares a bucket is
+lost. Many copies cost one comparison each, and so do copies edited too much to be similar.
 """
 
 from __future__ import annotations
@@ -77,23 +77,21 @@ def word_hashes(text: Column) -> Column:
 
 
 def _signed(width: int, bands: int, rows: int):
-    """Bucket keys of a text, and a byte of each register to estimate similarities."""
-    @F.pandas_udf("keys array<long>, marks array<tinyint>")
-    def signed(texts: pd.Series) -> pd.DataFrame:
-        keys, marks = [], []
+    """Bucket keys of a text, one for each band of registers."""
+    @F.pandas_udf("array<long>")
+    def signed(texts: pd.Series) -> pd.Series:
+        keys = []
         for words in texts:
             items, counts = np.unique(shingles(words, width), return_counts=True)
             if not len(items):
                 keys.append(np.empty(0, np.int64))
-                marks.append(np.empty(0, np.int8))
                 continue
             kept = signature(items, 1 + np.log(counts), bands * rows)
             key = np.arange(bands, dtype=np.uint64)
             for row in kept.reshape(bands, rows).T:
                 key = mix(key + STEP + row)
             keys.append(key.view(np.int64))
-            marks.append((kept & np.uint64(255)).astype(np.uint8).view(np.int8))
-        return pd.DataFrame({"keys": keys, "marks": marks})
+        return pd.Series(keys)
 
     return signed
 
@@ -136,8 +134,7 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
     """Links ``a``, ``b`` between the texts that share a bucket of ``members``.
 
     ``members`` has ``bucket``, ``node`` and ``shared``, the places that a node's
-    buckets have in all; ``sets`` has the ``marks``, bucket ``keys`` and distinct ``items``
-    of each node.
+    buckets have in all; ``sets`` has the bucket ``keys`` and distinct ``items`` of each node.
     """
     def distances(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
@@ -160,7 +157,7 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
         members = members.join(led.drop("shared"), ["bucket", "node"], "left")
         open_ = led.where(F.col(turn) > most).drop(turn)
     groups = connected(reduce(DataFrame.union, found))
-    members = staged(members.join(groups, "node", "left").join(sets.select("node", "marks", "keys", F.size("items").alias("size")), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
+    members = staged(members.join(groups, "node", "left").join(sets.select("node", "keys", F.size("items").alias("size")), "node").withColumn("label", F.coalesce("label", "node")), "led-twice")
 
     # A text is open if some leader was not similar to it. Shingles that it shares with no
     # other open text count for no pair. The rest are counted in classes: what two texts have
@@ -178,7 +175,6 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
 
     rest = members.where(F.col("d1") > most).alias("x")
     fits = lambda d: F.coalesce(F.abs(F.col(f"x.{d}") - F.col(f"y.{d}")) <= most, F.lit(True))
-    agreeing = F.aggregate(F.zip_with("x.marks", "y.marks", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, i: n + i)
     needed = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6  # shingles in both
     shared = F.aggregate(F.zip_with("x.profile", "y.profile", lambda a, b: F.least(a, b)), F.lit(0), lambda n, i: n + i)
     # A pair is taken once: from one side, and in the first of the buckets that it shares.
@@ -186,7 +182,7 @@ def similar_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> Data
     first = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.bucket")
     pairs = rest.join(members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
                       & (F.col("y.d1") > 0) & one_side & (F.least("x.common", "y.common") >= needed) & fits("d1") & fits("d2")
-                      & (agreeing >= (threshold - 0.15) * F.size("x.marks")) & (shared >= needed) & first)
+                      & (shared >= needed) & first)
     compared = distances(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     found.append(compared.where(F.col("d") <= most).select("a", "b"))
     return reduce(DataFrame.union, found)
@@ -206,8 +202,8 @@ def near_duplicate_classes(
     """
     text = whole_text()
     signed = staged(
-        docs.select("doc_id", F.md5(text.cast("binary")).alias("node"), _signed(width, bands, rows)(word_hashes(text)).alias("_s"))
-        .select("doc_id", "node", "_s.keys", "_s.marks"), "signatures")
+        docs.select("doc_id", F.md5(text.cast("binary")).alias("node"), _signed(width, bands, rows)(word_hashes(text)).alias("keys")),
+        "signatures")
     buckets = signed.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     full = staged(buckets.join(sizes, "bucket"), "buckets")
@@ -215,11 +211,11 @@ def near_duplicate_classes(
 
     wanted = full.select("node").distinct()
     kept = signed.join(wanted, "node").groupBy("node").agg(
-        F.min("doc_id").alias("_kept"), F.first("marks").alias("marks"), F.first("keys").alias("keys")).withColumnRenamed("node", "_node")
+        F.min("doc_id").alias("_kept"), F.first("keys").alias("keys")).withColumnRenamed("node", "_node")
     texts = docs.select("doc_id", text.alias("text")).withColumn("node", F.md5(F.col("text").cast("binary")))
     alike = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("node") == F.col("_node"))
     sets = staged(
-        texts.join(kept, alike).select("node", "marks", "keys", _sets(width)(word_hashes(F.col("text"))).alias("items"))
+        texts.join(kept, alike).select("node", "keys", _sets(width)(word_hashes(F.col("text"))).alias("items"))
         .dropDuplicates(["node"]), "shingle-sets")
 
     labels = connected(similar_pairs(members, sets, threshold))
