@@ -36,14 +36,16 @@ def keyed(history: DataFrame, normalize: bool = False) -> DataFrame:
     return history.withColumn("ticker", key).withColumn("date", trade_date("trade_ts"))
 
 
-def resolve_stored(history: DataFrame, normalize: bool = False) -> DataFrame:
+def resolve_stored(history: DataFrame, normalize: bool = False, values: list[str] | None = None) -> DataFrame:
     """One stored row per (ticker, date) by :data:`STORED_ORDER`.
 
-    Returns ticker, date, trade_ts, sector and the bar values.
+    Returns ticker, date and ``values`` (trade_ts, sector and all bar values by
+    default). Open, high and low only break ties among themselves, so they are
+    read and shuffled where they are wanted.
     """
-    payload = ["trade_ts", "sector", *BAR_VALUES]
-    order = STORED_ORDER + ["open", "high", "low"]
-    return pick_by_order(keyed(history, normalize), ["ticker", "date"], order, payload)
+    values = values or ["trade_ts", "sector", *BAR_VALUES]
+    order = STORED_ORDER + [c for c in ("open", "high", "low") if c in values]
+    return pick_by_order(keyed(history, normalize), ["ticker", "date"], order, values)
 
 
 def history_dedup(history: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def split_events(history: DataFrame) -> DataFrame:
 def daily_sector_volume(history: DataFrame) -> DataFrame:
     """Total volume per sector and session, each ticker-day counted once
     with its resolved row."""
-    resolved = resolve_stored(history)
+    resolved = resolve_stored(history, values=["sector", "volume"])
     return resolved.groupBy("sector", "date").agg(
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("quotes")
     )
@@ -220,13 +222,13 @@ def feed_history_reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     Both sides are first reduced to one row per (ticker, date); the join
     then runs on inputs already partitioned by that key.
     """
-    from marketlens.operators.feed import latest_feed_bars
+    from marketlens.operators.feed import latest_versions, valid_bars
 
-    fed = latest_feed_bars(feed).select(
-        F.col("quote").alias("ticker"), "date", F.col("close").alias("feed_close"),
+    fed = latest_versions(valid_bars(feed), ["close", "volume"]).select(
+        "ticker", "date", F.col("close").alias("feed_close"),
         F.col("volume").alias("feed_volume"),
     )
-    stored = resolve_stored(history, normalize=True).select(
+    stored = resolve_stored(history, normalize=True, values=["close", "volume"]).select(
         "ticker", "date", F.col("close").alias("hist_close"), F.col("volume").alias("hist_volume")
     )
     both = stored.join(fed, ["ticker", "date"])
@@ -248,7 +250,7 @@ def split_adjusted_history(history: DataFrame) -> DataFrame:
     that ends one row before the current one, so Spark extends one running
     product instead of multiplying the whole tail again for every row.
     """
-    days = resolve_stored(history, normalize=True).select("ticker", "date", "close", "volume", "stock_splits")
+    days = resolve_stored(history, normalize=True, values=["close", "volume", "stock_splits"])
     ratio = F.when(F.col("stock_splits") > 0, F.col("stock_splits"))
     later = Window.partitionBy("ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product(ratio).over(later), F.lit(1.0))

@@ -29,13 +29,18 @@ def pick_by_order(
     (``largest=True``) or least ``order`` tuple, NULLs lowest.
 
     ``order`` entries are compared left to right; the payload itself breaks
-    any remaining ties, so the choice is deterministic. ``extra_aggs`` maps
-    output names to aggregates computed over the same groups in one pass.
+    any remaining ties, so the choice is deterministic. A payload column that
+    the order names is shuffled once. ``extra_aggs`` maps output names to
+    aggregates computed over the same groups in one pass.
     """
     fields = [
         (F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)
     ]
-    fields += [F.col(p).alias(f"_p{i}") for i, p in enumerate(payload)]
+    place = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    for p in payload:
+        if p not in place:
+            place[p] = f"_p{len(place)}"
+            fields.append(F.col(p).alias(place[p]))
     agg = F.max if largest else F.min
     extra_aggs = extra_aggs or {}
     picked = df.groupBy(*keys).agg(
@@ -44,6 +49,6 @@ def pick_by_order(
     )
     return picked.select(
         *keys,
-        *[F.col(f"_pick._p{i}").alias(p) for i, p in enumerate(payload)],
+        *[F.col("_pick")[place[p]].alias(p) for p in payload],
         *extra_aggs.keys(),
     )
