@@ -3,8 +3,8 @@
 A bounded sample is halved again and again, which gives lists of equal size and
 their centroids. A graph over the centroids, searched in memory, finds the lists
 near a vector. A vector near a boundary is put into every list that is almost as
-near as its nearest; a query reads the lists within a distance ratio of its
-nearest. Vectors get one more component that makes their lengths equal, so that
+near as its nearest; a query reads every list within a distance ratio of its
+nearest, however many there are. Vectors get one more component that makes their lengths equal, so that
 the nearest by distance has the largest inner product.
 """
 
@@ -82,17 +82,28 @@ class CentroidGraph:
             held, far, followed = (np.take_along_axis(x, best, 1) for x in (every, known, done))
         return held, np.sqrt(far)
 
+    def within(self, vectors: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """All centroids at most ``ratio`` times as far from each vector as its nearest."""
+        squares = (vectors**2).sum(axis=1, keepdims=True) + (self.centroids**2).sum(axis=1)
+        far = np.maximum(squares - 2 * vectors @ self.centroids.T, 0)
+        return [np.flatnonzero(row <= ratio**2 * row.min()) for row in far]
 
-def _lists(graph, longest: float, ratio: float, width: int, query: bool):
-    """Lists whose distance is at most ``ratio`` times that of the nearest."""
+
+def _lists(graph, longest: float, ratio: float, width: int | None = None):
+    """Lists whose distance is at most ``ratio`` times that of the nearest.
+
+    For entries, the graph finds the ``width`` nearest; for queries, without a width, all are compared.
+    """
     @F.pandas_udf("array<int>")
     def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             out = []
             for i in range(0, len(batch), 1000):
                 vectors = np.stack(batch.iloc[i : i + 1000]).astype(np.float64)
-                if query:  # only the direction of a query matters
+                if width is None:  # only the direction of a query matters
                     vectors *= longest / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+                    out += [ids.astype(np.int32) for ids in graph.value.within(lengthened(vectors, longest), ratio)]
+                    continue
                 ids, far = graph.value.search(lengthened(vectors, longest), width)
                 out += [row[d <= ratio * d[0]].astype(np.int32) for row, d in zip(ids, far)]
             yield pd.Series(out)
@@ -105,7 +116,7 @@ def _best(most: int):
         if not len(queries) or not len(entries):
             return pd.DataFrame({"query_id": [], "score": [], "ids": []})
         q, v = (np.stack(x).astype(np.float64) for x in (queries.embedding, entries.embedding))
-        near = np.argsort(-(q @ v.T), axis=1, kind="stable")[:, : most + 4]
+        near = np.argpartition(-(q @ v.T), min(most + 4, len(v)) - 1, axis=1)[:, : most + 4]
         # Summed alike for every pair, so that a score doesn't depend on its neighbours.
         scores = (q[:, None, :] * v[near]).sum(axis=2)
         return pd.DataFrame({
@@ -117,7 +128,7 @@ def _best(most: int):
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: int = 20_000, list_rows: int = 500,
-    replica_ratio: float = 1.02, query_ratio: float = 1.25, width: int = 64, part_rows: int = 4_000, seed: int = 0,
+    replica_ratio: float = 1.02, query_ratio: float = 1.4, width: int = 16, part_rows: int = 4_000, seed: int = 0,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
@@ -129,9 +140,9 @@ def nearest_neighbours(
     Equal vectors are one entry with their ``k + 1`` smallest ids, which is all
     that a result can hold, so copies make no list long. A long list is cut into
     parts of ``part_rows`` entries and as many queries. Centroids are fitted on at
-    most ``sample_rows`` vectors and every vector is indexed. ``width`` is how many
-    lists a search keeps in view; indexing needs fewer, since it takes only lists
-    almost as near as the nearest.
+    most ``sample_rows`` vectors and every vector is indexed, in at most ``width`` lists.
+    Only ``query_ratio`` decides which lists a query reads. Where vectors hardly form
+    clusters, nearly all lists are about as near as the nearest and have to be read.
     """
     spark = vectors.sparkSession
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -152,8 +163,8 @@ def nearest_neighbours(
     centroids = balanced_centroids(points, min(count // list_rows, len(points) // 8) or 1, seed)
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids, seed=seed))
 
-    posted = staged(entries.withColumn("list", F.explode(_lists(graph, longest, replica_ratio, min(width, 16), False)("embedding"))), "posting-lists")
-    sought = staged(asked.withColumn("list", F.explode(_lists(graph, longest, query_ratio, width, True)("embedding"))), "sought-lists")
+    posted = staged(entries.withColumn("list", F.explode(_lists(graph, longest, replica_ratio, width)("embedding"))), "posting-lists")
+    sought = staged(asked.withColumn("list", F.explode(_lists(graph, longest, query_ratio)("embedding"))), "sought-lists")
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
     grid = F.broadcast(staged(parts(posted, "_v").join(parts(sought, "_q"), "list"), "list-parts"))  # a row for each list
 

@@ -47,3 +47,15 @@ def test_vector_search_finds_nearly_all_neighbours(spark):
     if copies.score.nunique() == 1:
         assert list(copies.vec_id) == list(range(100, 110))
     assert vectors.nearest_neighbours(table.where("vec_id > 8999"), table).count() == 0
+
+
+def test_recall_holds_with_over_a_thousand_lists(spark):
+    points = np.random.default_rng(4).normal(size=(10_000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = vectors.nearest_neighbours(table, table.where("vec_id % 400 = 0"), k=10, list_rows=9).toPandas()
+    hits = 0
+    for q, got in found.groupby("query_id"):
+        scores = points.astype(float) @ points[q]
+        scores[q] = -np.inf
+        hits += (got.score >= np.sort(scores)[-10] - 1e-4).sum()
+    assert hits >= 0.97 * 250
