@@ -6,70 +6,86 @@ the released blocks goes next. At every moment each source is then less than one
 block away from its exact share. When a source has no blocks left, the others
 share its slots in proportion, so every row is placed.
 
-Weights are whole shares of a cycle. At the end of a cycle every source has had
-exactly its shares, so the order within a cycle repeats and only cycles with
-different supplies are scheduled; a block's slot then follows from its number.
+Times follow from the exact weights, so the deviation stays below one block
+however long the order is. The schedule is cut into cycles: how many blocks each
+source has placed before a cycle is all that is needed to list its slots, so the
+cycles are listed in parallel.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import whole_text, without
+from marketlens.llm.staging import staged, whole_text, without
 
 
-def whole_shares(weights: dict, cycle: int) -> dict:
-    """Weights as whole numbers that add up to about ``cycle``, each 1 at least."""
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: int(exact[s]) - exact[s])
-    for s in by_rest[: max(0, cycle - sum(shares.values()))]:
-        shares[s] += 1
-    return shares
+def whole_shares(weights: dict) -> dict:
+    """Whole numbers in exactly the proportion of the weights; none is below 2**-64 of the largest."""
+    least = Fraction(max(weights.values())) / 2**64
+    exact = {s: max(Fraction(w), least) for s, w in weights.items()}
+    common = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * common) for s, w in exact.items()}
 
 
-def schedule(shares: dict, supply: dict) -> list[tuple]:
-    """(source, number, release, deadline, slot) of the blocks of one cycle.
+def schedule(shares: dict, supply: dict, placed: dict | None = None, most: int | None = None) -> list[tuple]:
+    """(source, number, release, deadline, slot) of the next ``most`` blocks, or of all.
 
-    A source flows at its share until its supply ends. A block may run from the
+    ``placed`` has the number of blocks that each source has placed before. A
+    source flows at its share until its supply ends. A block may run from the
     slot in which its flow begins to the one in which it is complete.
     """
-    blocks = []
-    for source, n in supply.items():
-        share = shares[source]
-        flowed = [sum(min(shares[o] * k, m * share) for o, m in supply.items()) for k in range(n + 1)]
-        blocks += [(flowed[k] // share, -(-flowed[k + 1] // share), str(source), k, source) for k in range(n)]
-    blocks.sort(key=lambda b: b[:4])
-    placed, ready, at = [], [], 0
-    for slot in range(len(blocks)):
-        while at < len(blocks) and blocks[at][0] <= slot:
-            release, deadline, name, k, source = blocks[at]
-            heapq.heappush(ready, (deadline, name, k, release, source))
-            at += 1
-        deadline, _, k, release, source = heapq.heappop(ready)
-        placed.append((source, k, release, deadline, slot))
-    return placed
-
-
-def cycles(shares: dict, blocks: dict) -> list[tuple[int, int, int, dict]]:
-    """(first cycle, last cycle, first slot, supply) of each run of equal cycles."""
-    runs, cycle, slot = [], 0, 0
-    while True:
-        supply = {s: min(shares[s], n - shares[s] * cycle) for s, n in blocks.items() if n > shares[s] * cycle}
-        if not supply:
-            return runs
-        times = min(blocks[s] // shares[s] - cycle if n == shares[s] else 1 for s, n in supply.items())
-        runs.append((cycle, cycle + times - 1, slot, supply))
-        cycle, slot = cycle + times, slot + times * sum(supply.values())
+    placed = placed or dict.fromkeys(supply, 0)
+    first = sum(placed.values())
+    last = sum(supply.values()) if most is None else min(first + most, sum(supply.values()))
+    flowed = lambda share, k: sum(min(shares[o] * k, m * share) for o, m in supply.items())
+    waiting, ready, out = [], [], []
+
+    def wait(source, k):
+        if k < supply[source]:
+            share = shares[source]
+            release, deadline = flowed(share, k) // share, -(-flowed(share, k + 1) // share)
+            heapq.heappush(waiting, (release, str(source), source is None, deadline, k, source))
+
+    for source, k in placed.items():
+        wait(source, k)
+    for slot in range(first, last):
+        while waiting and waiting[0][0] <= slot:
+            release, name, null, deadline, k, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, name, null, k, release, source))
+        deadline, _, _, k, release, source = heapq.heappop(ready)
+        out.append((source, k, release, deadline, slot))
+        wait(source, k + 1)
+    return out
+
+
+def scheduled(spark: SparkSession, shares: dict, supply: dict, cycle: int) -> DataFrame:
+    """The whole schedule as a table; the driver keeps one row for each ``cycle`` slots."""
+    sources, placed, starts = list(supply), dict.fromkeys(supply, 0), []
+    for _ in range(0, sum(supply.values()), cycle):
+        starts.append((list(placed.values()),))
+        for source, k, *_ in schedule(shares, supply, placed, cycle):
+            placed[source] = k + 1
+
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for before in batch.placed:
+                found = schedule(shares, supply, dict(zip(sources, map(int, before))), cycle)
+                yield pd.DataFrame(found, columns=["_s", "_k", "mix_release", "mix_deadline", "mix_slot"])
+
+    return spark.createDataFrame(starts, "placed array<long>").mapInPandas(
+        slots, "_s string, _k long, mix_release long, mix_deadline long, mix_slot long")
 
 
 def mix_sources(
     docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
-    block_bytes: int = 1 << 20, cycle: int = 1000, part_rows: int = 2_000, seed: int = 0,
+    block_bytes: int = 1 << 20, cycle: int = 10_000, part_rows: int = 2_000, seed: int = 0,
 ) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``, ``source``) in one mixed order.
 
@@ -81,8 +97,8 @@ def mix_sources(
     byte. Repeated rows are all placed. Input columns named like the new ones
     give way. Rows of a source are taken in a random order that ``seed`` fixes.
 
-    The driver holds one row for each source and each distinct slot of a cycle,
-    so sources should be a short list. A source is cut by hash into parts of
+    The driver walks through all blocks and keeps one number for each source and
+    ``cycle`` slots, so sources should be a short list. A source is cut by hash into parts of
     about ``part_rows`` rows, so a dominant one spreads over many tasks.
     """
     spark = docs.sparkSession
@@ -94,16 +110,9 @@ def mix_sources(
     totals = {r[0]: (r[1], r[2]) for r in rows.groupBy("source").agg(F.sum("_size"), F.count("*")).collect()}
     if weights is None:
         weights = {s: n**temperature for s, (n, _) in totals.items()}
-    shares = whole_shares({s: weights.get(s, min(weights.values())) for s in totals}, cycle) if totals else {}
+    shares = whole_shares({s: weights.get(s, min(weights.values())) for s in totals}) if totals else {}
     blocks = {s: -(-n // block_bytes) for s, (n, _) in totals.items()}
-    slots = [
-        (s, shares[s], first, last, k, start, sum(supply.values()), release, deadline, slot)
-        for first, last, start, supply in cycles(shares, blocks)
-        for s, k, release, deadline, slot in schedule(shares, supply)
-    ]
-    table = spark.createDataFrame(
-        slots, "_s string, _share long, _first long, _last long, _k long, _start long, _length long,"
-        " _release long, _deadline long, _slot long")
+    table = staged(scheduled(spark, shares, blocks, cycle), "mix-schedule")
 
     parts = max([n for _, n in totals.values()], default=0) // part_rows + 1
     rows = rows.withColumn("_part", F.pmod("mix_rank", F.lit(parts)))
@@ -119,19 +128,10 @@ def mix_sources(
         .join(starts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_part") == F.col("_p")))
         .withColumn("mix_block", F.floor((F.col("_before") + F.col("_within")) / block_bytes))
     )
-    # The table's size depends on the number of sources and the cycle, not on the rows.
-    turn = F.floor(F.col("mix_block") / F.col("_share"))
-    base = F.col("_start") + (turn - F.col("_first")) * F.col("_length")
-    return (
-        numbered.join(
-            F.broadcast(table),
-            F.col("source").eqNullSafe(F.col("_s")) & (F.col("mix_block") % F.col("_share") == F.col("_k"))
-            & turn.between(F.col("_first"), F.col("_last")),
-        )
-        .withColumns({"mix_release": base + F.col("_release"), "mix_deadline": base + F.col("_deadline"),
-                      "mix_slot": base + F.col("_slot")})
-        .select(*without(docs, *new).columns, *new)
-    )
+    # One row for each block: small enough to broadcast at first, joined by source and number later.
+    return numbered.join(
+        table, F.col("source").eqNullSafe(F.col("_s")) & (F.col("mix_block") == F.col("_k"))
+    ).select(*without(docs, *new).columns, *new)
 
 
 def in_mixed_order(mixed: DataFrame, file_blocks: int = 64) -> DataFrame:

@@ -19,6 +19,15 @@ def test_every_prefix_is_within_one_block_of_the_exact_shares():
         assert all(abs(done[s] - n * (slot + 1) / 100) < 1 for s, n in shares.items())
 
 
+def test_long_orders_keep_to_the_exact_weights(spark):
+    weights, supply = {"a": 2.0, "b": 1.0, "c": 0.0007}, {"a": 20_000, "b": 10_000, "c": 7}
+    placed = mixing.scheduled(spark, mixing.whole_shares(weights), supply, 1000).toPandas().sort_values("mix_slot")
+    assert list(placed.mix_slot) == list(range(30_007))
+    for source, weight in weights.items():
+        done = (placed._s == source).cumsum().to_numpy()
+        assert abs(done - weight / sum(weights.values()) * np.arange(1, 30_008)).max() < 1
+
+
 def test_mix_places_every_row_once(spark):
     rows = [(i, "x" * (i % 50), ["a", "b", None][min(i % 5, 2)], i) for i in range(2000)] + [(None, None, None, 0), (1, "x", "b", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot long")
