@@ -1,7 +1,7 @@
 """Groups of near-duplicate texts by ProbMinHash.
 
-Texts are weighted sets of five-word shingles. Each shingle sends points at the
-rate of its weight to random registers; a register keeps the earliest, and
+Texts are sets of five-word shingles. Each shingle sends points at the same
+rate to random registers, however often it is repeated; a register keeps the earliest, and
 points later than every register end the work early. Two signatures agree in a
 register with the probability Jaccard similarity of their texts. Texts that
 agree in a whole band of registers share a bucket and are then compared by their
@@ -82,11 +82,11 @@ def _signed(width: int, bands: int, rows: int):
     def signed(texts: pd.Series) -> pd.Series:
         keys = []
         for words in texts:
-            items, counts = np.unique(shingles(words, width), return_counts=True)
+            items = np.unique(shingles(words, width))
             if not len(items):
                 keys.append(np.empty(0, np.int64))
                 continue
-            kept = signature(items, 1 + np.log(counts), bands * rows)
+            kept = signature(items, np.ones(len(items)), bands * rows)  # weighted as the sets that are compared
             key = np.arange(bands, dtype=np.uint64)
             for row in kept.reshape(bands, rows).T:
                 key = mix(key + STEP + row)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from marketlens.llm import near_duplicates as N
 
@@ -53,3 +54,14 @@ def test_signatures_estimate_probability_jaccard():
     true = sum(1 / sum(max(x.get(e, 0) / x[d], y.get(e, 0) / y[d]) for e in items) for d in x.keys() & y.keys())
     agree = np.mean(N.signature(a, wa, 4096) == N.signature(b, wb, 4096))
     assert abs(agree - true) < 0.04
+
+
+def test_repeated_lines_lose_no_similar_pair(spark):
+    draw, missed = np.random.default_rng(1), 0
+    keys = N._signed(width=1, bands=24, rows=5).func
+    for _ in range(300):
+        words = draw.integers(0, 2**62, 100)
+        one, other = words[:90], words[10:]  # similarity 0.8
+        a, b = keys(pd.Series([np.concatenate([one, np.repeat(one[:30], 49)]), other]))
+        missed += not set(a) & set(b)
+    assert missed <= 1, missed
