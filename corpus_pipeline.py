@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
 written and read back as the next stage's documents. All stages but the last
-return the columns that they were given.
+return the columns that they were given. The mixed order is that of the files by
+name and of the rows in them; Spark reads files in another order, so the last
+stage returns each document's ``place``, by which the result can be sorted.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality
 from marketlens.llm.queries import held_out, tokenizer_file
-from marketlens.llm.staging import staged
+from marketlens.llm.staging import staged, written_place
 from marketlens.sources.tables import read_table
 
 
@@ -40,9 +42,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The SentencePiece ids of each document."""
-    encoded = pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select("doc_id", "source", "lang", "piece_ids")
+    """The SentencePiece ids of each document, and its place in the order that was written."""
+    encoded = pieces.encode_pieces(docs.withColumn("place", written_place()), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("place", "doc_id", "source", "lang", "piece_ids")
 
 
 STAGES = [

@@ -20,6 +20,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_place():
+    """Where a row of stored files was written: partition, file of the partition, row.
+
+    Sorting by it restores the order in which a table was written, which reading doesn't keep.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("int")
+    return F.struct(
+        number(r"^part-(\d+)").alias("part"), number(r"[.-]c(\d+)\.").alias("file"),
+        F.col("_metadata.row_index").alias("row"))
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that an operator is about to add under these names."""
     taken = {n.lower() for n in names}
