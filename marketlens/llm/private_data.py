@@ -25,8 +25,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-# Runs of identifier characters with a digit or an at sign.
-TOKEN = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9@._%+-]{6,}+"
+# Runs of identifier characters with a digit or an at sign, and groups of digits after spaces.
+TOKEN = (r"(?<![A-Za-z0-9@._%+-])(?:\([0-9]++\)\x20?+)?+(?=[A-Za-z._%+-]*+[0-9@])(?:[._%+-]*+[A-Za-z0-9@]++)++"
+         r"(?:\x20[0-9]{2,}+(?:[.-][0-9]++)*+)*+")
 SPAN = "struct<kind:string,start:bigint,end:bigint,first:bigint,last:bigint>"
 
 
@@ -101,19 +102,39 @@ def in_order(spans: Column) -> Column:
         sign(a["start"], b["start"]), sign(rank(a), rank(b)), sign(a["end"], b["end"]), F.lit(0)))
 
 
-def tokens_in_context(text: Column) -> Column:
-    """Identifier-like tokens with the patterns that the words around them make."""
-    def make(match, start, first, before, after):
-        word = lambda side, at: F.lower(F.regexp_replace(F.substring_index(side, " ", at), r"[0-9\s]+", "0"))
-        shape = F.regexp_replace(F.regexp_replace(match, "[0-9]+", "9"), "[A-Za-z]+", "a")
-        left, right = F.rtrim(before), F.ltrim(after)
-        return F.when(F.length(digits(match)) >= 5, F.struct(
-            match.alias("value"), start.alias("start"), (start + F.length(match)).alias("end"),
-            first.alias("first"), (first + F.octet_length(match)).alias("last"),
-            F.array(F.concat_ws(" ", word(left, -2), F.lit("_"), shape),
-                    F.concat_ws(" ", word(left, -1), F.lit("_"), word(right, 1), shape)).alias("patterns")))
-    item = "struct<value:string,start:bigint,end:bigint,first:bigint,last:bigint,patterns:array<string>>"
-    return F.when(text.rlike("[0-9]{2}"), located(text, TOKEN, make, item)).otherwise(F.array().cast(f"array<{item}>"))
+def places(text: Column, known: Column, reach: int = 64) -> Column:
+    """Known spans and other identifier-like tokens, with the patterns that the words around them make.
+
+    A pattern is made of whole words within ``reach`` bytes and says nothing about
+    the identifier itself, so one of another form can stand in the same place.
+    """
+    def token(match, start, first, before, after):
+        return F.when((F.length(digits(match)) >= 5) & (F.length(match) >= 6), F.struct(
+            F.lit(None).cast("string").alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"),
+            first.alias("first"), (first + F.octet_length(match)).alias("last")))
+
+    tokens = F.when(text.rlike("[0-9]{2}"), located(text, TOKEN, token, SPAN)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    others = F.filter(tokens, lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    # Of overlapping known spans the first one stands for the place.
+    apart = F.filter(known, lambda s, i: (i == 0) | (s["start"] >= F.get(known, i - 1)["end"]))
+
+    def around(source):
+        cut = lambda first, length: F.substring(source, (first + 1).cast("int"), length.cast("int")).cast("string")
+        words = lambda side: F.trim(F.lower(F.regexp_replace(F.regexp_replace(side, r"\s+", " "), "[0-9]+", "0")))
+
+        def place(s):
+            left = words(cut(F.greatest(s["first"] - reach, F.lit(0)), F.least(s["first"], F.lit(reach))))
+            right = F.substring_index(words(cut(s["last"], F.lit(reach))), " ", 1)
+            return F.struct(
+                s.alias("span"), cut(s["first"], s["last"] - s["first"]).alias("value"),
+                F.array_compact(F.array(
+                    F.when(left != "", F.concat(F.substring_index(left, " ", -2), F.lit(" _"))),
+                    F.when((left != "") | (right != ""), F.concat(F.substring_index(left, " ", -1), F.lit(" _ "), right)),
+                )).alias("patterns"))
+        return F.transform(F.concat(apart, others), place)
+
+    # The lambda's variable holds the bytes once, however many places there are.
+    return F.get(F.transform(F.array(text.cast("binary")), around), F.lit(0))
 
 
 def learned_identifiers(places: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
@@ -121,12 +142,13 @@ def learned_identifiers(places: DataFrame, rounds: int, confidence: float, suppo
 
     ``places`` has ``value``, ``pattern`` and ``seed`` (a kind or null). A
     pattern's score for a kind is the mean score of the identifiers in its
-    place, counting one more that scores 0; it needs ``support`` seeds.
+    place, counting one more that scores 0. It needs ``support`` identifiers that are
+    seeds or were learned with ``confidence``, so learned ones lead to new patterns.
     """
     edges = staged(places.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count("seed").alias("seeds")).where(
-        (F.col("seeds") >= support) & (F.col("n") > F.col("seeds")))
-    # Patterns without an unknown identifier, or with few seeds, can teach nothing.
+        (F.col("n") > support) & (F.col("n") > F.col("seeds")))
+    # Patterns without an unknown identifier, or with few identifiers at all, can teach nothing.
     useful = staged(edges.join(sizes, "pattern"), "useful-patterns")
     unknown = useful.where("seed is null").select("pattern", "value")
     known = useful.where("seed is not null").select("pattern", "n", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
@@ -136,7 +158,9 @@ def learned_identifiers(places: DataFrame, rounds: int, confidence: float, suppo
         if scores is not None:
             again = useful.where("seed is null").select("pattern", "value", "n").join(scores, "value")
             evidence = known.unionByName(again.select("pattern", "n", "kind", "score"))
-        patterns = evidence.groupBy("pattern", "kind").agg((F.sum("score") / (F.first("n") + 1)).alias("score"))
+        sure = F.count(F.when(F.col("score") >= confidence, 1))
+        patterns = evidence.groupBy("pattern", "kind").agg(
+            (F.sum("score") / (F.first("n") + 1)).alias("score"), sure.alias("sure")).where(F.col("sure") >= support)
         scores = staged(
             unknown.join(patterns, "pattern").groupBy("value").agg(
                 F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score")),
@@ -156,21 +180,19 @@ def find_private_data(
     the new ones give way; ``keep_text=False`` leaves the text out.
     """
     text = whole_text()
-    rows = without(docs, "base_spans", "spans", "_tokens", "_row").withColumns({
-        "base_spans": base_spans(text), "_tokens": tokens_in_context(text), "_row": F.monotonically_increasing_id(),
-    })
+    rows = without(docs, "base_spans", "spans", "_places", "_row").withColumns({
+        "base_spans": base_spans(text), "_row": F.monotonically_increasing_id(),
+    }).withColumn("_places", places(text, F.col("base_spans")))
     rows = staged(rows if keep_text else rows.drop("text"), "private-data")
 
-    tokens = rows.where(F.size("_tokens") > 0).select("_row", "base_spans", F.explode("_tokens").alias("t"))
-    over = F.filter("base_spans", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start")))
-    tokens = tokens.select("_row", "t.*", F.get(over, F.lit(0))["kind"].alias("seed"))
+    found = rows.select("_row", F.explode("_places").alias("p")).select("_row", "p.*", F.col("p.span.kind").alias("seed"))
     learned = learned_identifiers(
-        tokens.select("value", "seed", F.explode("patterns").alias("pattern")), rounds, confidence, support)
-    new = tokens.where("seed is null").join(learned, "value").groupBy("_row").agg(
-        F.collect_list(F.struct("kind", "start", "end", "first", "last")).alias("_new"))
+        found.select("value", "seed", F.explode("patterns").alias("pattern")), rounds, confidence, support)
+    new = found.where("seed is null").join(learned, "value").groupBy("_row").agg(
+        F.collect_list(F.struct("kind", "span.start", "span.end", "span.first", "span.last")).alias("_new"))
     joined = rows.join(new, "_row", "left")
     spans = in_order(F.concat("base_spans", F.coalesce("_new", F.array().cast(f"array<{SPAN}>"))))
-    return joined.withColumn("spans", spans).drop("_row", "_tokens", "_new")
+    return joined.withColumn("spans", spans).drop("_row", "_places", "_new")
 
 
 def redacted(text: Column, spans: Column) -> Column:

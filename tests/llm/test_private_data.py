@@ -52,3 +52,16 @@ def test_context_finds_an_identifier_without_the_usual_form(spark):
     assert found[0].clean == "Please call the office at <phone> today"
     assert found[None].spans == [] and found[None].clean is None
     assert all(len(r.base_spans) == 1 for i, r in found.items() if i is not None and i < 99)
+    assert found[99].base_spans == [] and found[99].clean == "Please call the office at <phone> today"
+
+
+def test_learned_identifiers_lead_to_new_patterns(spark):
+    # Made-up numbers: the second place never holds one of the usual form.
+    texts = [f"Please call the office at +1 555 123-{4000 + i} today" for i in range(60)]
+    texts += [f"Please call the office at 555 123-{5000 + i} today" for i in range(8)]
+    texts += [f"My desk has extension 555 123-{5000 + i} since May" for i in range(8)]
+    texts += ["My desk has extension (555) 123-7777 since May"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = P.find_private_data(docs).withColumn("clean", P.redacted(F.col("text"), F.col("spans")))
+    assert {r.clean for r in found.collect()} == {
+        "Please call the office at <phone> today", "My desk has extension <phone> since May"}
