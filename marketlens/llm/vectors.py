@@ -111,17 +111,24 @@ def _lists(graph, longest: float, ratio: float, width: int | None = None):
 
 
 def _best(most: int):
-    """Compare the queries and vectors of one part of a list."""
+    """Compare the queries and vectors of one part of a list.
+
+    Of entries that tie with the last of the ``most`` best, those with the smallest ids stay.
+    """
     def compare(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(entries):
             return pd.DataFrame({"query_id": [], "score": [], "ids": []})
+        entries = entries.iloc[np.argsort([ids[0] for ids in entries.ids])]
         q, v = (np.stack(x).astype(np.float64) for x in (queries.embedding, entries.embedding))
-        near = np.argpartition(-(q @ v.T), min(most + 4, len(v)) - 1, axis=1)[:, : most + 4]
+        near, n = q @ v.T, min(most, len(v))
+        last = np.partition(near, -n, axis=1)[:, -n, None]
+        slack = 1e-12 * np.sqrt((q**2).sum(axis=1, keepdims=True) * (v**2).sum(axis=1).max())  # for rounding
+        above = near > last + slack
+        level = (near >= last - slack) & ~above
+        at, of = np.nonzero(above | (level & (level.cumsum(axis=1, dtype=np.int32) <= most)))
         # Summed alike for every pair, so that a score doesn't depend on its neighbours.
-        scores = (q[:, None, :] * v[near]).sum(axis=2)
         return pd.DataFrame({
-            "query_id": np.repeat(queries.query_id.to_numpy(), near.shape[1]), "score": scores.ravel(),
-            "ids": entries.ids.to_numpy()[near.ravel()],
+            "query_id": queries.query_id.to_numpy()[at], "score": (q[at] * v[of]).sum(axis=1), "ids": entries.ids.to_numpy()[of],
         })
     return compare
 

@@ -59,3 +59,13 @@ def test_recall_holds_with_over_a_thousand_lists(spark):
         scores[q] = -np.inf
         hits += (got.score >= np.sort(scores)[-10] - 1e-4).sum()
     assert hits >= 0.97 * 250
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_ids(spark):
+    bits = np.array([[i >> b & 1 for b in range(10)] for i in range(1, 1024)], float)[::-1]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(bits)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_neighbours(table, table.where("vec_id % 100 = 7"), k=10, list_rows=2000)
+    for q, got in found.toPandas().groupby("query_id"):
+        scores = bits @ bits[q]
+        best = [i for i in np.lexsort((np.arange(len(bits)), -scores)) if i != q][:10]
+        assert list(got.sort_values("rank").vec_id) == best
