@@ -226,7 +226,11 @@ def near_duplicate_classes(
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest doc_id."""
-    classes = near_duplicate_classes(docs, **settings)
-    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """``docs`` with one row of each class: the one with the smallest doc_id.
+
+    A null doc_id comes after all others. Of rows with equal ids in a class one stays.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    kept = near_duplicate_classes(rows.select(own, "text"), **settings).select("class_id._row").distinct()
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -65,3 +65,10 @@ def test_repeated_lines_lose_no_similar_pair(spark):
         a, b = keys(pd.Series([np.concatenate([one, np.repeat(one[:30], 49)]), other]))
         missed += not set(a) & set(b)
     assert missed <= 1, missed
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rows = [(None, "only here"), (None, "twice"), (5, "twice"), (7, "same id"), (7, "same id"), (7, "other text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.text, r.doc_id) for r in N.without_near_duplicates(docs).collect()), key=str)
+    assert found == [("no id", None), ("only here", None), ("other text", 7), ("same id", 7), ("twice", 5)]
