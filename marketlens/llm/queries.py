@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality, search, sharding, token_counts, vectors, warc
+from marketlens.llm import byte_pairs, mixing, near_duplicates, pieces, private_data, quality, search, sharding, token_counts, vectors, warc
 from marketlens.llm.staging import whole_text
 from marketlens.sources.tables import read_table, table_path
 
@@ -69,6 +69,17 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    both = byte_pairs.decode_bytes(byte_pairs.encode_bytes(docs, ranks), ranks)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return both.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates_of(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
