@@ -5,8 +5,10 @@ Its prefix is the three rarest grams and all that equal the last of them. Two
 disjoint grams of the prefix, chosen by dynamic programming to be as rare as
 possible, are its pivots. One edit can't change both, so of two near words, the one
 whose prefix ends with the rarer gram has a pivot that is in the other's prefix. The
-gram keeps its place there, or moves by the difference in length. Words meet
-only where gram, place and length agree, and a distance check decides.
+place there is limited too: either nothing changed up to the end of the left pivot, or
+nothing changed from the start of the right one. The edit is then in one half of the
+other part, so the other half is unchanged as well. Words meet only where all that is
+unchanged and the length agree, and a distance check decides.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.staging import staged, whole_text
@@ -22,7 +24,8 @@ from marketlens.llm.staging import staged, whole_text
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3
-GRAMS = "struct<last: int, prefix: array<struct<gram: int, place: int, pivot: boolean>>>"
+GRAMS = "struct<last: int, prefix: array<struct<place: int, pivot: int>>>"
+LEFT, RIGHT = 1, 2
 
 
 def word_counts(docs: DataFrame, least_letters: int = 7, least_times: int = 2) -> DataFrame:
@@ -54,13 +57,34 @@ def rarest_disjoint(prefix: list[tuple[int, int]]) -> tuple[int, int]:
     return pair
 
 
-def pivotal_grams(word: str, ranks: dict[str, int]) -> dict:
-    """The prefix of a word and its pivots; a gram of lower rank is rarer."""
+def pivotal_grams(word: str, ranks: dict[str, int]) -> tuple[int, list[tuple[int, int]]]:
+    """Last rank of the prefix, and the prefix as places, each with the pivot it is, or 0.
+
+    A gram of lower rank is rarer.
+    """
     grams = [(i, ranks[word[i : i + 2]]) for i in range(len(word) - 1)]
     last = sorted(rank for _, rank in grams)[PREFIX - 1]
     prefix = [(place, rank) for place, rank in grams if rank <= last]
     pivots = rarest_disjoint(prefix)
-    return {"last": last, "prefix": [{"gram": r, "place": p, "pivot": p in pivots} for p, r in prefix]}
+    return last, [(place, pivots.index(place) + 1 if place in pivots else 0) for place, _ in prefix]
+
+
+def unchanged_parts(side: int, longer: int = 0) -> list[Column]:
+    """Hashes of what one edit leaves of a word, with a gram at ``place``.
+
+    Up to the end of the gram nothing changed; ``side`` tells whether words are read from
+    the left or from the right. The edit is in one half of the rest. The halves are those of the
+    near word, which is ``longer`` by -1, 0 or 1.
+    """
+    read = F.col("word") if side == LEFT else F.reverse("word")
+    size = F.length("word")
+    end = F.col("place") + 2 if side == LEFT else size - F.col("place")
+    half = end + F.floor((size + longer - end) / 2).cast("int")
+    rest = F.substr(read, half - longer + 1)
+    return [
+        F.xxhash64(F.lit(side), size + longer, F.substr(read, F.lit(1), half)),
+        F.xxhash64(F.lit(-side), size + longer, F.substr(read, F.lit(1), end), rest),
+    ]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -74,25 +98,28 @@ def near_words(words: DataFrame) -> DataFrame:
     # At most the square of the alphabet of 90 letters, whatever the number of words.
     ranks = {row.gram: i for i, row in enumerate(counts.orderBy("count", "gram").collect())}
 
+    place = pa.struct([("place", pa.int32()), ("pivot", pa.int32())])
+    fields = [("last", pa.int32()), ("prefix", pa.list_(place))]
+
     @F.arrow_udf(GRAMS)
     def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([pivotal_grams(w, ranks) for w in batch.to_pylist()], pa.struct([
-                ("last", pa.int32()),
-                ("prefix", pa.list_(pa.struct([("gram", pa.int32()), ("place", pa.int32()), ("pivot", pa.bool_())])))]))
+            found = [pivotal_grams(w, ranks) for w in batch.to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array(column, kind) for column, (_, kind) in zip(zip(*found) if found else ([], []), fields)],
+                [name for name, _ in fields])
 
     chosen = words.select("word", "n", grams("word").alias("g")).select("word", "n", "g.last", F.inline("g.prefix"))
+    chosen = staged(chosen, "word-grams")
     held = chosen.select(
-        "gram", "place", F.length("word").alias("size"), F.col("word").alias("b"), F.col("n").alias("n_b"), F.col("last").alias("last_b"))
-    # A gram before the edit keeps its place; one after it moves with the length.
-    moves = F.expr("inline(array((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))) as (moved, longer)")
-    asked = chosen.where("pivot").select("gram", "place", "last", F.col("word").alias("a"), F.col("n").alias("n_a"), moves).select(
-        "gram", (F.col("place") + F.col("moved")).alias("place"), (F.length("a") + F.col("longer")).alias("size"), "a", "n_a", "last")
-    close = (F.col("last") <= F.col("last_b")) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    on = [asked[c] == held[c] for c in ("gram", "place", "size")]
-    found = asked.join(held, [*on, close]).select("a", "n_a", "b", "n_b")
+        F.explode(F.array(*unchanged_parts(LEFT), *unchanged_parts(RIGHT))).alias("key"),
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+    parts = lambda side: F.array(*[part for longer in (-1, 0, 1) for part in unchanged_parts(side, longer)])
+    asked = chosen.where("pivot > 0").select(
+        F.explode(F.when(F.col("pivot") == LEFT, parts(LEFT)).otherwise(parts(RIGHT))).alias("key"), "word", "n", "last")
+    found = asked.join(held, "key").where("last <= near_last and word != near and levenshtein(word, near, 1) = 1")
     way = lambda *names: F.struct(*[F.col(c).alias(name) for c, name in zip(names, ("word", "near", "near_n"))])
-    return found.select(F.inline(F.array(way("a", "b", "n_b"), way("b", "a", "n_a")))).distinct()
+    return found.select(F.inline(F.array(way("word", "near", "near_n"), way("near", "word", "n")))).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
