@@ -16,10 +16,11 @@ import heapq
 import io
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ LETTER, NUMBER, SPACE, OTHER, BREAK = range(5)
 KINDS = ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s"))
 ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}  # split off after an apostrophe
 SLICE = 1 << 20  # characters worked on at once
+PLACES = (1 << 32) - 1
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,7 +113,7 @@ class PerfectHash:
 class Vocabulary:
     """Tokens and ranks of one byte-level model, from lines of base64 and rank."""
 
-    def __init__(self, source: bytes, held_words: int = 100_000):
+    def __init__(self, source: bytes, held_words: int = 200_000):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, io.BytesIO(source))}
         size = 1 + max(self.ranks.values())
         self.spelled = [b""] * size
@@ -143,43 +145,56 @@ class Vocabulary:
         return (sums[starts + sizes] - sums[starts]) * self.inverse[starts]
 
     def merge(self, word: bytes) -> bytes:
-        """Ids of a word whose bytes are merged by rank, the first pair first among equals."""
+        """Ids of a word whose bytes are merged by rank, the first pair first among equals.
+
+        A pair of neighbours is held as its rank and its place in one number.
+        """
         n, rank_of, push, pop = len(word), self.ranks.get, heapq.heappush, heapq.heappop
-        end = [*range(1, n + 1), n]  # where the part that starts here ends; 0 once it is merged
+        end = [*range(1, n + 1), n]  # where the part that starts here ends
         before = [*range(-1, n)]  # where the part before it starts
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(word[i : i + 2])) is not None]
+        pairs = [-1 if (rank := rank_of(word[i : i + 2])) is None else rank << 32 | i for i in range(n - 1)]
+        pairs.append(-1)
+        heap = [pair for pair in pairs if pair >= 0]
         heapq.heapify(heap)
         while heap:
-            _, start, stop = pop(heap)
+            pair = pop(heap)
+            start = pair & PLACES
+            if pairs[start] != pair:  # a part of it was merged since
+                continue
             middle = end[start]
-            if middle and middle < n and end[middle] == stop:
-                end[start], end[middle] = stop, 0
-                if stop < n:
-                    before[stop] = start
-                    after = end[stop]
-                    if (rank := rank_of(word[start:after])) is not None:
-                        push(heap, (rank, start, after))
-                if start:
-                    first = before[start]
-                    if (rank := rank_of(word[first:stop])) is not None:
-                        push(heap, (rank, first, stop))
+            end[start] = stop = end[middle]
+            pairs[middle] = pairs[start] = -1
+            if stop < n:
+                before[stop] = start
+                rank = rank_of(word[start : end[stop]])
+                if rank is not None:
+                    pairs[start] = pair = rank << 32 | start
+                    push(heap, pair)
+            if start:
+                first = before[start]
+                rank = rank_of(word[first:stop])
+                if rank is None:
+                    pairs[first] = -1
+                else:
+                    pairs[first] = pair = rank << 32 | first
+                    push(heap, pair)
         ids, at = [], 0
         while at < n:
             ids.append(self.ranks[word[at : end[at]]])
             at = end[at]
         return array("i", ids).tobytes()
 
-    def merged(self, word: bytes) -> bytes:
-        """As :meth:`merge`, with short words held until as many newer ones were seen."""
-        found = self.words.get(word)
-        if found is None:
-            found = self.older.get(word)
-            if found is None:
-                found = self.merge(word)
-            if len(word) <= 64:
-                if len(self.words) >= self.held_words:
-                    self.words, self.older = {}, self.words
-                self.words[word] = found
+    def merged(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. Short words are held until ``held_words`` newer ones were seen."""
+        found = [*map(self.words.get, words)]
+        for i, ids in enumerate(found):
+            if ids is None:
+                word = words[i]
+                found[i] = ids = self.words.get(word) or self.older.get(word) or self.merge(word)
+                if len(word) <= 64:
+                    if len(self.words) >= self.held_words:
+                        self.words, self.older = {}, self.words
+                    self.words[word] = ids
         return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -205,13 +220,13 @@ class Vocabulary:
         ids = np.where(number < 0, -1, self.token[number])
         ids[self.sizes[ids] != sizes] = -1
         known = np.flatnonzero(ids >= 0)
-        other = self.letters[spread(self.starts[ids[known]], sizes[known])] != letters[spread(starts[known], sizes[known])]
+        other = self.letters[spread(self.starts[ids[known]], sizes[known])] != letters[np.repeat(ids >= 0, sizes)]
         wrong = np.logical_or.reduceat(other, np.cumsum(sizes[known]) - sizes[known]) if len(known) else []
         ids[known[wrong]] = -1
 
         missed = np.flatnonzero(ids < 0)
         raw = letters.tobytes()
-        parts = [self.merged(raw[a:b]) for a, b in zip(starts[missed].tolist(), (starts + sizes)[missed].tolist())]
+        parts = self.merged([raw[a:b] for a, b in zip(starts[missed].tolist(), (starts + sizes)[missed].tolist())])
         counts = np.ones(len(ids), np.int64)
         counts[missed] = np.array([*map(len, parts)], np.int64) // 4
         out = np.repeat(ids.astype(np.int32), counts)
@@ -247,6 +262,15 @@ def slices(texts: list[str], most: int) -> Iterator[tuple[list[str], list[int]]]
         yield group, rows
 
 
+def in_parts(batches: Iterator[pa.Array], size: Callable[[pa.Array], pa.Array], most: int = SLICE) -> Iterator[pa.Array]:
+    """The same rows in parts of about ``most`` units, so that long texts need no more memory."""
+    for rows in batches:
+        part = np.cumsum(size(rows).fill_null(0).to_numpy(zero_copy_only=False)) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield rows[start:end]
+
+
 _vocabularies: dict[int, Vocabulary] = {}
 
 
@@ -274,7 +298,7 @@ def encode_bytes(docs: DataFrame, ranks_file: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _compiled(source)
-        for texts in batches:
+        for texts in in_parts(batches, pc.binary_length):
             counts, ids = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
             for group, rows in slices(texts.to_pylist(), SLICE):
                 found, sizes = vocabulary.encode(group)
@@ -297,15 +321,14 @@ def decode_bytes(encoded: DataFrame, ranks_file: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _compiled(source)
-        for lists in batches:
+        for lists in in_parts(batches, pc.list_value_length):
             row = lists.value_parent_indices().to_numpy()
             ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
             known = (ids >= 0) & (ids < len(vocabulary.sizes))
             row, ids = row[known], ids[known]
             sizes = np.bincount(row, vocabulary.sizes[ids], minlength=len(lists))
             ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
-            letters = [vocabulary.decode(ids[i : i + SLICE]) for i in range(0, len(ids), SLICE)]
-            spelled = np.concatenate([np.empty(0, np.uint8), *letters])
+            spelled = vocabulary.decode(ids)
             yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
 
     return without(encoded, "decoded").withColumn("decoded", decode("token_ids"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.byte_pairs import spread
+from marketlens.llm.byte_pairs import in_parts, spread
 from marketlens.llm.staging import whole_text, without
 
 LEAST_WORDS = 12
@@ -198,10 +198,8 @@ def with_periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     @F.arrow_udf(FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            part = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-            yield pa.concat_arrays([search_texts(texts[a:b], least) for a, b in zip(cuts, cuts[1:])])
+        for texts in in_parts(batches, pc.binary_length, SLICE):
+            yield search_texts(texts, least)
 
     names = ("runs", "collapsed", "n_words")
     found = without(docs, *names).select("*", search(whole_text()).alias("_found"))

@@ -74,7 +74,7 @@ def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     both = byte_pairs.decode_bytes(byte_pairs.encode_bytes(docs, ranks), ranks)
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    listed = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return both.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
