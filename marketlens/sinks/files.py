@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.bars import trade_date
@@ -86,10 +86,12 @@ def write_history_by_year(
     num_partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
     mode: str = "overwrite",
+    only_years_given: bool = False,
 ) -> str:
     """Store bars partitioned by ``year`` of the session date, replacing
     any earlier copy of the folder whole (no stale year survives), or adding
-    to it with ``mode="append"``.
+    to it with ``mode="append"``. With ``only_years_given``, the files of years
+    without a row in ``history`` stay untouched.
 
     Rows are range-partitioned on (year, quote, stamp) first, so each task
     writes one contiguous slice of one or two years instead of a small file
@@ -109,8 +111,45 @@ def write_history_by_year(
         ranged.sortWithinPartitions(*keys)
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if only_years_given else "static")
         .partitionBy("year")
         .parquet(path)
     )
     return path
+
+
+def write_two_way_layout(history: DataFrame, path: str, files: int = 64, least_rows: int = 16) -> str:
+    """Replace a table by ``files`` files, each with some tickers and some of their time.
+
+    A search for one ticker and a search for one date range then both skip most files by
+    their least and greatest values. Tickers are dealt to about the square root of
+    ``files`` groups of neighbours, and each group gets as many files as its share of the
+    rows, cut by stamp. A ticker with most of the rows is so spread over most of the files.
+    Files have about the same number of rows; a table with few rows has fewer files.
+
+    Only counts per ticker and a few stamps per group are gathered before writing.
+    """
+    counts = history.groupBy("quote").agg(F.count("*").alias("n"))  # one row per ticker
+    so_far = F.sum("n").over(Window.orderBy("quote"))
+    everything = F.sum("n").over(Window.partitionBy())
+    total = F.least(F.lit(files), F.ceil(everything / least_rows))
+    group = F.floor((so_far - F.col("n") / 2) / everything * F.ceil(F.sqrt(total))).cast("int")
+    groups = counts.select("quote", group.alias("group"), total.alias("total"), (F.col("n") / everything).alias("share"))
+    dealt = groups.withColumn("slices", F.greatest(F.lit(1), F.round(
+        F.sum("share").over(Window.partitionBy("group")) * F.col("total"))).cast("int")).select("quote", "group", "slices")
+
+    bars = history.join(dealt, history["quote"].eqNullSafe(dealt["quote"])).drop(dealt["quote"])
+    stamp = F.unix_micros(F.col("trade_ts").cast("timestamp"))
+    cuts = bars.groupBy("group", "slices").agg(
+        F.percentile_approx(stamp, [i / files for i in range(1, files)], 10_000).alias("stamps")).collect()  # few groups
+    first, cells = 0, []
+    for cut in sorted(cuts, key=lambda c: c["group"]):
+        ends = [cut["stamps"][round(i * files / cut["slices"]) - 1] for i in range(1, cut["slices"])] if cut["stamps"] else []
+        cells.append((cut["group"], first, ends))
+        first += cut["slices"]
+    if not cells:
+        return write_table(history, path)
+    placed = bars.join(F.broadcast(history.sparkSession.createDataFrame(cells, "group int, first int, ends array<bigint>")), "group")
+    file = F.col("first") + F.size(F.filter("ends", lambda end: F.coalesce(end < stamp, F.lit(False))))
+    ordered = placed.repartitionById(first, file).sortWithinPartitions("quote", "trade_ts")
+    return write_table(ordered.select(history.columns), path)
