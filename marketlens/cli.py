@@ -21,11 +21,11 @@ import inspect
 import sys
 
 from marketlens.config import ReportSettings, read_properties
-from marketlens.plans import audits, cycle, loads, reports, research, scans
+from marketlens.plans import audits, cycle, loads, reports, research, scans, upkeep
 from marketlens.streaming import jobs as streaming
 from marketlens.streaming import volume_alert
 
-_MODULES = (reports, audits, loads, scans, research, cycle, streaming, volume_alert)
+_MODULES = (reports, audits, loads, scans, research, upkeep, cycle, streaming, volume_alert)
 
 
 def available_jobs() -> dict[str, object]:

@@ -20,11 +20,15 @@ VALID_PERIODS = ("max", "1d")
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """Inclusive report range, the sectors to drill and one ticker to detail."""
+    """Inclusive report range, the sectors to drill and one ticker to detail.
+
+    ``sectors=None`` stands for every sector of the reported bars; in a properties
+    file that is ``sectors = *``.
+    """
 
     start: str = "2021-03-03"
     end: str = "2021-03-05"
-    sectors: tuple[str, ...] = ("Technology", "Healthcare")
+    sectors: tuple[str, ...] | None = ("Technology", "Healthcare")
     drill_sector: str = "Technology"
     drill_quote: str = "FYYB"
 
@@ -81,11 +85,15 @@ def read_properties(path: str) -> tuple[LoadSettings, ReportSettings]:
     if cp.has_section("report"):
         r = dict(cp.items("report"))
         sectors = r.get("sectors")
+        if sectors == "*":
+            named = None
+        else:
+            named = tuple(s.strip() for s in sectors.split(",")) if sectors else report.sectors
         report = replace(
             report,
             start=r.get("start_date", report.start),
             end=r.get("end_date", report.end),
-            sectors=tuple(s.strip() for s in sectors.split(",")) if sectors else report.sectors,
+            sectors=named,
             drill_sector=r.get("drill_sector", report.drill_sector),
             drill_quote=r.get("drill_quote", report.drill_quote),
         )

@@ -41,8 +41,10 @@ def sector_filter(bars: DataFrame, sector: str) -> DataFrame:
     return bars.where(F.col("sector") == F.lit(sector))
 
 
-def sectors_filter(bars: DataFrame, sectors: Iterable[str]) -> DataFrame:
-    """Keep bars whose stored sector is one of ``sectors`` exactly."""
+def sectors_filter(bars: DataFrame, sectors: Iterable[str] | None) -> DataFrame:
+    """Keep bars whose stored sector is one of ``sectors`` exactly, or with None any sector."""
+    if sectors is None:
+        return bars.where(F.col("sector").isNotNull())
     wanted = sorted({s for s in sectors if s is not None})
     return bars.where(F.col("sector").isin(wanted))
 

@@ -21,7 +21,7 @@ from marketlens.functions.dates import parse_range
 from marketlens.functions.measures import MEASURE_COLUMNS
 from marketlens.operators import reports as R
 from marketlens.operators.feed import FETCH_ORDER
-from marketlens.operators.filters import date_range_filter, sector_filter, sector_quote_filter
+from marketlens.operators.filters import date_range_filter, sector_filter, sector_quote_filter, sectors_filter
 from marketlens.operators.latest import pick_by_order
 from marketlens.session import work_dir
 from marketlens.sinks.files import write_table
@@ -151,8 +151,9 @@ def run_report(
     *,
     publish: TableWriter | None = None,
     show_summary: bool = True,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Report run over one date range.
+    """Report run over one date range of ``history``, by default the deployment's.
 
     The range is scanned once into per-(sector, quote) partial aggregates,
     staged under ``out/_parts``; the per-sector summary (printed) and the
@@ -167,12 +168,12 @@ def run_report(
     """
     parse_range(settings.start, settings.end)
     publish = publish or parquet_tables(out)
-    bars = report_slice(spark, root, settings)
+    bars = date_range_filter(BarTables(spark, root).history if history is None else history, settings.start, settings.end)
     parts_path = write_table(R.quote_measure_parts(bars), os.path.join(out, "_parts"))
     parts = spark.read.parquet(parts_path)
     if show_summary:
         R.rollup_measures(parts, ["sector"]).orderBy("sector").show(truncate=False)
-    wanted = parts.where(F.col("sector").isin(list(settings.sectors)))
+    wanted = sectors_filter(parts, settings.sectors)
     drill_path = write_table(R.rollup_measures(wanted, ["sector", "quote"]), os.path.join(out, "_drill"))
     drill = spark.read.parquet(drill_path)
     for table, measures in REPORT_TABLES.items():
@@ -185,6 +186,20 @@ def run_report(
     return drill.select("sector", "quote", *MEASURE_COLUMNS)
 
 
+def read_report_tables(spark: SparkSession, folder: str, settings: ReportSettings) -> DataFrame:
+    """The nine tables of a report run in one, named by ``report_table``.
+
+    Every row has its sector and quote; columns that a table lacks are null.
+    """
+    one = {"sector": F.lit(settings.drill_sector), "quote": F.lit(settings.drill_quote)}
+    found = None
+    for name in [*REPORT_TABLES, "sector_quote_summary", "sector_quote_det"]:
+        rows = spark.read.parquet(os.path.join(folder, name)).withColumn("report_table", F.lit(name))
+        rows = rows if name in REPORT_TABLES else rows.withColumns(one)
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found.select("report_table", "sector", "quote", *MEASURE_COLUMNS, "stock_splits", "volume", "dividends")
+
+
 def report_run_job(spark, root, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Configured report run into a fresh output folder."""
     return run_report(spark, root, work_dir(spark, "report_run"), settings)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketlens.operators import refetch, requests, returns
+from marketlens.operators import refetch, requests, returns, trends
 from marketlens.plans.audits import PARSED_REPORT_REQUESTS_SQL, PRICE_MISSING_SQL, VALID_FEED_SQL, sql_is_nan, sql_nan_to_null
 from marketlens.sources.tables import BarTables
 
@@ -30,6 +30,21 @@ def return_correlation_job(spark, root) -> DataFrame:
     return returns.return_correlation(t.history, t.securities)
 
 
+def crossover_backtest_job(spark, root) -> DataFrame:
+    """Growth of holding each ticker only while its short average price is above its long one."""
+    return trends.crossover_backtest(BarTables(spark, root).history)
+
+
+def drawdowns_job(spark, root) -> DataFrame:
+    """Each ticker's deepest fall from an earlier peak, and when it recovered."""
+    return trends.drawdowns(BarTables(spark, root).history)
+
+
+def dividend_yield_job(spark, root) -> DataFrame:
+    """Each ticker's dividends of the past twelve months relative to its price, by month."""
+    return trends.dividend_yield(BarTables(spark, root).history)
+
+
 def refetch_plan_job(spark, root) -> DataFrame:
     """Runs of sessions that neither the history nor any download holds, per ticker."""
     t = BarTables(spark, root)
@@ -136,3 +151,45 @@ SELECT report_id, sector, avg(stock_splits) AS avg_stock_splits, max(volume) AS
        min(volume) AS min_volume, min(dividends) AS min_dividends
 FROM seen GROUP BY report_id, sector
 """
+
+_ADJUSTED_SQL = _daily_prices_sql("adj_close")
+
+CROSSOVER_BACKTEST_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER w AS n, lead(price) OVER w AS next_price,
+                  {", ".join(f"avg(price) OVER (w ROWS {n - 1} PRECEDING) AS mean_{n}" for n in (10, 20, 50, 100, 200))}
+           FROM ({_ADJUSTED_SQL}) WINDOW w AS (PARTITION BY quote ORDER BY date)),
+r AS ({" UNION ALL ".join(
+    f"SELECT quote, date, price, next_price, {a} AS short_days, {b} AS long_days, mean_{a} > 1.000000001 * mean_{b} AS held "
+    f"FROM d WHERE n >= {b} AND next_price IS NOT NULL" for a in (10, 20, 50) for b in (100, 200))})
+SELECT quote, CAST(short_days AS INTEGER) AS short_days, CAST(long_days AS INTEGER) AS long_days, count(*) AS test_days,
+       count(*) FILTER (WHERE held) AS held_days, product(CASE WHEN held THEN next_price / price ELSE 1 END) AS rule_growth,
+       arg_max(next_price, date) / arg_min(price, date) AS hold_growth
+FROM r GROUP BY ALL
+"""
+
+DRAWDOWNS_SQL = f"""
+WITH d AS (SELECT *, max(price) OVER (PARTITION BY quote ORDER BY date) AS peak FROM ({_ADJUSTED_SQL})),
+f AS (SELECT *, price / peak - 1 AS fall FROM d),
+t AS (SELECT *, row_number() OVER (PARTITION BY quote ORDER BY fall, date) AS rn FROM f),
+p AS (SELECT t.quote, t.fall, t.date AS trough_date, t.peak,
+             (SELECT max(d.date) FROM d WHERE d.quote = t.quote AND d.date < t.date AND d.price = t.peak) AS peak_date,
+             (SELECT min(d.date) FROM d WHERE d.quote = t.quote AND d.date > t.date AND d.price >= t.peak) AS recovered_on
+      FROM t WHERE rn = 1)
+SELECT quote, fall AS max_drawdown, CASE WHEN fall < 0 THEN peak_date END AS peak_date,
+       CASE WHEN fall < 0 THEN trough_date END AS trough_date, CASE WHEN fall < 0 THEN recovered_on END AS recovered_on,
+       (SELECT arg_max(f.fall, f.date) FROM f WHERE f.quote = p.quote) AS current_drawdown
+FROM p
+"""
+
+DIVIDEND_YIELD_SQL = f"""
+WITH h AS (SELECT quote, CAST(trade_ts AS DATE) AS date, volume, {sql_nan_to_null("close")} AS close,
+                  {sql_nan_to_null("dividends")} AS dividends FROM bar_history),
+d AS (SELECT quote, date, first(close ORDER BY volume DESC NULLS LAST, close DESC NULLS LAST) AS close, max(dividends) AS dividend
+      FROM h GROUP BY quote, date),
+m AS (SELECT quote, max(date) AS date FROM d GROUP BY quote, date_trunc('month', date)),
+w AS (SELECT m.quote, m.date, sum(d.dividend) AS dividends_12m, count(*) AS sessions, count(*) - count(d.dividend) AS unknown_days
+      FROM m JOIN d ON d.quote = m.quote AND d.date <= m.date AND d.date > m.date - INTERVAL 1 YEAR GROUP BY ALL)
+SELECT w.quote, CAST(date_trunc('month', w.date) AS DATE) AS month, w.date, d.close, w.dividends_12m, w.sessions, w.unknown_days,
+       CASE WHEN d.close > 0 THEN w.dividends_12m / d.close END AS yield_12m
+FROM w JOIN d ON d.quote = w.quote AND d.date = w.date
+"""

@@ -7,8 +7,14 @@ from table_checks import check_against_sql, tables_dir
 
 from marketlens.cli import main
 from marketlens.operators.returns import moving_averages, return_correlation
+from marketlens.operators.trends import crossover_backtest, drawdowns
 from marketlens.plans import research as R
-from marketlens.plans.cycle import CONFIGURED_CYCLE_SQL, run_configured_cycle
+from marketlens.plans.cycle import (
+    CONFIGURED_CYCLE_SQL,
+    CONFIGURED_REPORT_TABLES_SQL,
+    run_configured_cycle,
+    run_configured_report_tables,
+)
 from marketlens.sources.tables import read_table
 from marketlens.streaming import volume_alert as V
 
@@ -16,6 +22,9 @@ CASES = [
     (R.moving_averages_job, R.MOVING_AVERAGES_SQL),
     (R.sector_monthly_returns_job, R.SECTOR_MONTHLY_RETURNS_SQL),
     (R.return_correlation_job, R.RETURN_CORRELATION_SQL),
+    (R.crossover_backtest_job, R.CROSSOVER_BACKTEST_SQL),
+    (R.drawdowns_job, R.DRAWDOWNS_SQL),
+    (R.dividend_yield_job, R.DIVIDEND_YIELD_SQL),
     (R.refetch_plan_job, R.REFETCH_PLAN_SQL),
     (R.reports_as_known_job, R.REPORTS_AS_KNOWN_SQL),
     (V.stream_volume_alert_job, V.STREAM_VOLUME_ALERT_SQL),
@@ -69,6 +78,7 @@ def settings_file(spark, folder, period="max"):
     with open(path, "w") as out:
         out.write(f"[quotes]\nql = {', '.join(quotes)}\nperiod = {period}\nstock_daily = daily_\n")
         out.write("[report]\nstart_date = 2021-03-03\nend_date = 2021-03-05\n")
+        out.write("sectors = *\ndrill_sector = Energy\ndrill_quote = HIBU\n")
     return path
 
 
@@ -86,6 +96,27 @@ def test_cycle_reports_from_the_history_it_wrote(spark, scratch_dir, capfd):
     assert spark.read.parquet(stored).count() == n
 
 
+def test_report_tables_come_from_the_history_just_loaded(spark, scratch_dir, capfd):
+    tables = run_configured_report_tables(spark, tables_dir(), settings_file(spark, scratch_dir), scratch_dir)
+    check_against_sql(tables, CONFIGURED_REPORT_TABLES_SQL, tables_dir())
+    assert tables.select("report_table").distinct().count() == 9
+    assert "avg_stock_splits" in capfd.readouterr().out
+
+
+def test_a_fall_ends_where_the_peak_is_reached_again(spark):
+    bars = prices(spark, *[("A", d, p, 1) for d, p in enumerate((4.0, 8.0, 8.0, 2.0, 2.0, 8.0, 6.0), 1)], ("B", 1, 1.0, 1), ("B", 2, 2.0, 1))
+    a, b = drawdowns(bars).orderBy("quote").collect()
+    assert (a.max_drawdown, a.peak_date.day, a.trough_date.day, a.recovered_on.day, a.current_drawdown) == (-0.75, 3, 4, 6, -0.25)
+    assert tuple(b) == ("B", 0.0, None, None, None, 0.0)
+
+
+def test_a_trend_rule_earns_what_its_held_days_do(spark):
+    bars = prices(spark, *[("A", d, p, 1) for d, p in enumerate((1.0, 2.0, 4.0, 2.0, 1.0, 3.0), 1)])
+    (row,) = crossover_backtest(bars, short=[1], long=[2]).collect()
+    # Tests on days 2 to 5; held on days 2 and 3, where the price is above the mean of two days.
+    assert tuple(row)[:5] == ("A", 1, 2, 4, 2) and row.rule_growth == pytest.approx(4 / 2 * 2 / 4) and row.hold_growth == 1.5
+
+
 def test_cycle_refuses_an_invalid_period_before_reading(spark, scratch_dir):
     with pytest.raises(ValueError, match="period"):
         run_configured_cycle(spark, "no such folder", settings_file(spark, scratch_dir, "5d"), scratch_dir)
