@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import mixing, near_duplicates, pieces, private_data, quality
 from marketlens.llm.queries import held_out, tokenizer_file
-from marketlens.llm.staging import staged, written_place
+from marketlens.llm.staging import removing_leftovers, staged, written_place
 from marketlens.sources.tables import read_table
 
 
@@ -47,13 +47,13 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return encoded.select("place", "doc_id", "source", "lang", "piece_ids")
 
 
-STAGES = [
+STAGES = removing_leftovers([
     ("quality", good_documents),
     ("near_duplicates", distinct_documents),
     ("private_data", redacted_documents),
     ("mixing", mixed_documents),
     ("sentencepiece", encoded_documents),
-]
+])
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,12 +19,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from marketlens.llm.byte_pairs import in_parts
 from marketlens.llm.staging import whole_text, without
 
 MARK = "▁"
@@ -58,6 +59,7 @@ class Transducer:
         self.apart: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
         self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def keeps_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the joined pair ends with just these two pieces."""
@@ -125,8 +127,8 @@ class Transducer:
             path += [ids[piece]] if piece in ids else [self.bytes[b] for b in reversed(piece.encode())]
         return tuple(path[::-1])
 
-    def encode(self, text: str, held_units: int = 500_000) -> np.ndarray:
-        """Ids of a whole text."""
+    def encode(self, text: str, held_units: int = 150_000) -> np.ndarray:
+        """Ids of a whole text. Units are held until ``held_units`` newer ones were seen."""
         if not text:
             return np.empty(0, dtype=np.int32)
         known = self.units  # by what follows the first mark
@@ -135,10 +137,11 @@ class Transducer:
         else:
             parts = text.split(" ")
         for unit in set(parts).difference(known):
-            known[unit] = np.array(self.compose(MARK + unit), dtype=np.int32).tobytes()
+            ids = self.older.get(unit)
+            known[unit] = np.array(self.compose(MARK + unit), dtype=np.int32).tobytes() if ids is None else ids
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
         if len(known) > held_units:
-            known.clear()
+            self.units, self.older = {}, known
         for held in (self.apart, self.parts):
             if len(held) > held_units:
                 held.clear()
@@ -177,7 +180,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _compiled(model)
-        for texts in batches:
+        for texts in in_parts(batches, pc.binary_length):
             ids = [transducer.encode(t.as_py()) for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
@@ -192,10 +195,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """
     model = _sent(encoded, model_file)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _compiled(model)
-        for rows in batches:
-            yield pd.Series(["" if r is None else transducer.decode(r.tolist()) for r in rows], dtype=object)
+        for rows in in_parts(batches, pc.list_value_length):
+            yield pa.array([transducer.decode(ids or []) for ids in rows.to_pylist()], pa.string())
 
     return without(encoded, "decoded").withColumn("decoded", decode("piece_ids"))

@@ -6,20 +6,51 @@ repeating the work, and a lost executor loses nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import work_dir
 
 
+_made: list[str] = []  # folders that this process made and has not removed
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder and return the stored table."""
     spark = df.sparkSession
     path = f"{work_dir(spark, purpose)}/table"
+    _made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def removing_leftovers(stages: list[tuple[str, Callable]]) -> list[tuple[str, Callable]]:
+    """The stages of a chain, each of which first removes what the one before it staged.
+
+    By then the result of that stage is written, so its intermediate tables have served.
+    Only tables that :func:`staged` wrote within a stage of this chain go.
+    """
+    left: list[str] = []
+
+    def tidy(stage: Callable) -> Callable:
+        @functools.wraps(stage)
+        def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+            while left:
+                path = spark._jvm.org.apache.hadoop.fs.Path(left.pop())
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            before = len(_made)
+            result = stage(spark, docs, folder)
+            left.extend(_made[before:])
+            del _made[before:]
+            return result
+        return run
+
+    return [(name, tidy(stage)) for name, stage in stages]
+
+
 def written_place():
     """Where a row of stored files was written: partition, file of the partition, row.
 

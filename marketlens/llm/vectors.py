@@ -110,32 +110,59 @@ def _lists(graph, longest: float, ratio: float, width: int | None = None):
     return near
 
 
+def _members(lists: pd.Series) -> dict[int, np.ndarray]:
+    """The rows that belong to each list."""
+    sizes = lists.map(len).to_numpy()
+    which, row = np.concatenate(lists.tolist()), np.repeat(np.arange(len(lists)), sizes)
+    order = np.argsort(which, kind="stable")
+    names, starts = np.unique(which[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(row[order], starts[1:])))
+
+
 def _best(most: int):
-    """Compare the queries and vectors of one part of a list.
+    """Compare queries with the entries of the lists that they read, and merge the lists' results.
 
     Of entries that tie with the last of the ``most`` best, those with the smallest ids stay.
     """
+    def merged(found: list[tuple[np.ndarray, ...]], first_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        at, of, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((first_ids[of], -score, at))
+        at, of, score = at[order], of[order], score[order]
+        once = np.r_[True, (at[1:] != at[:-1]) | (of[1:] != of[:-1])]  # an entry can be in several lists
+        at, of, score = at[once], of[once], score[once]
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        return at[rank < most], of[rank < most], score[rank < most]
+
     def compare(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(entries):
             return pd.DataFrame({"query_id": [], "score": [], "ids": []})
         entries = entries.iloc[np.argsort([ids[0] for ids in entries.ids])]
-        q, v = (np.stack(x).astype(np.float64) for x in (queries.embedding, entries.embedding))
-        near, n = q @ v.T, min(most, len(v))
-        last = np.partition(near, -n, axis=1)[:, -n, None]
-        slack = 1e-12 * np.sqrt((q**2).sum(axis=1, keepdims=True) * (v**2).sum(axis=1).max())  # for rounding
-        above = near > last + slack
-        level = (near >= last - slack) & ~above
-        at, of = np.nonzero(above | (level & (level.cumsum(axis=1, dtype=np.int32) <= most)))
-        # Summed alike for every pair, so that a score doesn't depend on its neighbours.
-        return pd.DataFrame({
-            "query_id": queries.query_id.to_numpy()[at], "score": (q[at] * v[of]).sum(axis=1), "ids": entries.ids.to_numpy()[of],
-        })
+        first_ids = np.array([ids[0] for ids in entries.ids])
+        every_q, every_v = (np.stack(x).astype(np.float64) for x in (queries.embedding, entries.embedding))
+        asked, posted = _members(queries.lists), _members(entries.lists)
+        found, held = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+        for name in asked.keys() & posted.keys():
+            q, v = every_q[asked[name]], every_v[posted[name]]
+            near, n = q @ v.T, min(most, len(v))
+            last = np.partition(near, -n, axis=1)[:, -n, None]
+            slack = 1e-12 * np.sqrt((q**2).sum(axis=1, keepdims=True) * (v**2).sum(axis=1).max())  # for rounding
+            above = near > last + slack
+            level = (near >= last - slack) & ~above
+            at, of = np.nonzero(above | (level & (level.cumsum(axis=1, dtype=np.int32) <= most)))
+            # Summed alike for every pair, so that a score doesn't depend on its neighbours.
+            found.append((asked[name][at], posted[name][of], (q[at] * v[of]).sum(axis=1)))
+            held += len(at)
+            if held > 1_000_000:
+                found, held = [merged(found, first_ids)], 0
+        at, of, score = merged(found, first_ids)
+        return pd.DataFrame({"query_id": queries.query_id.to_numpy()[at], "score": score, "ids": entries.ids.to_numpy()[of]})
     return compare
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: int = 20_000, list_rows: int = 500,
-    replica_ratio: float = 1.02, query_ratio: float = 1.4, width: int = 16, part_rows: int = 4_000, seed: int = 0,
+    replica_ratio: float = 1.02, query_ratio: float = 1.4, width: int = 16, group_lists: int = 128,
+    part_entries: int = 50_000, part_queries: int = 1_000, seed: int = 0,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
@@ -145,8 +172,9 @@ def nearest_neighbours(
     or whose vector is empty, zero or has a null or non-finite component.
 
     Equal vectors are one entry with their ``k + 1`` smallest ids, which is all
-    that a result can hold, so copies make no list long. A long list is cut into
-    parts of ``part_rows`` entries and as many queries. Centroids are fitted on at
+    that a result can hold, so copies make no list long. A task compares up to
+    ``part_queries`` queries with up to ``part_entries`` entries of ``group_lists``
+    neighbouring lists, and returns the best over all these lists. Centroids are fitted on at
     most ``sample_rows`` vectors and every vector is indexed, in at most ``width`` lists.
     Only ``query_ratio`` decides which lists a query reads. Where vectors hardly form
     clusters, nearly all lists are about as near as the nearest and have to be read.
@@ -170,18 +198,25 @@ def nearest_neighbours(
     centroids = balanced_centroids(points, min(count // list_rows, len(points) // 8) or 1, seed)
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids, seed=seed))
 
-    posted = staged(entries.withColumn("list", F.explode(_lists(graph, longest, replica_ratio, width)("embedding"))), "posting-lists")
-    sought = staged(asked.withColumn("list", F.explode(_lists(graph, longest, query_ratio)("embedding"))), "sought-lists")
-    parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
-    grid = F.broadcast(staged(parts(posted, "_v").join(parts(sought, "_q"), "list"), "list-parts"))  # a row for each list
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
+        """A row for each group of lists that it belongs to, with its lists in that group."""
+        of = lambda row: F.floor(row / group_lists).cast("int")
+        groups = rows.withColumn("group", F.explode(F.array_distinct(F.transform("lists", of))))
+        return staged(groups.withColumn("lists", F.filter("lists", lambda row: of(row) == F.col("group"))), name)
+
+    posted = grouped(entries.withColumn("lists", _lists(graph, longest, replica_ratio, width)("embedding")), "posting-lists")
+    sought = grouped(asked.withColumn("lists", _lists(graph, longest, query_ratio)("embedding")), "sought-lists")
+    parts = lambda df, rows, name: df.groupBy("group").agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+    grid = parts(posted, part_entries, "_v").join(parts(sought, part_queries, "_q"), "group")
+    grid = F.broadcast(staged(grid, "list-groups"))  # a row for each group of lists
 
     part = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = sought.join(grid, "list").withColumn("q", part("query_id", "_q")).withColumn("v", every("_v"))
-    right = posted.join(grid, "list").withColumn("v", part("embedding", "_v")).withColumn("q", every("_q"))
+    left = sought.join(grid, "group").withColumn("q", part("query_id", "_q")).withColumn("v", every("_v"))
+    right = posted.join(grid, "group").withColumn("v", part("embedding", "_v")).withColumn("q", every("_q"))
     compared = (
-        left.select("list", "v", "q", "query_id", "embedding").groupBy("list", "v", "q")
-        .cogroup(right.select("list", "v", "q", "ids", "embedding").groupBy("list", "v", "q"))
+        left.select("group", "v", "q", "lists", "query_id", "embedding").groupBy("group", "v", "q")
+        .cogroup(right.select("group", "v", "q", "lists", "ids", "embedding").groupBy("group", "v", "q"))
         .applyInPandas(lambda a, b: _best(k + 1)(a, b), "query_id long, score double, ids array<long>")
     )
     found = (

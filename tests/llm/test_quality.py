@@ -35,5 +35,13 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark):
     first = corpus_pipeline.good_documents(spark, docs, root)
     assert first.columns == docs.columns and 0.7 * docs.count() < first.count() < docs.count()
     done = corpus_pipeline.run(spark, root)
-    assert done.columns == ["doc_id", "source", "lang", "piece_ids"]
+    assert done.columns == ["place", "doc_id", "source", "lang", "piece_ids"]
     assert done.where(F.size("piece_ids") < 0).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_pipeline_of_an_empty_table(spark, scratch_dir):
+    root = tables_dir("odd")
+    read_table(spark, root, "documents").limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    read_table(spark, root, "labels").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
