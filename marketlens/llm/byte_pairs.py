@@ -113,7 +113,7 @@ class PerfectHash:
 class Vocabulary:
     """Tokens and ranks of one byte-level model, from lines of base64 and rank."""
 
-    def __init__(self, source: bytes, held_words: int = 200_000):
+    def __init__(self, source: bytes, held_words: int = 500_000):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, io.BytesIO(source))}
         size = 1 + max(self.ranks.values())
         self.spelled = [b""] * size
