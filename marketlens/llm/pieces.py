@@ -16,6 +16,7 @@ each distinct unit is composed once per worker.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +58,7 @@ class Transducer:
         self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p))}
         self.beside = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -78,14 +79,14 @@ class Transducer:
         self.apart[pair] = apart = apart and len(parts) == 2
         return apart
 
-    def compose(self, unit: str) -> list[int]:
+    def compose(self, unit: str) -> bytes:
         """Ids of one unit, part by part.
 
         Where two characters stand side by side in no piece, nothing can merge
         across, so the unit is cut there. Words then share their parts whatever
         punctuation follows them.
         """
-        beside, known, start, path = self.beside, self.parts, 0, []
+        beside, known, start, path = self.beside, self.parts, 0, b""
         for end in range(1, len(unit) + 1):
             if unit[end - 1 : end + 1] not in beside:
                 part, start = unit[start:end], end
@@ -94,7 +95,7 @@ class Transducer:
                 path += known[part]
         return path
 
-    def shortest_path(self, part: str) -> tuple[int, ...]:
+    def shortest_path(self, part: str) -> bytes:
         """Ids on the path of weight 0 through one part.
 
         Arcs with the longest pieces are followed first. At most one piece ends at
@@ -125,9 +126,9 @@ class Transducer:
             piece = ended[n]
             n -= len(piece)
             path += [ids[piece]] if piece in ids else [self.bytes[b] for b in reversed(piece.encode())]
-        return tuple(path[::-1])
+        return array("i", path[::-1]).tobytes()
 
-    def encode(self, text: str, held_units: int = 150_000) -> np.ndarray:
+    def encode(self, text: str, held_units: int = 400_000) -> np.ndarray:
         """Ids of a whole text. Units are held until ``held_units`` newer ones were seen."""
         if not text:
             return np.empty(0, dtype=np.int32)
@@ -138,7 +139,7 @@ class Transducer:
             parts = text.split(" ")
         for unit in set(parts).difference(known):
             ids = self.older.get(unit)
-            known[unit] = np.array(self.compose(MARK + unit), dtype=np.int32).tobytes() if ids is None else ids
+            known[unit] = self.compose(MARK + unit) if ids is None else ids
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
         if len(known) > held_units:
             self.units, self.older = {}, known
