@@ -54,6 +54,38 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def in_blocks(items: Column, size: int = 256) -> Column:
+    """An array cut into arrays of up to ``size`` items.
+
+    Appending to an array copies it, and a search reads it whole. Done block by block,
+    both stay cheap for any number of items.
+    """
+    return bound(items, lambda held: F.transform(
+        F.sequence(F.lit(0), F.floor((F.greatest(F.size(held), F.lit(1)) - 1) / size)),
+        lambda i: F.slice(held, (i * size + 1).cast("int"), F.lit(size))))
+
+
+def folded(items: Column, start: dict[str, Column], step, item: str) -> Column:
+    """What ``step(state, item)`` gathers in ``state["found"]`` from all items in order.
+
+    ``start`` has the other fields of the state.
+    """
+    empty = F.array().cast(f"array<{item}>").alias("found")
+
+    def through(state, block):
+        carried = [state[name].alias(name) for name in start]
+        return bound(F.aggregate(block, F.struct(*carried, empty), step), lambda done: F.struct(
+            *[done[name].alias(name) for name in start], F.array_append(state["found"], done["found"]).alias("found")))
+
+    first = F.struct(*[value.alias(name) for name, value in start.items()], F.array().cast(f"array<array<{item}>>").alias("found"))
+    return F.aggregate(in_blocks(items), first, through, lambda state: F.flatten(state["found"]))
+
+
 def located(text: Column, pattern: str, make, item: str) -> Column:
     """Matches of ``pattern`` in order, as ``make(match, start, first byte, before, after)``.
 
@@ -77,9 +109,7 @@ def located(text: Column, pattern: str, make, item: str) -> Column:
             .otherwise(F.array_append(state["found"], made)).alias("found"),
         )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("byte"),
-                     F.array().cast(f"array<{item}>").alias("found"))
-    return F.aggregate(parts, start, step, lambda s: s["found"])
+    return folded(parts, {"at": F.lit(0).cast("long"), "byte": F.lit(0).cast("long")}, step, item)
 
 
 def base_spans(text: Column) -> Column:
@@ -103,18 +133,26 @@ def in_order(spans: Column) -> Column:
 
 
 def places(text: Column, known: Column, reach: int = 64) -> Column:
-    """Known spans and other identifier-like tokens, with the patterns that the words around them make.
+    """Known spans and other tokens, with the patterns that the words around them make.
+
+    Tokens have at least six characters, and an at sign or four digits; years and
+    amounts would only make the graph larger.
 
     A pattern is made of whole words within ``reach`` bytes and says nothing about
     the identifier itself, so one of another form can stand in the same place.
     """
     def token(match, start, first, before, after):
-        return F.when((F.length(digits(match)) >= 5) & (F.length(match) >= 6), F.struct(
+        telling = match.contains("@") | (F.length(digits(match)) >= 4)
+        return F.when(telling & (F.length(match) >= 6), F.struct(
             F.lit(None).cast("string").alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"),
             first.alias("first"), (first + F.octet_length(match)).alias("last")))
 
-    tokens = F.when(text.rlike("[0-9]{2}"), located(text, TOKEN, token, SPAN)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    others = F.filter(tokens, lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    tokens = F.when(text.rlike("[0-9]{2}|@"), located(text, TOKEN, token, SPAN)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    reached = lambda spans: F.struct(
+        F.get(spans, F.lit(0))["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans"))
+    meets = lambda s, t: (s["start"] < t["end"]) & (s["end"] > t["start"])
+    others = bound(F.transform(in_blocks(known), reached), lambda blocks: F.filter(
+        tokens, lambda t: ~F.exists(blocks, lambda b: F.when(meets(b, t), F.exists(b["spans"], lambda s: meets(s, t))).otherwise(False))))
     # Of overlapping known spans the first one stands for the place.
     apart = F.filter(known, lambda s, i: (i == 0) | (s["start"] >= F.get(known, i - 1)["end"]))
 
@@ -205,15 +243,14 @@ def redacted(text: Column, spans: Column) -> Column:
             gap = F.substring(source, state["at"] + 1, F.greatest(span["first"] - state["at"], F.lit(0)).cast("int"))
             return F.struct(
                 F.greatest(state["at"], span["last"]).cast("int").alias("at"),
-                F.when(span["first"] < state["at"], state["parts"]).otherwise(
-                    F.concat(state["parts"], F.array(gap.cast("string"), F.concat(F.lit("<"), span["kind"], F.lit(">"))))
-                ).alias("parts"))
+                F.when(span["first"] < state["at"], state["found"]).otherwise(
+                    F.array_append(state["found"], F.concat(gap.cast("string"), F.lit("<"), span["kind"], F.lit(">")))
+                ).alias("found"))
         return cut
 
     def whole(source):
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-        return F.aggregate(spans, start, step(source), lambda s: F.concat(
-            F.array_join(s["parts"], ""), F.substring(source, s["at"] + 1, F.octet_length(source)).cast("string")))
+        rest = F.substring(source, F.array_max(F.transform(spans, lambda s: s["last"])).cast("int") + 1, F.octet_length(source))
+        return F.concat(F.array_join(folded(spans, {"at": F.lit(0)}, step(source), "string"), ""), rest.cast("string"))
 
     # The lambda's variable holds the bytes once, however many spans there are.
     return F.when(F.size(spans) == 0, text).otherwise(F.get(F.transform(F.array(text.cast("binary")), whole), F.lit(0)))

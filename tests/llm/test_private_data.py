@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,21 @@ def test_learned_identifiers_lead_to_new_patterns(spark):
     found = P.find_private_data(docs).withColumn("clean", P.redacted(F.col("text"), F.col("spans")))
     assert {r.clean for r in found.collect()} == {
         "Please call the office at <phone> today", "My desk has extension <phone> since May"}
+
+
+def test_many_addresses_in_one_text_take_seconds(spark):
+    text = "".join(f"write to user{i:06}@mail.example, " for i in range(40_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    (row,) = P.find_private_data(docs).select(F.size("spans").alias("n"), P.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert row.n == 40_000 and row.clean == "write to <email>, " * 40_000
+    assert time.monotonic() - started < 40
+
+
+def test_context_finds_short_and_local_addresses(spark):
+    # Made-up addresses; the last two have no usual form.
+    who = [*(f"user{i}@mail.example" for i in range(60)), "jane@intranet", "agent4711"]
+    texts = [f"Please write to {w} today" for w in who] + ["Room 1234567 was free at noon", "Please write to everybody today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = P.find_private_data(docs).withColumn("clean", P.redacted(F.col("text"), F.col("spans")))
+    assert {r.clean for r in found.collect()} == {"Please write to <email> today", *texts[-2:]}
