@@ -30,7 +30,7 @@ from marketlens.llm.staging import whole_text, without
 LETTER, NUMBER, SPACE, OTHER, BREAK = range(5)
 KINDS = ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s"))
 ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}  # split off after an apostrophe
-SLICE = 1 << 20  # characters worked on at once
+SLICE = 1 << 19  # characters worked on at once
 PLACES = (1 << 32) - 1
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,7 +113,7 @@ class PerfectHash:
 class Vocabulary:
     """Tokens and ranks of one byte-level model, from lines of base64 and rank."""
 
-    def __init__(self, source: bytes, held_words: int = 500_000):
+    def __init__(self, source: bytes, held_words: int = 350_000):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, io.BytesIO(source))}
         size = 1 + max(self.ranks.values())
         self.spelled = [b""] * size
