@@ -1,11 +1,12 @@
-"""Exact BM25 search with block-max pruning over an index in shards.
+"""Exact BM25 search with block-max WAND over an index in shards.
 
 Each shard of documents has an inverted index whose postings are cut into blocks
-of neighbouring documents; a block keeps the largest weight of each word. The
-sum of these bounds for a query's words tells which blocks can hold a result.
-The most promising blocks are scored first, and the others only if their bound
-reaches the k-th score so far. Word frequencies come from the whole table, so the
-shards' results merge exactly.
+of neighbouring documents; a block keeps the largest weight of each word. A query's
+words are taken from rare to frequent. What the words still to come can add at most to a
+block tells whether any of its documents can reach the k-th score; blocks that can't are
+passed over, and a shard is left when none remains. That threshold rises while scoring, and
+the first shards hand theirs on to the others. Word frequencies come from the whole
+table, so the shards' results merge exactly.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ class BlockIndex:
         self.places, self.most = place[new], np.maximum.reduceat(self.weight, new) if len(new) else np.empty(0)
         self.words, self.first = np.unique(word[new], return_index=True)
         self.last = np.r_[self.first[1:], len(new)][: len(self.first)]
+        self.edges = np.arange(0, len(ids), block)
+        self.full = {}  # weights of very frequent words in all documents, which are quicker to add
+        for w in np.flatnonzero(self.ends[self.last - 1] - self.starts[self.first] > len(ids) / 8):
+            held = slice(self.starts[self.first[w]], self.ends[self.last[w] - 1])
+            self.full[w] = np.zeros(len(ids))
+            self.full[w][self.doc[held]] = self.weight[held]
 
     @staticmethod
     def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,26 +54,48 @@ class BlockIndex:
         of = np.repeat(np.arange(len(starts)), sizes)
         return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), of
 
-    def search(self, words: np.ndarray, weights: np.ndarray, k: int, own) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents but ``own``, ties by id."""
-        at = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        known = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
+    def search(self, words: np.ndarray, weights: np.ndarray, k: int, own, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents but ``own``, ties by id.
+
+        ``words`` go from rare to frequent. Documents that score below ``least`` may be left out.
+        Every score is summed in the order of the words, so equal texts score the same in all shards.
+        """
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
         at, weights = at[known], weights[known]
-        blocks, of = self.spread(self.first[at], self.last[at])
-        bound = np.bincount(self.places[blocks], self.most[blocks] * weights[of], minlength=1 + len(self.ids) // self.block)
-        promising = np.argsort(-bound, kind="stable")[:4]
-        scores, chosen, least = np.zeros(len(self.ids)), np.isin(np.arange(len(bound)), promising), 0.0
-        for _ in range(2):
-            use = chosen[self.places[blocks]]
-            postings, part = self.spread(self.starts[blocks[use]], self.ends[blocks[use]])
-            scores += np.bincount(self.doc[postings], self.weight[postings] * weights[of[use]][part], minlength=len(scores))
-            scores[self.ids == own] = 0
+        starts, ends = self.starts[self.first[at]], self.ends[self.last[at] - 1]
+        frequent = np.flatnonzero(ends - starts > len(self.ids) / 64)
+        pivot = frequent[0] if len(frequent) else len(at)
+        postings, of = self.spread(starts[:pivot], ends[:pivot])
+        scores = np.zeros(len(self.ids))
+        np.add.at(scores, self.doc[postings], self.weight[postings] * weights[of])
+        scores[np.searchsorted(self.ids, own) : np.searchsorted(self.ids, own, "right")] = -np.inf
+
+        # What the words from each one on can add to the documents of a block.
+        blocks, of = self.spread(self.first[at[pivot:]], self.last[at[pivot:]])
+        most = np.zeros((len(at) - pivot + 1, len(self.edges)))
+        most[of, self.places[blocks]] = self.most[blocks] * weights[pivot:][of]
+        most = np.cumsum(most[::-1], axis=0)[::-1]
+        done, step = 0, 8
+        while pivot + done < len(at):
             if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
-            # A bound is a sum in another order, hence the small allowance.
-            chosen = ~np.isin(np.arange(len(bound)), promising) & (bound > 0) & (bound * (1 + 1e-9) >= least)
-        best = np.lexsort((self.ids, -scores))[:k]
-        best = best[scores[best] > 0]
+                least = max(least, np.partition(scores, -k)[-k])
+            # Bounds are sums in another order, hence the small allowance.
+            live = (np.maximum.reduceat(scores, self.edges) + most[done]) * (1 + 1e-9) >= least
+            if live.mean() < 0.25:
+                use = live[self.places[blocks]] & (of >= done)
+                postings, part = self.spread(self.starts[blocks[use]], self.ends[blocks[use]])
+                np.add.at(scores, self.doc[postings], self.weight[postings] * weights[pivot:][of[use]][part])
+                scores[~np.repeat(live, self.block)[: len(scores)]] = 0
+                break
+            for i in range(pivot + done, min(pivot + done + step, len(at))):
+                if at[i] in self.full:
+                    scores += self.full[at[i]] * weights[i]
+                else:
+                    scores[self.doc[starts[i] : ends[i]]] += self.weight[starts[i] : ends[i]] * weights[i]
+            done, step = done + step, 2 * step
+        found = np.flatnonzero((scores > 0) & (scores * (1 + 1e-9) >= least))
+        best = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
         return self.ids[best], scores[best]
 
 
@@ -83,32 +112,44 @@ def bm25_top_k(
     """
     words = lambda df: df.where("doc_id is not null").select("doc_id", word_hashes(whole_text()).alias("words")).where(F.size("words") > 0)
     stored = words(docs)
-    total, mean, shards = stored.agg(F.count("*"), F.avg(F.size("words")), F.ceil(F.count("*") / shard_rows)).first()
     terms = staged(words(queries).select(F.col("doc_id").alias("query_id"), F.explode(F.array_distinct("words")).alias("word")), "query-words")
-    known = stored.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    idf = F.log1p((F.lit(total or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    # The null word stands for the document itself: its counts are those of all documents and words.
+    marked = stored.select(F.size("words").alias("size"), F.explode(F.concat(F.array_distinct("words"), F.array(F.lit(None).cast("long")))).alias("word"))
+    known = staged(marked.groupBy("word").agg(F.count("*").alias("n"), F.sum(F.when(F.col("word").isNull(), F.col("size"))).alias("size")), "word-counts")
+    total, size = known.where("word is null").select("n", "size").first() or (0, 0)
+    mean, shards = size / max(total, 1), -(-total // shard_rows) or 1
+    idf = F.log1p((F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = staged(
-        terms.join(known, "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", idf.alias("weight")))).alias("q"))
+        terms.join(known, "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("n", "word", idf.alias("weight")))).alias("q"))
         .select("query_id", "q.word", "q.weight"), "queries")
 
     parts = max(1, -(-weighed.count() // query_rows))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda first, end: F.explode(F.sequence(F.lit(first), F.lit(end - 1)))
     part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    shards = int(shards or 1)
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(held):
             index = BlockIndex(held.doc_id.to_numpy(), held.words.tolist(), mean, k1, b, block)
             for q in asked.itertuples():
-                ids, scores = index.search(q.word, q.weight, k, q.query_id)
+                ids, scores = index.search(q.word, q.weight, k, q.query_id, q.least)
                 found.append(pd.DataFrame({"query_id": q.query_id, "doc_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
 
-    left = weighed.withColumn("part", part("query_id", parts)).withColumn("shard", every(shards))
-    right = stored.withColumn("shard", part("doc_id", shards)).withColumn("part", every(parts))
-    found = left.groupBy("shard", "part").cogroup(right.groupBy("shard", "part")).applyInPandas(
-        search, "query_id long, doc_id long, score double")
+    def in_shards(asked: DataFrame, first: int, end: int) -> DataFrame:
+        left = asked.withColumn("part", part("query_id", parts)).withColumn("shard", every(first, end))
+        right = stored.withColumn("shard", part("doc_id", shards)).where(F.col("shard").between(first, end - 1)).withColumn("part", every(0, parts))
+        found = left.groupBy("shard", "part").cogroup(right.groupBy("shard", "part")).applyInPandas(
+            search, "query_id long, doc_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    ahead = -(-shards // 8)
+    found = staged(in_shards(weighed.withColumn("least", F.lit(0.0)), 0, ahead), "first-shards")
+    if ahead < shards:
+        reached = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+        asked = weighed.join(reached, "query_id", "left").fillna(0.0, "least")
+        found = found.unionByName(in_shards(asked, ahead, shards))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

@@ -13,6 +13,7 @@ def test_bm25_equals_brute_force(spark):
     draw = random.Random(5)
     texts = {i: " ".join(f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randrange(1, 60))) for i in range(400)}
     texts |= {400: None, 401: "", 402: texts[0], 403: "unique"}
+    texts |= {i: texts[i % 50] for i in range(500, 700)}  # copies tie, also across shards
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = search.bm25_top_k(docs, docs.where("doc_id % 20 = 0 or doc_id = 403"), k=5, shard_rows=90, query_rows=7, block=8).toPandas()
     words = {i: Counter(t.split()) for i, t in texts.items() if t}
@@ -22,8 +23,9 @@ def test_bm25_equals_brute_force(spark):
     for q in [i for i in words if i % 20 == 0]:
         scores = {i: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in words[q] if w in c)
                   for i, c in words.items() if i != q}
-        best = sorted((s for s in scores.values() if s > 0), reverse=True)[:5]
-        assert np.allclose(found[found.query_id == q].sort_values("rank").score, best)
+        best = sorted((-round(s, 9), i) for i, s in scores.items() if s > 0)[:5]
+        got = found[found.query_id == q].sort_values("rank")
+        assert list(got.doc_id) == [i for _, i in best] and np.allclose(got.score, [-s for s, _ in best])
     assert not (found.query_id == 403).any()
 
 
