@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.near_duplicates import word_hashes
-from marketlens.llm.staging import staged, whole_text
+from marketlens.llm.staging import staged
 
 
 class BlockIndex:
@@ -110,7 +110,9 @@ def bm25_top_k(
     the smaller doc_id. Rows with a null id take no part; null and empty texts
     find nothing and are never found. A query without a match has no rows.
     """
-    words = lambda df: df.where("doc_id is not null").select("doc_id", word_hashes(whole_text()).alias("words")).where(F.size("words") > 0)
+    # Spark would hash all words twice to drop rows by their number of words.
+    words = lambda df: df.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S")).select(
+        "doc_id", word_hashes(F.col("text")).alias("words"))
     stored = words(docs)
     terms = staged(words(queries).select(F.col("doc_id").alias("query_id"), F.explode(F.array_distinct("words")).alias("word")), "query-words")
     # The null word stands for the document itself: its counts are those of all documents and words.
