@@ -92,3 +92,17 @@ def period_slice(bars: DataFrame, period: str, as_of: str | dt.date) -> DataFram
     dated = upto.withColumn("_date", trade_date("trade_ts"))
     last = dated.groupBy("quote").agg(F.max("_date").alias("_date"))
     return dated.join(last, ["quote", "_date"], "left_semi").drop("_date")
+
+
+def latest_sessions(history: DataFrame, sessions: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """What :func:`period_slice` gives for ``1d``, from a history stored by ``year``.
+
+    ``sessions`` has each ticker's ``first_date`` in every ``year``. The last year that a
+    ticker entered by ``as_of`` holds its last session, so only the folders of such years are
+    read, and of them only the bars of tickers whose last session is there.
+    """
+    day = parse_date(as_of)
+    last = sessions.where(F.col("first_date") <= F.lit(day)).groupBy("quote").agg(F.max("year").alias("year"))
+    years = [row.year for row in last.select("year").distinct().collect()]  # calendar years
+    bars = history.where(F.col("year").isin(years)).join(last, ["quote", "year"], "left_semi")
+    return period_slice(bars, "1d", day)

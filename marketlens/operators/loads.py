@@ -146,8 +146,8 @@ def panel_bars(panels: DataFrame, requests: DataFrame, securities: DataFrame) ->
     return accepted, rejects
 
 
-def as_history_rows(bars: DataFrame, ts: str | None = "trade_ts") -> DataFrame:
-    """Loaded bars in the stored history's column order.
+def as_history_rows(bars: DataFrame, ts: str | None = "trade_ts", also: tuple[str, ...] = ()) -> DataFrame:
+    """Loaded bars in the stored history's column order, with the columns ``also`` behind.
 
     The session stamp is taken from ``ts`` when given, else midnight of the
     session date.
@@ -165,4 +165,5 @@ def as_history_rows(bars: DataFrame, ts: str | None = "trade_ts") -> DataFrame:
         F.col("volume").cast("bigint").alias("volume"),
         "dividends",
         "stock_splits",
+        *also,
     )

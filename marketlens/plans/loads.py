@@ -14,14 +14,16 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import VALID_PERIODS
+from marketlens.functions.bars import trade_date
 from marketlens.operators import loads as L
-from marketlens.operators.feed import conform
+from marketlens.operators.feed import conform, with_reject_reason
 from marketlens.operators.history import history_dedup
 from marketlens.plans.audits import (
+    FEED_VALID_SQL,
     PANEL_ELEMENTS_SQL,
     PRICE_MISSING_SQL,
     RESOLVED_ORDER_SQL,
@@ -37,6 +39,9 @@ from marketlens.sources.tables import BarTables
 
 HistoryAppender = Callable[[DataFrame], None]
 
+# What can become of a fetched row.
+OUTCOMES = ("accepted", "missing_price", "fractional_volume")
+
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
@@ -52,16 +57,32 @@ def _appender(out: str, store: HistoryAppender | None) -> HistoryAppender:
     return lambda df: append_table(df, os.path.join(out, "bar_history"))
 
 
+def fetched_once(rows: DataFrame, out: str) -> DataFrame:
+    """Store fetched rows in ``out/fetched``, so that the feed is scanned once, and return them.
+
+    How many are accepted, and how many rejected for each reason, is counted by the pass that
+    writes them and added to ``out/row_counts``.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    reason = F.coalesce("reason", F.lit("accepted"))
+    counted = with_reject_reason(rows).observe(seen, *[F.count_if(reason == o).alias(o) for o in OUTCOMES])
+    stored = _stage(spark, counted, os.path.join(out, "fetched"))
+    counts = [(outcome, seen.get[outcome]) for outcome in OUTCOMES]
+    append_table(spark.createDataFrame(counts, "outcome string, n_rows bigint").coalesce(1), os.path.join(out, "row_counts"))
+    return stored
+
+
 def run_full_history_load(
     spark: SparkSession, root: str, out: str, store: HistoryAppender | None = None
 ) -> DataFrame:
     """Load every valid ``max`` history fetch into ``out/bar_history``.
 
-    Rejected fetched rows go to ``out/quarantine`` with their reason.
-    Returns the loaded bars (one per ticker and session).
+    Rejected fetched rows go to ``out/quarantine`` with their reason, and counts of
+    accepted and rejected ones to ``out/row_counts``. Returns the loaded bars (one per
+    ticker and session).
     """
     t = BarTables(spark, root)
-    rows = L.fetched_rows(t.feed, L.requests_of(t.load_requests, "history", "max"))
+    rows = fetched_once(L.fetched_rows(t.feed, L.requests_of(t.load_requests, "history", "max")), out)
     append_table(conform(rows)[1], os.path.join(out, "quarantine"))
     batch = _stage(spark, L.full_history_bars(rows, t.securities), os.path.join(out, "batch"))
     _appender(out, store)(L.as_history_rows(batch))
@@ -73,6 +94,13 @@ def full_history_load_job(spark, root) -> DataFrame:
     return run_full_history_load(spark, root, work_dir(spark, "full_history_load"))
 
 
+def load_outcomes_job(spark, root) -> DataFrame:
+    """How many fetched rows a full load accepts, and how many it rejects for each reason."""
+    out = work_dir(spark, "load_outcomes")
+    run_full_history_load(spark, root, out)
+    return spark.read.parquet(os.path.join(out, "row_counts"))
+
+
 def run_incremental_daily_load(
     spark: SparkSession,
     root: str,
@@ -89,7 +117,7 @@ def run_incremental_daily_load(
     """
     t = BarTables(spark, root)
     requests = L.requests_of(t.load_requests, "history", "1d")
-    rows = L.fetched_rows(t.feed, requests)
+    rows = fetched_once(L.fetched_rows(t.feed, requests), out)
     stored = (t.history if history is None else history).select("quote", "trade_ts")
     appended = os.path.join(out, "bar_history")
     if folder_exists(spark, appended):
@@ -113,9 +141,9 @@ def run_history_upsert(
     read). Returns the merged rows with their origin."""
     t = BarTables(spark, root)
     stored = t.history if history is None else history
-    merged = _stage(spark, L.upsert_bars(stored, t.feed, t.securities), os.path.join(out, "merged"))
-    write_table(L.as_history_rows(merged), os.path.join(out, "bar_history"))
-    return merged.select(*LOADED_BAR_COLUMNS, "origin")
+    merged = L.as_history_rows(L.upsert_bars(stored, t.feed, t.securities), also=("origin",))
+    written = _stage(spark, merged, os.path.join(out, "bar_history"))
+    return written.withColumn("date", trade_date("trade_ts")).select(*LOADED_BAR_COLUMNS, "origin")
 
 
 def history_upsert_job(spark, root) -> DataFrame:
@@ -128,9 +156,9 @@ def run_history_dedup(spark: SparkSession, root: str, out: str) -> DataFrame:
     write it to ``out/bar_history``; returns the compacted rows with their
     copy counts."""
     t = BarTables(spark, root)
-    compact = _stage(spark, history_dedup(t.history), os.path.join(out, "compacted"))
-    write_table(L.as_history_rows(compact, ts=None), os.path.join(out, "bar_history"))
-    return compact
+    compact = L.as_history_rows(history_dedup(t.history), ts=None, also=("copies",))
+    written = _stage(spark, compact, os.path.join(out, "bar_history"))
+    return written.withColumn("date", trade_date("trade_ts")).select(*LOADED_BAR_COLUMNS, "copies")
 
 
 def history_dedup_job(spark, root) -> DataFrame:
@@ -205,6 +233,16 @@ FROM l LEFT JOIN securities s ON s.quote = l.ticker
 WHERE l.rn = 1
 """
 
+LOAD_OUTCOMES_SQL = f"""
+WITH f AS (SELECT CASE WHEN {PRICE_MISSING_SQL} THEN 'missing_price' WHEN {FEED_VALID_SQL} THEN 'accepted'
+                       ELSE 'fractional_volume' END AS outcome
+           FROM bar_feed WHERE request_id IN (SELECT request_id FROM load_requests
+                                              WHERE fetch_kind = 'history' AND period = 'max'))
+SELECT o.outcome, count(f.outcome) AS n_rows
+FROM (VALUES ('accepted'), ('missing_price'), ('fractional_volume')) o(outcome) LEFT JOIN f ON f.outcome = o.outcome
+GROUP BY o.outcome
+"""
+
 INCREMENTAL_DAILY_LOAD_SQL = f"""
 WITH r AS (SELECT request_id, requested_at FROM load_requests
            WHERE fetch_kind = 'history' AND period = '1d'),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.bars import nan_to_null, trade_date
 from marketlens.operators.feed import FETCH_ORDER, conform, valid_bars
+from marketlens.operators.filters import latest_sessions
 from marketlens.operators.history import keyed
 from marketlens.operators.latest import pick_by_order
 from marketlens.operators.loads import VALUES
@@ -22,7 +23,13 @@ from marketlens.operators.versions import bar_versions, best_bars, downloaded_ro
 from marketlens.plans.audits import FEED_VALID_SQL, VALID_FEED_SQL, sql_nan_to_null
 from marketlens.schema import HISTORY_COLUMNS, LOADED_BAR_COLUMNS
 from marketlens.session import work_dir
-from marketlens.sinks.files import folder_exists, write_history_by_year, write_table, write_two_way_layout
+from marketlens.sinks.files import (
+    folder_exists,
+    write_history_by_year,
+    write_session_index,
+    write_table,
+    write_two_way_layout,
+)
 from marketlens.sources.files import read_history_by_year
 from marketlens.sources.landed import LandedFeed
 from marketlens.sources.tables import BarTables, table_path
@@ -60,12 +67,14 @@ def run_changed_years_load(spark: SparkSession, root: str, out: str) -> DataFram
 
     The first run stores the deployment's history there. Only years with a new or
     changed bar are written; files of other years stay as they are, so a second run
-    writes nothing. Invalid fetched rows replace ``out/quarantine``, each with its reason.
+    writes nothing. ``out/sessions`` keeps each ticker's first and last session of every year,
+    which :func:`run_latest_day_load` reads. Invalid fetched rows replace ``out/quarantine``, each with its reason.
     Returns each year's ``bars`` and how many of them were ``added`` and ``revised``.
     """
     t, path = BarTables(spark, root), os.path.join(out, "bar_history")
     if not folder_exists(spark, path):
         write_history_by_year(stored_once(t.history), path)
+        write_session_index(read_history_by_year(spark, path), os.path.join(out, "sessions"))
     write_table(conform(t.feed)[1], os.path.join(out, "quarantine"))
     stored = read_history_by_year(spark, path)
     staged = os.path.join(work_dir(spark, "changed_years_load"), "changes")
@@ -78,6 +87,7 @@ def run_changed_years_load(spark: SparkSession, root: str, out: str) -> DataFram
         merged = kept.select(HISTORY_COLUMNS).unionByName(changes.select(HISTORY_COLUMNS))
         write_history_by_year(merged, path, only_years_given=True)
         stored = read_history_by_year(spark, path)
+        write_session_index(stored.where(F.col("year").isin(years)), os.path.join(out, "sessions"))
     bars = stored.groupBy("year").agg(F.count("*").alias("bars"))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     return bars.join(per_year, "year", "left").select(
@@ -89,6 +99,19 @@ def changed_years_load_job(spark, root) -> DataFrame:
     return run_changed_years_load(spark, root, work_dir(spark, "changed_years"))
 
 
+def run_latest_day_load(spark: SparkSession, out: str, as_of: str) -> DataFrame:
+    """Each ticker's bars of its last session by ``as_of``, from a history that :func:`run_changed_years_load` keeps."""
+    history = read_history_by_year(spark, os.path.join(out, "bar_history"))
+    return latest_sessions(history, spark.read.parquet(os.path.join(out, "sessions")), as_of).select(*HISTORY_COLUMNS)
+
+
+def latest_day_load_job(spark, root, as_of: str = "2023-06-30") -> DataFrame:
+    """The last bars by a date from the history merged with all downloads, read from the years that hold them."""
+    out = work_dir(spark, "latest_day_load")
+    run_changed_years_load(spark, root, out)
+    return run_latest_day_load(spark, out, as_of)
+
+
 def run_history_rebuild(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rebuild the history from every download kept and replace ``out/bar_history`` whole.
 

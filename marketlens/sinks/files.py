@@ -112,12 +112,24 @@ def write_history_by_year(
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic" if only_years_given else "static")
+        .option("parquet.bloom.filter.enabled#quote", "true")  # a search for an absent ticker reads no rows
         .partitionBy("year")
         .parquet(path)
     )
     return path
 
 
+def write_session_index(history: DataFrame, path: str) -> str:
+    """Store each ticker's first and last session of every year for :func:`latest_sessions`.
+
+    ``history`` has ``year``. Entries of years without a row in it stay as they are.
+    """
+    day = trade_date("trade_ts")
+    sessions = history.groupBy("year", "quote").agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+    sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    return path
+
+
 def write_two_way_layout(history: DataFrame, path: str, files: int = 64, least_rows: int = 16) -> str:
     """Replace a table by ``files`` files, each with some tickers and some of their time.
 

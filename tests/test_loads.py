@@ -7,10 +7,11 @@ from table_checks import assert_same_rows, check_against_sql, tables_dir
 
 from marketlens.plans import loads as P
 from marketlens.plans import reports as R
-from marketlens.sources.tables import BarTables
+from marketlens.sources.tables import BarTables, read_table
 
 CASES = [
     (P.full_history_load_job, P.FULL_HISTORY_LOAD_SQL),
+    (P.load_outcomes_job, P.LOAD_OUTCOMES_SQL),
     (P.incremental_daily_load_job, P.INCREMENTAL_DAILY_LOAD_SQL),
     (P.history_upsert_job, P.HISTORY_UPSERT_SQL),
     (P.history_dedup_job, P.HISTORY_DEDUP_SQL),
@@ -134,3 +135,13 @@ def test_refused_snapshot_changes_nothing(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         P.run_ingest_load(spark, root, scratch_dir, run_time=1000)
     assert spark.read.parquet(os.path.join(scratch_dir, "bar_history")).count() == before > 0
+
+
+def test_a_load_without_fetched_rows_counts_none(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "tables")
+    for name in ("bar_feed", "load_requests", "securities"):
+        rows = read_table(spark, tables_dir("sf0.001"), name)
+        (rows.limit(0) if name == "bar_feed" else rows).write.parquet(os.path.join(root, f"{name}.parquet"))
+    assert P.run_full_history_load(spark, root, os.path.join(scratch_dir, "out")).count() == 0
+    counts = spark.read.parquet(os.path.join(scratch_dir, "out", "row_counts")).collect()
+    assert sorted(tuple(r) for r in counts) == [(o, 0) for o in sorted(P.OUTCOMES)]

@@ -1,15 +1,19 @@
 """Merging, rebuilding and laying out the history; past sectors and versions; the landed feed."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, check_against_sql, tables_dir
 
+from marketlens.operators.filters import latest_sessions, period_slice
+from marketlens.operators.reshape import union_histories
 from marketlens.operators.sectors import with_sector_as_of
 from marketlens.plans import upkeep as U
 from marketlens.schema import HISTORY_COLUMNS
-from marketlens.sinks.files import write_two_way_layout
+from marketlens.sinks.files import write_history_by_year, write_session_index, write_two_way_layout
+from marketlens.sources.files import read_histories, read_history_by_year
 from marketlens.sources.landed import LandedFeed
 from marketlens.sources.tables import read_table
 
@@ -115,3 +119,48 @@ def test_the_feed_refuses_an_invalid_period_before_reading(spark):
         LandedFeed(spark, "no such folder", ["A"], "5d")
     with pytest.raises(ValueError, match="max"):
         LandedFeed(spark, "no such folder", ["A"], "1d").read_stream()
+
+
+@pytest.mark.parametrize("as_of", ["2012-07-01", "2023-06-30", "1900-01-01"])
+def test_latest_day_comes_from_the_years_that_hold_it(spark, scratch_dir, as_of):
+    U.run_changed_years_load(spark, tables_dir("odd"), scratch_dir)
+    stored = read_history_by_year(spark, os.path.join(scratch_dir, "bar_history")).select(*HISTORY_COLUMNS)
+    found, want = U.run_latest_day_load(spark, scratch_dir, as_of), period_slice(stored, "1d", as_of)
+    assert_same_rows(found.columns, [tuple(r) for r in found.collect()], want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_latest_day_load_leaves_out_other_years(spark, scratch_dir):
+    rows = [("OLD", 2001), ("NEW", 2001), ("NEW", 2002), ("NEW", 2003), ("NEW", 2004)]
+    bars = spark.createDataFrame(rows, "quote string, y int").selectExpr("quote", "make_timestamp_ntz(y, 5, 5, 0, 0, 0) AS trade_ts", "y AS year")
+    sessions = spark.read.parquet(write_session_index(bars, os.path.join(scratch_dir, "sessions")))
+    bars.write.partitionBy("year").parquet(os.path.join(scratch_dir, "bars"))
+    found = latest_sessions(spark.read.parquet(os.path.join(scratch_dir, "bars")), sessions, "2003-12-31")
+    assert {(r.quote, r.year) for r in found.collect()} == {("OLD", 2001), ("NEW", 2003)}
+    filters = re.findall(r"PartitionFilters: \[[^\]]*\]", found._jdf.queryExecution().toString())
+    assert any("IN (2001,2003)" in f or "IN (2003,2001)" in f for f in filters)
+
+
+def test_many_folders_are_read_by_one_scan(spark, scratch_dir):
+    history = read_table(spark, tables_dir("sf0.001"), "bar_history").limit(50)
+    paths = [os.path.join(scratch_dir, str(i)) for i in range(3)]
+    history.write.parquet(paths[0])
+    history.select(*reversed(history.columns)).drop("sector").write.parquet(paths[1])
+    history.selectExpr("quote", "trade_ts", "1 AS extra").write.parquet(paths[2])
+    read = read_histories(spark, paths)
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    want = union_histories(*map(spark.read.parquet, paths))
+    assert_same_rows(read.columns, [tuple(r) for r in read.collect()], want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_a_search_for_an_absent_ticker_reads_no_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bars")
+    bars = spark.range(200_000).selectExpr("concat('T', id * 2) AS quote", "timestamp_ntz'2020-01-02' AS trade_ts")
+    write_history_by_year(bars, path, num_partitions=1)
+
+    def rows_read(ticker):
+        found = spark.read.parquet(path).where(F.col("quote") == ticker)
+        plan = found._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        return plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+
+    assert rows_read("T1000") > 0 and rows_read("T1001") == 0
