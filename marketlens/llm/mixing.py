@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import staged, whole_text, without
+from marketlens.llm.staging import keeping_columns, staged, whole_text
 
 
 def whole_shares(weights: dict) -> dict:
@@ -83,6 +83,10 @@ def scheduled(spark: SparkSession, shares: dict, supply: dict, cycle: int) -> Da
         slots, "_s string, _k long, mix_release long, mix_deadline long, mix_slot long")
 
 
+NEW = ("mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_rank")
+
+
+@keeping_columns("doc_id", "text", "source", new=NEW)
 def mix_sources(
     docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
     block_bytes: int = 1 << 20, cycle: int = 10_000, part_rows: int = 2_000, seed: int = 0,
@@ -94,7 +98,8 @@ def mix_sources(
     the rows of a slot. Without ``weights`` a source weighs its bytes to the
     power ``temperature``; sources missing from given weights weigh the least of
     them. A null source is a source of its own, an empty or null text counts one
-    byte. Repeated rows are all placed. Input columns named like the new ones
+    byte. Repeated rows are all placed. A text longer than a block fills the block in which it
+    begins, so the order then deviates from the weights by up to its length more. Input columns named like the new ones
     give way. Rows of a source are taken in a random order that ``seed`` fixes.
 
     The driver walks through all blocks and keeps one number for each source and
@@ -102,10 +107,9 @@ def mix_sources(
     about ``part_rows`` rows, so a dominant one spreads over many tasks.
     """
     spark = docs.sparkSession
-    new = ("mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_rank")
     rank = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     size = F.greatest(F.octet_length(whole_text()), F.lit(1)).cast("long")
-    rows = without(docs, *new).withColumns({"mix_rank": rank, "_size": size})
+    rows = docs.withColumns({"mix_rank": rank, "_size": size})
 
     totals = {r[0]: (r[1], r[2]) for r in rows.groupBy("source").agg(F.sum("_size"), F.count("*")).collect()}
     if weights is None:
@@ -131,7 +135,7 @@ def mix_sources(
     # One row for each block: small enough to broadcast at first, joined by source and number later.
     return numbered.join(
         table, F.col("source").eqNullSafe(F.col("_s")) & (F.col("mix_block") == F.col("_k"))
-    ).select(*without(docs, *new).columns, *new)
+    ).select(*docs.columns, *NEW)
 
 
 def in_mixed_order(mixed: DataFrame, file_blocks: int = 64) -> DataFrame:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import staged, whole_text
+from marketlens.llm.staging import keeping_columns, staged, whole_text
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -225,6 +225,7 @@ def near_duplicate_classes(
     return classed.join(least, "label").select("doc_id", "class_id")
 
 
+@keeping_columns("doc_id", "text")
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one row of each class: the one with the smallest doc_id.
 

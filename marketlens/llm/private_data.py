@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import staged, whole_text, without
+from marketlens.llm.staging import keeping_columns, staged, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive and anchored at the start of a run, so that long runs take linear time.
@@ -207,6 +207,7 @@ def learned_identifiers(places: DataFrame, rounds: int, confidence: float, suppo
     return scores.where(F.col("score") >= confidence).select("value", "kind")
 
 
+@keeping_columns("text", new=("base_spans", "spans"))
 def find_private_data(
     docs: DataFrame, keep_text: bool = True, rounds: int = 3, confidence: float = 0.8, support: int = 5
 ) -> DataFrame:
@@ -218,7 +219,7 @@ def find_private_data(
     the new ones give way; ``keep_text=False`` leaves the text out.
     """
     text = whole_text()
-    rows = without(docs, "base_spans", "spans", "_places", "_row").withColumns({
+    rows = docs.withColumns({
         "base_spans": base_spans(text), "_row": F.monotonically_increasing_id(),
     }).withColumn("_places", places(text, F.col("base_spans")))
     rows = staged(rows if keep_text else rows.drop("text"), "private-data")

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import staged, whole_text, without
+from marketlens.llm.staging import keeping_columns, staged, whole_text
 
 STATISTICS = ("capitals", "digits", "symbols", "distinct", "word_length", "lines", "size")
 
@@ -69,6 +69,7 @@ def fit(
         rows.unpersist()
 
 
+@keeping_columns("text", new=("score", "predicted"))
 def with_scores(docs: DataFrame, model: FMClassificationModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold`` on).
 
@@ -77,7 +78,7 @@ def with_scores(docs: DataFrame, model: FMClassificationModel, threshold: float
     """
     hashes = model.numFeatures - len(STATISTICS)
     model = model.copy().setFeaturesCol("_features").setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(with_features(without(docs, "score", "predicted"), hashes))
+    scored = model.transform(with_features(docs, hashes))
     return (
         scored.withColumn("score", vector_to_array("_p")[1])
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -78,8 +78,9 @@ class BlockIndex:
         most = np.cumsum(most[::-1], axis=0)[::-1]
         done, step = 0, 8
         while pivot + done < len(at):
-            if len(scores) > k:
-                least = max(least, np.partition(scores, -k)[-k])
+            above = scores[scores > least]
+            if len(above) >= k:
+                least = np.partition(above, -k)[-k]
             # Bounds are sums in another order, hence the small allowance.
             live = (np.maximum.reduceat(scores, self.edges) + most[done]) * (1 + 1e-9) >= least
             if live.mean() < 0.25:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import without
+from marketlens.llm.staging import unused, without
 from marketlens.session import work_dir
 
 
@@ -100,26 +100,26 @@ def shuffle_table(
     plan = {name: (i, matrix[i]) for i, (name, _) in enumerate(sizes)}
 
     blocks = -(-max(wanted) // block_rows) or 1
-    order = F.xxhash64(F.lit(seed), file, row)
+    order, name, start = (unused(table, n) for n in ("_order", "_file", "_start"))
     dealt = (
-        table.withColumns({"shard": _dealer(plan, seed)(file, row), "_order": order})
-        .repartitionById(shards * blocks, (F.col("shard") * blocks + F.pmod(F.xxhash64("_order"), F.lit(blocks))).cast("int"))
-        .sortWithinPartitions("shard", "_order")
-        .drop("_order")
+        table.withColumns({"shard": _dealer(plan, seed)(file, row), order: F.xxhash64(F.lit(seed), file, row)})
+        .repartitionById(shards * blocks, (F.col("shard") * blocks + F.pmod(F.xxhash64(order), F.lit(blocks))).cast("int"))
+        .sortWithinPartitions("shard", order)
+        .drop(order)
     )
     out = f"{work_dir(spark, 'shards')}/table"
     dealt.write.option("maxRecordsPerFile", 0).partitionBy("shard").parquet(out)
 
     stored = spark.read.schema(dealt.schema).parquet(out)
     starts, before = [], {}
-    for shard, name, n in sorted(tuple(r) for r in stored.groupBy("shard", file.alias("f")).count().collect()):
-        starts.append((name, before.get(shard, 0)))
+    for shard, path, n in sorted(tuple(r) for r in stored.groupBy("shard", file.alias("f")).count().collect()):
+        starts.append((path, before.get(shard, 0)))
         before[shard] = before.get(shard, 0) + n
     # One row for each written file, so its size follows the number of tasks.
-    offsets = F.broadcast(spark.createDataFrame(starts, "_file string, _start long"))
+    offsets = F.broadcast(spark.createDataFrame(starts, f"{name} string, {start} long"))
     return (
-        stored.withColumns({"_file": file, "_row": row})
-        .join(offsets, "_file")
-        .withColumn("slot", F.col("_start") + F.col("_row"))
-        .drop("_file", "_row", "_start")
+        stored.withColumns({name: file, "slot": row})
+        .join(offsets, name)
+        .withColumn("slot", F.col(start) + F.col("slot"))
+        .drop(name, start)
     )

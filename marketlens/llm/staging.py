@@ -68,6 +68,31 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in taken])
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def keeping_columns(*used: str, new: tuple[str, ...] = ()) -> Callable:
+    """Let an operation name its working columns freely, whatever columns its input has.
+
+    The operation sees the columns in ``used`` under their own names. The others get neutral
+    names for that time and their own back in the result. Those named like ``new`` ones give way.
+    """
+    def wrap(operation: Callable) -> Callable:
+        @functools.wraps(operation)
+        def run(docs: DataFrame, *args, **settings) -> DataFrame:
+            docs = without(docs, *new)
+            names = [c if c.lower() in used else f"_kept{i}" for i, c in enumerate(docs.columns)]
+            result = operation(docs.toDF(*names), *args, **settings)
+            return result.withColumnsRenamed({n: c for n, c in zip(names, docs.columns) if n != c})
+        return run
+    return wrap
+
+
 def whole_text(column: str = "text"):
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
