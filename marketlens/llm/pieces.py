@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,31 @@ RUNS = re.compile(f"{MARK}+[^{MARK}]*")
 BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
+def spellings(model_file: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    processor = SentencePieceProcessor(model_file=model_file)
+    spelled = []
+    for i in range(processor.vocab_size()):
+        piece = processor.id_to_piece(i)
+        if processor.is_byte(i):
+            spelled.append(bytes([int(BYTE.fullmatch(piece)[1], 16)]))
+        else:
+            spelled.append(b"" if processor.is_control(i) or processor.is_unknown(i) else piece.replace(MARK, " ").encode())
+    return spelled
+
+
+class Units(dict):
+    """Ids by unit, composed when first asked for."""
+
+    def __init__(self, compose: Callable[[str], bytes], older: dict[str, bytes]):
+        self.compose, self.older = compose, older
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit)
+        self[unit] = ids = self.compose(MARK + unit) if ids is None else ids
+        return ids
+
+
 class Transducer:
     """Pieces, byte fallback and merge order of one byte-pair model."""
 
@@ -42,25 +67,19 @@ class Transducer:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.bytes: dict[int, int] = {}
-        self.spelled: list[bytes] = []
         for i in range(processor.vocab_size()):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.bytes[int(BYTE.fullmatch(piece)[1], 16)] = i
-                self.spelled.append(bytes([int(BYTE.fullmatch(piece)[1], 16)]))
-            elif processor.is_control(i) or processor.is_unknown(i):
-                self.spelled.append(b"")
-            else:
+            elif not processor.is_control(i) and not processor.is_unknown(i):
                 self.ids[piece], self.scores[piece] = i, processor.get_score(i)
-                self.spelled.append(piece.replace(MARK, " ").encode())
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("pieces of this model continue over spaces")
         self.prefixes = {p[:i] for p in self.ids for i in range(1, len(p))}
         self.beside = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.apart: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.units = Units(self.compose, {})
 
     def keeps_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the joined pair ends with just these two pieces."""
@@ -90,9 +109,14 @@ class Transducer:
         for end in range(1, len(unit) + 1):
             if unit[end - 1 : end + 1] not in beside:
                 part, start = unit[start:end], end
-                if part not in known:
-                    known[part] = self.shortest_path(part)
-                path += known[part]
+                if len(part) == len(unit):
+                    return self.shortest_path(unit)
+                if part[0] == MARK:
+                    path += self.units[part[1:]]
+                else:
+                    if part not in known:
+                        known[part] = self.shortest_path(part)
+                    path += known[part]
         return path
 
     def shortest_path(self, part: str) -> bytes:
@@ -137,22 +161,14 @@ class Transducer:
             parts = [unit[1:] for unit in RUNS.findall(MARK + text.replace(" ", MARK))]
         else:
             parts = text.split(" ")
-        for unit in set(parts).difference(known):
-            ids = self.older.get(unit)
-            known[unit] = self.compose(MARK + unit) if ids is None else ids
         ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
         if len(known) > held_units:
-            self.units, self.older = {}, known
+            self.units = Units(self.compose, dict(known))
         for held in (self.apart, self.parts):
             if len(held) > held_units:
                 held.clear()
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids spell, without the space in front."""
-        spelled = b"".join(map(self.spelled.__getitem__, ids))
-        return spelled.decode(errors="replace").removeprefix(" ")
-
 
 _transducers: dict[int, Transducer] = {}
 
@@ -193,13 +209,8 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that ``piece_ids`` spell; null ids spell nothing.
 
     Decoding gives the encoded text back, but that a ``▁`` in it becomes a space.
+    It takes a lookup for each id, which needs no Python worker beside the encoding ones.
     """
-    model = _sent(encoded, model_file)
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = _compiled(model)
-        for rows in in_parts(batches, pc.list_value_length):
-            yield pa.array([transducer.decode(ids or []) for ids in rows.to_pylist()], pa.string())
-
-    return without(encoded, "decoded").withColumn("decoded", decode("piece_ids"))
+    spelled = F.split(F.lit(" ".join(s.hex() for s in spellings(model_file))), " ")  # some ids are parts of characters
+    text = F.make_valid_utf8(F.unhex(F.array_join(F.transform("piece_ids", lambda i: F.get(spelled, i)), "")).cast("string"))
+    return without(encoded, "decoded").withColumn("decoded", F.coalesce(F.regexp_replace(text, "^ ", ""), F.lit("")))

@@ -42,7 +42,10 @@ def test_pieces_equal_the_model_and_decode(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    for row in pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect():
+    both = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    # Each such node keeps a Python worker for every running task.
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row in both.collect():
         text = ODD[row.doc_id] or ""
         assert row.piece_ids == library.encode(text), text[:40]
         assert row.decoded == text.replace("▁", " ")
