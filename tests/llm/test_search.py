@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from table_checks import counted_rows
 
 from marketlens.llm import search, vectors
 
@@ -29,23 +30,12 @@ def test_bm25_equals_brute_force(spark):
     assert not (found.query_id == 403).any()
 
 
-def shuffled_rows(plan) -> int:
-    """Rows written to shuffles by a plan that has run."""
-    kind = plan.nodeName()
-    if kind == "AdaptiveSparkPlan":
-        return shuffled_rows(plan.executedPlan())
-    if kind.endswith("QueryStage"):
-        return shuffled_rows(plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
-    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
-
-
 def test_tables_are_shuffled_once_however_many_parts_meet(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "concat_ws(' ', 'all', 'w' || id % 7, 'v' || id % 11) AS text")
     found = search.bm25_top_k(docs, docs.where("doc_id % 3 = 0"), k=2, shard_rows=100, query_rows=10)
     assert len(found.collect()) == 200
     # Ten parts of the queries meet three shards; copies for each would be 3,000 documents and 300 queries.
-    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1200
+    assert counted_rows(found._jdf.queryExecution().executedPlan(), ("Exchange",), "shuffleRecordsWritten") < 1200
 
 
 def test_vector_search_finds_nearly_all_neighbours(spark):

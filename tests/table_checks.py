@@ -127,3 +127,20 @@ def check_against_sql(spark_df, sql: str, root: str):
     """Run ``sql`` in DuckDB over ``root`` and compare with ``spark_df``."""
     cols, rows = sql_rows(root, sql)
     assert_same_rows(spark_df.columns, [tuple(r) for r in spark_df.collect()], cols, rows)
+
+
+def counted_rows(plan, kinds: tuple[str, ...], metric: str) -> int:
+    """Sum of a metric over the steps of these kinds in a plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return counted_rows(plan.executedPlan(), kinds, metric)
+    if name.endswith("QueryStage"):
+        return counted_rows(plan.plan(), kinds, metric)
+    own = plan.metrics().apply(metric).value() if name in kinds else 0
+    return own + sum(counted_rows(plan.children().apply(i), kinds, metric) for i in range(plan.children().size()))
+
+
+def joined_rows(df) -> int:
+    """Rows that the joins of a collected table made."""
+    joins = ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin", "CartesianProduct")
+    return counted_rows(df._jdf.queryExecution().executedPlan(), joins, "numOutputRows")

@@ -1,9 +1,11 @@
 """Price series, fetch planning, old reports, volume alerts and the configured cycle."""
 
 import os
+import random
 
+import numpy as np
 import pytest
-from table_checks import check_against_sql, tables_dir
+from table_checks import check_against_sql, joined_rows, tables_dir
 
 from marketlens.cli import main
 from marketlens.operators.returns import moving_averages, return_correlation
@@ -60,6 +62,21 @@ def test_a_constant_return_has_no_correlation(spark):
     assert tuple(row) == (None, "A", "B", 2, None)
 
 
+def test_pairs_are_correlated_in_blocks_and_not_day_by_day(spark):
+    draw = random.Random(3)
+    close = {f"T{i:02}": [draw.uniform(1, 9) for _ in range(30)] for i in range(20)}
+    bars = prices(spark, *[(q, d, p, 1) for q, days in close.items() for d, p in enumerate(days, 1)])
+    directory = spark.createDataFrame([(q, "Energy") for q in close], "quote string, sector string")
+    found = return_correlation(bars, directory, block=6)
+    rows = found.collect()
+    assert len(rows) == len({(r.quote_a, r.quote_b) for r in rows}) == 190
+    change = {q: np.diff(p) / p[:-1] for q, p in close.items()}
+    for r in rows:
+        assert r.quote_a < r.quote_b and r.days == 29
+        assert r.correlation == pytest.approx(np.corrcoef(change[r.quote_a], change[r.quote_b])[0, 1])
+    assert joined_rows(found) < 190  # of blocks; pairs and days would be 5,510
+
+
 def test_alerts_do_not_depend_on_batches(spark, scratch_dir):
     root, landed, table = tables_dir(), os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "alerts")
     read_table(spark, root, "bar_feed").repartition(5).write.parquet(landed)
