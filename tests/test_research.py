@@ -8,6 +8,7 @@ import pytest
 from table_checks import check_against_sql, joined_rows, tables_dir
 
 from marketlens.cli import main
+from marketlens.operators.requests import reports_as_known
 from marketlens.operators.returns import moving_averages, return_correlation
 from marketlens.operators.trends import crossover_backtest, drawdowns
 from marketlens.plans import research as R
@@ -77,6 +78,23 @@ def test_pairs_are_correlated_in_blocks_and_not_day_by_day(spark):
     assert joined_rows(found) < 190  # of blocks; pairs and days would be 5,510
 
 
+def test_versions_that_no_report_can_see_do_not_meet_the_requests(spark):
+    # Made up for the test: one session fetched every minute of an hour, and reports at three times.
+    feed = spark.range(60).selectExpr(
+        "id AS request_id", "make_timestamp(2020, 1, 2, 10, int(id), 0) AS fetched_at", "'A' AS quote",
+        "make_timestamp_ntz(2020, 1, 2, 0, 0, 0) AS trade_ts", *[f"1D AS {c}" for c in ("open", "high", "low", "close", "adj_close")],
+        "double(id) AS volume", "0D AS dividends", "0D AS stock_splits")
+    history = feed.selectExpr(
+        "quote", "trade_ts", "'Energy' AS sector", "open", "high", "low", "close", "adj_close", "1000 + bigint(volume) AS volume",
+        "dividends", "stock_splits")
+    asked = spark.createDataFrame([(1, 9, 0), (2, 10, 20), (3, 10, 20), (4, 11, 0)], "report_id bigint, hour int, minute int").selectExpr(
+        "report_id", "make_timestamp(2020, 1, 2, hour, minute, 0) AS requested_at", "'2020-01-01' AS start_text", "'2020-01-31' AS end_text",
+        "array('Energy') AS sectors")
+    found = reports_as_known(asked, feed, history, spark.createDataFrame([("A", "Energy")], "quote string, sector string"))
+    assert {r.report_id: r.max_volume for r in found.collect()} == {1: 1059, 2: 20, 3: 20, 4: 59}
+    assert joined_rows(found) < 20
+
+
 def test_alerts_do_not_depend_on_batches(spark, scratch_dir):
     root, landed, table = tables_dir(), os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "alerts")
     read_table(spark, root, "bar_feed").repartition(5).write.parquet(landed)
