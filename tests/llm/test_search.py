@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,20 @@ def test_tables_are_shuffled_once_however_many_parts_meet(spark):
     assert counted_rows(found._jdf.queryExecution().executedPlan(), ("Exchange",), "shuffleRecordsWritten") < 1200
 
 
+def test_building_an_index_needs_little_memory_besides_it():
+    draw = np.random.default_rng(3)
+    hashes = draw.integers(-(2**63), 2**63 - 1, 50_000)
+    words = hashes[(50_000 * draw.random(400_000) ** 3).astype(int)]
+    tracemalloc.start()
+    try:
+        index = search.BlockIndex(np.arange(1000), np.full(1000, 400), words, 400.0, 1.2, 0.75, 64)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(index.words) == sorted(set(words.tolist()))
+    assert peak < 48 * len(words)
+
+
 def test_vector_search_finds_nearly_all_neighbours(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(3000, 8)) * draw.uniform(0.5, 2, (3000, 1))
