stream_volume_alert: stream only polls and read the landed files once

Symptom: Raising volume alerts read part of the fetched rows twice, and most of the time went into caching rows that no alert needs.
Evidence: Over 3.7 million fetched rows the job read 7,895,689 rows. Three stages of one write started together, and executors that found the batch not cached yet read its files again. The cache held every column of every fetched row, though 475,049 rows are polls.
Fix: Select the valid polls and their four needed columns in the stream itself, and fill the cache of a batch before the stages that share it start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 370 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 1.00 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1722 -> 1117 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 57.64 -> 5.97 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 513 -> 411 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 1.00 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,8 +1,9 @@
 """Alerts while polls stream in: volume so far above a ticker's usual daily volume.
 
-Each micro-batch keeps, per ticker and session, the earliest poll above the usual
-volume; merging keeps the earliest of these. Batches, order and replays therefore
-make no difference to the table.
+The stream carries only valid polls, with the columns that alerts need. Each micro-batch
+keeps, per ticker and session, the earliest poll above the usual volume; merging keeps
+the earliest of these. Batches, order and replays therefore make no difference to the
+table.
 """
 
 from __future__ import annotations
@@ -46,11 +47,17 @@ def first_alerts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("ticker", "date").agg(F.min("alert").alias("alert"), F.first("usual_volume").alias("usual_volume"))
 
 
-def alerts_partial(poll_requests: DataFrame, usual: DataFrame):
-    """Reducer of a batch of fetched rows to its first alerts."""
+def polled_volumes(feed: DataFrame, poll_requests: DataFrame) -> DataFrame:
+    """``ticker``, ``date``, ``fetched_at`` and ``volume`` of the fetched rows that are valid polls with a volume."""
+    polls = valid_bars(feed.join(poll_requests, "request_id", "left_semi")).where(F.col("volume").isNotNull())
+    return polls.select("ticker", "date", "fetched_at", "volume")
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        polls = valid_bars(batch.join(poll_requests, "request_id", "left_semi")).where(F.col("volume").isNotNull())
+
+def alerts_partial(usual: DataFrame):
+    """Reducer of a cached batch of :func:`polled_volumes` to its first alerts."""
+
+    def reduce(polls: DataFrame) -> DataFrame:
+        polls.count()  # fills the cache: the stages below start together, and each would read the files itself
         above = polls.join(usual_before(polls.select("ticker", "date"), usual), ["ticker", "date"]).where("volume > usual_volume")
         alert = F.struct("fetched_at", (-F.col("volume")).alias("minus_volume")).alias("alert")
         return first_alerts(above.select("ticker", "date", alert, "usual_volume"))
@@ -64,8 +71,8 @@ def start_volume_alerts(
 ):
     """Start the alert stream over landed feed files; it resumes from ``checkpoint``."""
     polls = load_requests.where(F.col("fetch_kind") == "poll").select("request_id")
-    stream = read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    return run_merge_stream(stream, {"alerts": (table, alerts_partial(polls, usual), first_alerts)}, checkpoint)
+    stream = polled_volumes(read_landed_stream(spark, source, FEED_SCHEMA, max_files_per_trigger), polls)
+    return run_merge_stream(stream, {"alerts": (table, alerts_partial(usual), first_alerts)}, checkpoint)
 
 
 def read_volume_alerts(spark: SparkSession, table: str) -> DataFrame:

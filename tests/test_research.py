@@ -107,6 +107,27 @@ def test_alerts_do_not_depend_on_batches(spark, scratch_dir):
     check_against_sql(V.read_volume_alerts(spark, table), V.STREAM_VOLUME_ALERT_SQL, root)
 
 
+def test_only_polls_are_cached_and_files_read_before_the_alerts(spark):
+    # Made up for the test: request 1 is a poll and 2 is none; one row twice, one without quote and two without volume.
+    nan = float("nan")
+    rows = [(1, " a", 9, 5.0), (1, "A", 10, 20.0), (1, "A", 10, 20.0), (1, "A", 10, 30.0), (1, "A", 11, 90.0),
+            (1, None, 9, 99.0), (1, "A", 9, None), (1, "A", 9, nan), (2, "A", 9, 99.0)]
+    feed = spark.createDataFrame(rows, "request_id bigint, quote string, hour int, volume double").selectExpr(
+        "request_id", "make_timestamp(2020, 1, 3, hour, 0, 0) AS fetched_at", "quote", "timestamp_ntz'2020-01-03' AS trade_ts",
+        *[f"1D AS {c}" for c in ("open", "high", "low", "close", "adj_close")], "volume", "0D AS dividends", "0D AS stock_splits")
+    usual = V.usual_volumes(prices(spark, ("A", 1, 1.0, 10), ("A", 3, 1.0, 1000)))
+    polls = V.polled_volumes(feed, spark.createDataFrame([(1,)], "request_id bigint")).persist()
+    try:
+        alerts = V.alerts_partial(usual)(polls)
+        cached = polls._jdf.queryExecution().withCachedData()
+        assert cached.cacheBuilder().isCachedColumnBuffersLoaded()
+        assert polls.columns == ["ticker", "date", "fetched_at", "volume"] and polls.count() == 6
+        (found,) = alerts.collect()
+        assert (found.ticker, found.alert.fetched_at.hour, found.alert.minus_volume, found.usual_volume) == ("A", 10, -30, 10.0)
+    finally:
+        polls.unpersist()
+
+
 def settings_file(spark, folder, period="max"):
     quotes = [r.quote for r in read_table(spark, tables_dir(), "securities").collect()]
     path = os.path.join(folder, "stock.properties")
