@@ -30,6 +30,7 @@ from marketlens.sources.tables import BarTables
 from marketlens.streaming.merge_table import (
     DEFAULT_COMPACT_EVERY,
     read_landed_stream,
+    read_merged,
     read_partials,
     run_merge_stream,
 )
@@ -115,7 +116,7 @@ def start_latest_bar_table(
 
 def read_latest_bar_table(spark: SparkSession, table: str) -> DataFrame:
     """The latest-bar table: one row per (ticker, session)."""
-    return merge_latest_bars(read_partials(spark, table)).select(*LATEST_BAR_COLUMNS)
+    return read_merged(spark, table, merge_latest_bars).select(*LATEST_BAR_COLUMNS)
 
 
 def feed_stream_ingest_job(spark, root) -> DataFrame:

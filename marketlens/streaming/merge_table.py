@@ -195,3 +195,11 @@ def read_partials(spark: SparkSession, table: str) -> DataFrame:
     if layer is None:
         return spark.read.parquet(table).drop("batch_id")
     return spark.read.parquet(_layer_path(table, layer)).drop("batch_id")
+
+
+def read_merged(spark: SparkSession, table: str, merge: Reducer) -> DataFrame:
+    """The merge table with its partials merged by ``merge``. Reducers write merged
+    partials, so a table or layer with a single one is returned as it is stored."""
+    parts = read_partials(spark, table)
+    partials = {os.path.dirname(file) for file in parts.inputFiles()}
+    return merge(parts) if len(partials) > 1 else parts

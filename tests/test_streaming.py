@@ -152,6 +152,21 @@ def test_layered_table_reads_the_same_and_stays_bounded(spark, scratch_dir, land
     assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
 
 
+@pytest.mark.parametrize("files_per_batch,every,shuffles", [(1000, 100, 0), (1, 1, 0), (1, 100, 1)])
+def test_a_single_partial_is_not_merged_again(spark, scratch_dir, landed_feed, files_per_batch, every, shuffles):
+    feed, src, files = landed_feed
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    _land(src, files, landing)
+    J.start_latest_bar_table(
+        spark, landing, table, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "cp"),
+        max_files_per_trigger=files_per_batch, compact_every=every,
+    ).awaitTermination()
+    got = J.read_latest_bar_table(spark, table)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+    want = latest_feed_bars(feed)
+    assert_same_rows(got.columns, _rows(got), want.columns, _rows(want))
+
+
 def test_layered_counts_are_not_doubled(spark, scratch_dir, landed_feed):
     feed, src, files = landed_feed
     landing = os.path.join(scratch_dir, "landing")
