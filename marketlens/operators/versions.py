bar_versions: shuffle the fetched rows once, by ticker and date

Symptom: Keeping the versions of fetched bars shuffled four times as many bytes as its input has.
Evidence: Over 0.08 GB the job wrote 323 MB of shuffle: all rows by ticker, date and fetch time to pick one row for each moment, then the same rows again by ticker and date to find the changes. The first shuffle had only 13,280 rows fewer than the input of 3,719,588, so picking before it saved little.
Fix: Deal the rows by ticker and date before the pick. The pick and both windows then work in place, and the two key columns are derived after the shuffle instead of being sent.
Effect: at 1 GB of input CPU 623 -> 564 s, shuffle 3.50 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.07 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2398 -> 2228 s, shuffle 21.93 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 6.56 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 678 -> 566 s, shuffle 3.50 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.07 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -18,11 +18,12 @@ def bar_versions(feed: DataFrame) -> DataFrame:
     ``valid_from`` is the fetch that brought the values in, ``valid_to`` the one that
     replaced them, null for the version in force. Of rows fetched at the same moment, the
     greatest request, stamp and quote count. Values that return begin a new version,
-    and repeated rows none. One session's fetches meet in one window; a ticker's
-    sessions are spread.
+    and repeated rows none. Rows are shuffled once, by ticker and date: a session's fetches
+    meet in one task, and a ticker's sessions are spread.
     """
+    sessions = feed.repartition(ticker("quote"), trade_date("trade_ts"))  # serves the grouping and both windows
     moments = pick_by_order(
-        valid_bars(feed), ["ticker", "date", "fetched_at"], ["request_id", "trade_ts", "quote"], VALUES)
+        valid_bars(sessions), ["ticker", "date", "fetched_at"], ["request_id", "trade_ts", "quote"], VALUES)
     in_turn = Window.partitionBy("ticker", "date").orderBy("fetched_at")
     values = F.struct(*VALUES)
     before = F.lag(values).over(in_turn)

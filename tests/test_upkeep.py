@@ -10,6 +10,7 @@ from table_checks import assert_same_rows, check_against_sql, tables_dir
 from marketlens.operators.filters import latest_sessions, period_slice
 from marketlens.operators.reshape import union_histories
 from marketlens.operators.sectors import with_sector_as_of
+from marketlens.operators.versions import bar_versions
 from marketlens.plans import upkeep as U
 from marketlens.schema import HISTORY_COLUMNS
 from marketlens.sinks.files import write_history_by_year, write_session_index, write_two_way_layout
@@ -45,6 +46,19 @@ def test_reclassified_tickers_keep_old_sectors_in_old_bars(spark):
         ("Energy", 2), ("Energy", 2), ("Utilities", 5), ("Utilities", 5), ("Energy", 7), ("Energy", 7)]
 
 
+def test_versions_take_one_shuffle_and_keep_rows_without_a_ticker(spark):
+    # Made up for the test: values that return, one fetch twice, two requests at one moment, and no quote.
+    rows = [(" a", 1, 9, 5.0), ("A", 2, 10, 5.0), ("A", 3, 11, 6.0), ("A", 3, 11, 6.0), ("a", 4, 12, 7.0), ("A", 5, 12, 5.0),
+            ("A", 6, 13, None), (None, 7, 9, 5.0), (None, 8, 10, 5.0)]
+    feed = spark.createDataFrame(rows, "quote string, request_id bigint, hour int, close double").selectExpr(
+        "request_id", "make_timestamp(2020, 1, 2, hour, 0, 0) AS fetched_at", "quote", "make_timestamp_ntz(2020, 1, 2, hour, 0, 0) AS trade_ts",
+        "1D AS open", "9D AS high", "1D AS low", "close", "close AS adj_close", "double('NaN') AS volume", "0D AS dividends", "0D AS stock_splits")
+    versions = bar_versions(feed)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {(r.quote, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.close, r.volume) for r in versions.collect()}
+    assert found == {("A", 9, 11, 5.0, None), ("A", 11, 12, 6.0, None), ("A", 12, None, 5.0, None), (None, 9, None, 5.0, None)}
+
+
 def files_below(folder):
     return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
